@@ -15,7 +15,7 @@ from markbook.operators.extracts import student_assessments, student_sessions, t
 from markbook.operators.filters import Filters
 from markbook.plans import reports as R
 from markbook.session import new_run_dir
-from markbook.sources.csv_export import write_report_csv
+from markbook.sources.csv_export import write_grid_csv, write_report_csv
 from markbook.sources.tables import Tables
 
 # Fixed parameters of the standing jobs below.
@@ -95,10 +95,8 @@ def tutor_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tutor_attendance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grouped tutor report for location 1 (long form); the CSV is widened."""
     grid = R.tutor_attendance_summary(_tables(spark, tables_dir), LOCATION_ONE)
-    _deliver(spark, "tutor_attendance_summary",
-             R.display_headers(grid.wide(), R.TUTOR_SUMMARY_HEADERS),
-             "tutor_attendance_summary.csv",
-             order_by=tuple(h for _, h in R.TUTOR_SUMMARY_HEADERS))
+    write_grid_csv(grid, new_run_dir(spark, "tutor_attendance_summary"),
+                   "tutor_attendance_summary.csv", headers=R.TUTOR_SUMMARY_HEADERS)
     return grid.long()
 
 
@@ -117,8 +115,8 @@ def student_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_attendance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grouped student attendance report for location 1 (long form); the CSV is widened."""
     grid = R.student_attendance_summary(_tables(spark, tables_dir), LOCATION_ONE)
-    _deliver(spark, "student_attendance_summary", grid.wide(),
-             "student_attendance_summary.csv", order_by=tuple(R.STUDENT_KEYS))
+    write_grid_csv(grid, new_run_dir(spark, "student_attendance_summary"),
+                   "student_attendance_summary.csv")
     return grid.long()
 
 

@@ -98,36 +98,41 @@ def valid_output_key(key: str | None) -> bool:
     return bool(key) and not key.startswith("/") and ".." not in key
 
 
-def report_lines(df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+def report_lines(df: DataFrame, order_by: Sequence[str] = (), *, line: Column | None = None,
+                 header: str | None = None) -> DataFrame:
     """Header and rows as one ``value`` column, with ``_part`` (0 for the header)
-    and the order columns for sorting."""
+    and the order columns for sorting. ``line`` and ``header`` override the
+    rendering of every column of ``df``."""
     spark = df.sparkSession
     order_by = list(order_by)
     body = df.select(F.lit(1).alias("_part"), *[F.col(f"`{c}`").alias(f"_o{i}")
                                                 for i, c in enumerate(order_by)],
-                     render_line(df).alias("value"))
+                     (render_line(df) if line is None else line).alias("value"))
     order_schema = ", ".join(f"_o{i} {df.schema[c].dataType.simpleString()}"
                              for i, c in enumerate(order_by))
     schema = "_part int, " + (order_schema + ", " if order_schema else "") + "value string"
-    header = spark.createDataFrame([(0, *([None] * len(order_by)), header_line(df.columns))],
-                                   schema)
-    return header.unionByName(body)
+    first = header_line(df.columns) if header is None else header
+    head = spark.createDataFrame([(0, *([None] * len(order_by)), first)], schema)
+    return head.unionByName(body)
 
 
 def write_report_csv(df: DataFrame, root: str, key: str, *, order_by: Sequence[str] = (),
-                     single_file: bool = True) -> str:
+                     single_file: bool = True, line: Column | None = None,
+                     header: str | None = None) -> str:
     """Write a report as CSV text at ``<root>/reports/<key>`` and return that path.
 
     ``order_by`` fixes the row order in the file. A single file is written by
     one task (a file is one stream of bytes); ``single_file=False`` writes the
     same bytes as ordered ``part-*`` files in a folder at that path, in
-    parallel, for reports too large for one writer.
+    parallel, for reports too large for one writer. ``line``/``header`` give a
+    pre-rendered row and header (used for day grids, whose columns are the
+    calendar's days).
     """
     if not valid_output_key(key):
         raise ValueError(f"invalid output key {key!r}")
     spark = df.sparkSession
     target = f"{root.rstrip('/')}/reports/{key}"
-    lines = report_lines(df, order_by)
+    lines = report_lines(df, order_by, line=line, header=header)
     sort_cols = ["_part"] + [f"_o{i}" for i in range(len(order_by))]
     if not single_file:
         ordered = lines.orderBy(*sort_cols) if order_by else lines
@@ -140,3 +145,22 @@ def write_report_csv(df: DataFrame, root: str, key: str, *, order_by: Sequence[s
     replace_file(spark, parts[0], target)
     remove_own_folder(spark, staging)
     return target
+
+
+def write_grid_csv(grid, root: str, key: str, *, headers: Sequence[tuple[str, str]] = (),
+                   single_file: bool = True) -> str:
+    """Write a ``DayGrid`` widened to one column per calendar day (named
+    yyyy-MM-dd, ascending), rows in the grid's order.
+
+    Each row is rendered from its day -> cell map in one expression, so a
+    calendar of hundreds of days does not become hundreds of columns.
+    """
+    rename = dict(headers)
+    rows = grid.rows_with_bounds()
+    fixed = [render_value(F.col(c), rows.schema[c].dataType) for c in grid.columns]
+    cells = F.transform(grid.cells_in_order(), quote_field)
+    line = F.concat_ws(",", *fixed, F.array_join(cells, ","))
+    days = [d.isoformat() for d in grid.days()]
+    header = header_line([rename.get(c, c) for c in grid.columns] + days)
+    return write_report_csv(rows, root, key, order_by=grid.order, single_file=single_file,
+                            line=line, header=header)
