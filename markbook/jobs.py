@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.operators.extracts import student_assessments, student_sessions, tutor_sessions
 from markbook.operators.filters import Filters
+from markbook.plans import attendance as A
 from markbook.plans import reports as R
 from markbook.session import new_run_dir
 from markbook.sources.csv_export import write_grid_csv, write_report_csv
@@ -146,3 +147,90 @@ def assessments_by_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     _deliver(spark, "assessments_by_student", report, "assessments_by_student.csv",
              order_by=("id", "session_date", "session_id", "assessment_title", "score"))
     return report
+
+
+# -- attendance analytics --------------------------------------------------------------------
+
+def student_absence_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student: marks, absences, unmarked rows and absence share."""
+    return A.student_absence_rates(_tables(spark, tables_dir))
+
+
+def location_semester_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and semester: sessions, marks, absences, students."""
+    return A.location_semester_attendance(_tables(spark, tables_dir))
+
+
+def program_subject_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per program and subject: students, marks, first and last day."""
+    return A.program_subject_enrollment(_tables(spark, tables_dir))
+
+
+def top_absent_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred known students with the most absences."""
+    return A.top_absent_students(_tables(spark, tables_dir))
+
+
+def substitute_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location: how often a substitute taught."""
+    return A.substitute_rate_by_location(_tables(spark, tables_dir))
+
+
+def tutor_monthly_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tutor and month: sessions, minutes, substitutes, students, locations."""
+    return A.tutor_monthly_workload(_tables(spark, tables_dir))
+
+
+def weekly_attendance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and week: marks, absences and absence share."""
+    return A.weekly_attendance_trend(_tables(spark, tables_dir))
+
+
+def daily_location_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and day: sessions, marks, absences, students."""
+    return A.daily_location_attendance(_tables(spark, tables_dir))
+
+
+def grade_level_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grade level: students, marks, absences and absence share."""
+    return A.grade_level_attendance(_tables(spark, tables_dir))
+
+
+def student_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student: marks, first and last day, days present."""
+    return A.student_activity_span(_tables(spark, tables_dir))
+
+
+def tutor_student_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tutor and student: sessions together, attended, first and last day."""
+    return A.tutor_student_pairs(_tables(spark, tables_dir))
+
+
+def session_calendar_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and calendar day: sessions held, gaps as zero."""
+    return A.session_calendar_by_location(_tables(spark, tables_dir))
+
+
+def attendance_day_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student, subject, program and day: the day's marks in time order."""
+    return A.attendance_day_marks(_tables(spark, tables_dir))
+
+
+def absence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student: longest run of absences and the run still open."""
+    return A.absence_streaks(_tables(spark, tables_dir))
+
+
+def approx_distinct_students_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location: estimated distinct students."""
+    return A.approx_distinct_students_by_location(_tables(spark, tables_dir))
+
+
+def approx_daily_active_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: estimated distinct students present."""
+    return A.approx_daily_active_students(_tables(spark, tables_dir))
+
+
+def co_attendance_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student: the group of students linked through shared sessions."""
+    return A.co_attendance_groups(_tables(spark, tables_dir))
