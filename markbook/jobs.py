@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from markbook.operators.extracts import student_assessments, student_sessions, tutor_sessions
 from markbook.operators.filters import Filters
 from markbook.plans import attendance as A
+from markbook.plans import quality as Q
+from markbook.plans import scores as S
 from markbook.plans import reports as R
 from markbook.session import new_run_dir
 from markbook.sources.csv_export import write_grid_csv, write_report_csv
@@ -234,3 +236,102 @@ def approx_daily_active_students(spark: SparkSession, tables_dir: str) -> DataFr
 def co_attendance_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per student: the group of students linked through shared sessions."""
     return A.co_attendance_groups(_tables(spark, tables_dir))
+
+
+# -- score analytics -------------------------------------------------------------------------
+
+def normalized_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct result with its normalized percentage score."""
+    return S.normalized_scores(_tables(spark, tables_dir))
+
+
+def assessment_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per test: results, scored results, mean/min/max normalized score."""
+    return S.assessment_score_summary(_tables(spark, tables_dir))
+
+
+def pre_post_score_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and subject: pre-test to post-test gain."""
+    return S.pre_post_score_gain(_tables(spark, tables_dir))
+
+
+def score_by_grade_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grade level and subject: mean normalized score."""
+    return S.score_by_grade_level(_tables(spark, tables_dir))
+
+
+def score_quantiles_by_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per test: approximate median and 90th percentile."""
+    return S.score_quantiles_by_assessment(_tables(spark, tables_dir))
+
+
+def latest_score_per_student_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and subject: the latest result."""
+    return S.latest_score_per_student_subject(_tables(spark, tables_dir))
+
+
+def scores_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results that cannot be normalized or exceed the maximum."""
+    return S.scores_out_of_range(_tables(spark, tables_dir))
+
+
+def results_without_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results with no attendance row for that student and session."""
+    return S.results_without_attendance(_tables(spark, tables_dir))
+
+
+def score_by_location_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and subject: mean normalized score."""
+    return S.score_by_location_subject(_tables(spark, tables_dir))
+
+
+# -- data-quality checks ---------------------------------------------------------------------
+
+def duplicate_attendance_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student-session pairs marked under several ids."""
+    return Q.duplicate_attendance_entries(_tables(spark, tables_dir))
+
+
+def orphan_attendance_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance rows pointing at a missing student or session."""
+    return Q.orphan_attendance_rows(_tables(spark, tables_dir))
+
+
+def sessions_without_known_tutor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions whose tutor is missing or unknown."""
+    return Q.sessions_without_known_tutor(_tables(spark, tables_dir))
+
+
+def student_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions whose reported count differs from the marks."""
+    return Q.student_count_reconciliation(_tables(spark, tables_dir))
+
+
+def attendance_outside_timeframe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance outside a student's enrollment window."""
+    return Q.attendance_outside_timeframe(_tables(spark, tables_dir))
+
+
+def tutor_double_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tutors with two sessions starting at the same moment."""
+    return Q.tutor_double_booking(_tables(spark, tables_dir))
+
+
+def attendance_subject_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance rows whose subject differs from the session's."""
+    return Q.attendance_subject_mismatch(_tables(spark, tables_dir))
+
+
+def source_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and nulls of every column of every source table."""
+    return Q.source_null_profile(_tables(spark, tables_dir))
+
+
+def sessions_without_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions with no attendance at all."""
+    return Q.sessions_without_attendance(_tables(spark, tables_dir))
+
+
+def tutor_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names shared by several tutor ids, ignoring case and outer spaces."""
+    return Q.tutor_name_collisions(_tables(spark, tables_dir))
