@@ -18,6 +18,7 @@ from markbook.plans import quality as Q
 from markbook.plans import scores as S
 from markbook.plans import reports as R
 from markbook.session import new_run_dir
+from markbook.sources.snapshot import snapshot_tables
 from markbook.sources.csv_export import write_grid_csv, write_report_csv
 from markbook.sources.tables import Tables
 
@@ -47,6 +48,13 @@ def _deliver(spark: SparkSession, job: str, report: DataFrame, key: str,
     write_report_csv(report, new_run_dir(spark, job), key, order_by=order_by)
 
 
+# -- lake snapshot ---------------------------------------------------------------------------
+
+def source_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed copy of the ten operational tables, with rows read and written."""
+    return snapshot_tables(_tables(spark, tables_dir), new_run_dir(spark, "source_snapshot"))
+
+
 # -- extracts --------------------------------------------------------------------------------
 
 def tutor_sessions_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
