@@ -10,6 +10,7 @@ fresh run folder of ``markbook.session.output_dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markbook.operators.extracts import student_assessments, student_sessions, tutor_sessions
 from markbook.operators.filters import Filters
@@ -17,8 +18,11 @@ from markbook.plans import attendance as A
 from markbook.plans import quality as Q
 from markbook.plans import scores as S
 from markbook.plans import reports as R
+from markbook.plans import requests as RQ
+from markbook.plans import serving as SV
 from markbook.session import new_run_dir
 from markbook.sources.snapshot import snapshot_tables
+from markbook.sources.ledger import open_entries
 from markbook.sources.csv_export import write_grid_csv, write_report_csv
 from markbook.sources.tables import Tables
 
@@ -343,3 +347,72 @@ def sessions_without_attendance(spark: SparkSession, tables_dir: str) -> DataFra
 def tutor_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names shared by several tutor ids, ignoring case and outer spaces."""
     return Q.tutor_name_collisions(_tables(spark, tables_dir))
+
+
+
+# -- report requests ---------------------------------------------------------------------------
+
+def request_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct delivery: typed request fields and a validity flag."""
+    return RQ.request_decode(_tables(spark, tables_dir))
+
+
+def request_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid message: the report it asks for."""
+    return RQ.request_routing(_tables(spark, tables_dir))
+
+
+def request_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid message: extract rows its filters select."""
+    return RQ.request_match_counts(_tables(spark, tables_dir))
+
+
+def latest_request_per_output_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per output key: the request whose file stands last."""
+    return RQ.latest_request_per_output_key(_tables(spark, tables_dir))
+
+
+def message_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message: deliveries, copies, first and last delivery, payload bytes."""
+    return RQ.message_delivery_summary(_tables(spark, tables_dir))
+
+
+def request_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that cannot be served, written to their own table."""
+    return _materialize(spark, SV.quarantine(_tables(spark, tables_dir)), "request_quarantine")
+
+
+def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message: WRITTEN, NO_FILE, NO_DATA or INVALID."""
+    outcomes, _ = SV.classify(_tables(spark, tables_dir), new_run_dir(spark, "request_outcomes"))
+    return outcomes.select("message_id", "outcome")
+
+
+def request_outcome_counts_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per location, report and outcome."""
+    tables = _tables(spark, tables_dir)
+    outcomes, _ = SV.classify(tables, new_run_dir(spark, "request_outcome_counts_by_location"))
+    first = RQ.first_deliveries(RQ.decode_requests(tables.report_requests))
+    rows = outcomes.join(first.select("message_id", "location_id"), "message_id")
+    return rows.groupBy("location_id", "report", "outcome").agg(
+        F.countDistinct("message_id").alias("requests"))
+
+
+def report_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serve every request: files, quarantine, outcomes and a new ledger snapshot."""
+    return SV.serve_batch(_tables(spark, tables_dir),
+                          new_run_dir(spark, "report_request_batch")).outcomes
+
+
+def report_status_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status ledger after serving the request table."""
+    return SV.serve_batch(_tables(spark, tables_dir),
+                          new_run_dir(spark, "report_status_update")).ledger
+
+
+def open_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows still open after serving the request table."""
+    tables = _tables(spark, tables_dir)
+    result = SV.serve_batch(tables, new_run_dir(spark, "open_ledger_entries"))
+    valid = RQ.first_deliveries(RQ.decode_requests(tables.report_requests)).where(F.col("valid"))
+    return open_entries(result.ledger, valid)

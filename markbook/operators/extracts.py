@@ -45,13 +45,23 @@ def result_rows(assessments_students: DataFrame) -> DataFrame:
     return assessments_students.distinct()
 
 
+FILTER_DIMS = ["_f_location_id", "_f_program_id", "_f_semester_id", "_f_subject_id"]
+
+
+def _session_dims(prefix: str = "") -> list:
+    return [F.col(f"{prefix}location_id").alias("_f_location_id"),
+            F.col(f"{prefix}program_id").alias("_f_program_id"),
+            F.col(f"{prefix}semester_id").alias("_f_semester_id")]
+
+
 def tutor_sessions(tables: Tables, filters: Filters = NO_FILTERS, *,
-                   require_filter: bool = False) -> DataFrame:
+                   require_filter: bool = False, with_dims: bool = False) -> DataFrame:
     """Sessions LEFT tutors LEFT programs; one row per selected session.
 
     ``program_id`` comes from ``programs``, so it is null when that join misses.
     With ``require_filter`` a request with no filter selects nothing, as tutor
-    requests do.
+    requests do. ``with_dims`` adds the session's filter columns (``_f_*``) so
+    many requests can be matched to the rows at once.
     """
     s = scope_sessions(tables.sessions, filters, with_subject=True)
     t = tables.tutors.select(F.col("id").alias("_tutor_key"), "first_name", "last_name")
@@ -60,11 +70,14 @@ def tutor_sessions(tables: Tables, filters: Filters = NO_FILTERS, *,
            .join(p, s.program_id == p._program_key, "left")
            .select(F.col("id").alias("session_id"), "tutor_id", "session_date", "substitute",
                    "student_count", "start_time", "duration", "notes", "first_name",
-                   "last_name", "program_name", F.col("_program_key").alias("program_id")))
+                   "last_name", "program_name", F.col("_program_key").alias("program_id"),
+                   *(_session_dims() + [F.col("subject_id").alias("_f_subject_id")]
+                     if with_dims else [])))
     return require_scope(df, filters) if require_filter else df
 
 
-def student_sessions(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
+def student_sessions(tables: Tables, filters: Filters = NO_FILTERS, *,
+                     with_dims: bool = False) -> DataFrame:
     """Students JOIN attendance JOIN sessions, LEFT subjects (by the attendance
     row's subject), LEFT programs (by the session's program).
 
@@ -82,7 +95,8 @@ def student_sessions(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame
     st = tables.students.select("id", "first_name", "last_name", "grade_level", "timeframe",
                                 "timeframe_start", "timeframe_end")
     se = scope_sessions(tables.sessions, filters, with_subject=False).select(
-        F.col("id").alias("_sess_id"), "session_date", F.col("program_id").alias("_sess_program"))
+        F.col("id").alias("_sess_id"), "session_date", F.col("program_id").alias("_sess_program"),
+        *_session_dims())
     sj = tables.subjects.select(F.col("id").alias("_subject_key"), F.col("title").alias("_title"))
     pg = tables.programs.select(F.col("id").alias("_program_key"), "program_name")
     joined = (att.join(se, att._session_key == se._sess_id, "inner")
@@ -94,10 +108,13 @@ def student_sessions(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame
                          F.col("_row_duration").alias("duration"), "session_date", "timeframe",
                          "timeframe_start", "timeframe_end",
                          subject_label("_row_subject", "_title").alias("subject"),
-                         "program_name")
+                         "program_name",
+                         *([*FILTER_DIMS[:3], F.col("_row_subject").alias("_f_subject_id")]
+                           if with_dims else []))
 
 
-def student_assessments(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
+def student_assessments(tables: Tables, filters: Filters = NO_FILTERS, *,
+                        with_dims: bool = False) -> DataFrame:
     """Results JOIN students, LEFT assessments, JOIN sessions, LEFT subjects.
 
     ``session_id`` and ``subject_id`` are the result's own; ``subject_title`` has
@@ -113,11 +130,13 @@ def student_assessments(tables: Tables, filters: Filters = NO_FILTERS) -> DataFr
                                    F.col("title").alias("assessment_title"), "max_score", "letter",
                                    "cycle", "pre", "mid", "post", "version")
     se = scope_sessions(tables.sessions, filters, with_subject=False).select(
-        F.col("id").alias("_sess_id"), "session_date")
+        F.col("id").alias("_sess_id"), "session_date", *_session_dims())
     sj = tables.subjects.select(F.col("id").alias("_subject_key"),
                                 F.col("title").alias("subject_title"))
     joined = (res.join(se, res.session_id == se._sess_id, "inner")
                  .join(st, res._student_key == st.id, "inner")
                  .join(te, res._test_key == te._test_id, "left")
                  .join(sj, res.subject_id == sj._subject_key, "left"))
-    return joined.select(*ASSESSMENT_EXTRACT_COLUMNS)
+    return joined.select(*ASSESSMENT_EXTRACT_COLUMNS,
+                         *([*FILTER_DIMS[:3], F.col("subject_id").alias("_f_subject_id")]
+                           if with_dims else []))

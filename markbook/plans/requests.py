@@ -196,18 +196,6 @@ def request_decode(tables: Tables) -> DataFrame:
     return decode_requests(tables.report_requests)
 
 
-def request_quarantine(tables: Tables) -> DataFrame:
-    """Messages whose earliest delivery is invalid, with their raw payload."""
-    rr = tables.report_requests
-    decoded = decode_requests(rr)
-    first = first_deliveries(decoded).where(~F.col("valid")).select(
-        "message_id", "received_at", "deliveries")
-    bodies = deliveries(rr).select("message_id", F.col("received_at").alias("_at"), "body")
-    joined = first.join(bodies, (first.message_id == bodies.message_id)
-                        & (first.received_at == bodies._at), "inner")
-    return joined.select(first.message_id, "received_at", "deliveries", "body")
-
-
 def latest_request_per_output_key(tables: Tables) -> DataFrame:
     """Per output key named by valid requests: the request whose file stands
     last (latest arrival, then higher message id) and how many named it."""
