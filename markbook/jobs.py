@@ -20,6 +20,8 @@ from markbook.plans import scores as S
 from markbook.plans import reports as R
 from markbook.plans import requests as RQ
 from markbook.plans import serving as SV
+from markbook.streaming import requests as SR
+from markbook.streaming import totals as ST
 from markbook.session import new_run_dir
 from markbook.sources.snapshot import snapshot_tables
 from markbook.sources.ledger import open_entries
@@ -416,3 +418,32 @@ def open_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = SV.serve_batch(tables, new_run_dir(spark, "open_ledger_entries"))
     valid = RQ.first_deliveries(RQ.decode_requests(tables.report_requests)).where(F.col("valid"))
     return open_entries(result.ledger, valid)
+
+
+
+# -- streams -----------------------------------------------------------------------------------
+
+def report_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the request table as a stream until caught up; one row per served message."""
+    work = new_run_dir(spark, "report_request_stream")
+    SR.serve_request_stream(spark, tables_dir, work, once=True)
+    return SR.served_outcomes(spark, work)
+
+
+def session_day_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming per-location daily sessions and minutes, until caught up."""
+    _, sink = ST.session_day_counts(spark, tables_dir, new_run_dir(spark, "session_day_counts_stream"))
+    return ST.session_day_counts_result(spark, sink)
+
+
+def attendance_stream_location_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming per-location attendance totals with copies counted once, until caught up."""
+    _, sinks = ST.attendance_location_totals(
+        spark, tables_dir, new_run_dir(spark, "attendance_stream_location_totals"))
+    return ST.attendance_location_totals_result(spark, sinks)
+
+
+def request_arrivals_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming request deliveries and messages per arrival hour and entity, until caught up."""
+    _, sinks = ST.request_arrivals(spark, tables_dir, new_run_dir(spark, "request_arrivals_per_hour"))
+    return ST.request_arrivals_result(spark, sinks)

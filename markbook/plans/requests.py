@@ -54,50 +54,7 @@ def deliveries(report_requests: DataFrame) -> DataFrame:
     return report_requests.dropDuplicates(["message_id", "received_at"])
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.call_function("variant_get", v, F.lit(f"$.{name}"))
-
-
-def _kind(fv: Column) -> Column:
-    """JSON type name of a variant field: 'missing', 'null', 'int', 'string' or other."""
-    schema = F.call_function("schema_of_variant", fv)
-    return (F.when(fv.isNull(), F.lit("missing"))
-             .when(schema == "VOID", F.lit("null"))
-             .when(schema == "BIGINT", F.lit("int"))
-             .when(schema == "STRING", F.lit("string"))
-             .otherwise(F.lit("other")))
-
-
-def _as_text(fv: Column) -> Column:
-    return F.call_function("try_variant_get", fv, F.lit("$"), F.lit("string"))
-
-
-def _id_value(fv: Column, *, allow_all: bool = False) -> tuple[Column, Column]:
-    """(value, malformed) of a request id field. Missing, null, '' and 0 are
-    unset (null); an integer or integer text is a value; else malformed."""
-    kind, text = _kind(fv), _as_text(fv)
-    parsed = F.when(kind == "int", F.call_function("try_variant_get", fv, F.lit("$"),
-                                                   F.lit("bigint")))
-    from_text = F.when(text.rlike(ID_TEXT),
-                       F.regexp_replace(text, OUTER_SPACE, "").try_cast("bigint"))
-    unset_text = (text == "") | (F.lit(allow_all) & (text == "all"))
-    value = (F.when(kind == "int", parsed)
-              .when((kind == "string") & ~unset_text, from_text))
-    malformed = (kind == "other") | ((kind == "int") & parsed.isNull()) | (
-        (kind == "string") & ~unset_text & from_text.isNull())
-    value = F.when(value != 0, value)
-    return value, malformed
-
-
-def _date_value(fv: Column) -> tuple[Column, Column, Column]:
-    """(day, is_zero, malformed) of a request date field; missing or null fields
-    are neither zero nor malformed (callers decide)."""
-    kind, text = _kind(fv), _as_text(fv)
-    is_zero = (kind == "string") & (text == ZERO_DATE)
-    day = F.when((kind == "string") & ~is_zero, F.call_function(
-        "try_to_date", F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
-    malformed = (kind == "other") | (kind == "int") | ((kind == "string") & ~is_zero & day.isNull())
-    return day, is_zero, malformed
+ALL_FIELDS = ID_FIELDS + TEXT_FIELDS + ["date", "date_end", "subject"]
 
 
 def decode_requests(report_requests: DataFrame) -> DataFrame:
@@ -107,47 +64,88 @@ def decode_requests(report_requests: DataFrame) -> DataFrame:
     exactly 'tutor' or 'student'; a text ``s3_output_key`` that is relative and
     has no '..'; a ``date`` present and not null, and when it is not the zero
     value also a ``date_end`` present and not null; well-formed dates (first
-    ten characters as yyyy-MM-dd) and ids. Invalid rows have every field null.
+    ten characters as yyyy-MM-dd) and ids. Ids that are missing, null, '' or 0
+    (number or text), and a ``subject_id`` of 'all', are unset; an integer or
+    a text holding a signed decimal integer is a value; anything else is
+    malformed. Invalid rows have every field null.
+
+    The work is staged in projections (payload -> field variants -> JSON type
+    and text of each field -> checks) so every field is extracted once.
     """
     d = deliveries(report_requests)
     text = F.when(F.call_function("is_valid_utf8", F.col("body")), F.col("body").cast("string"))
-    trimmed = F.regexp_replace(text, JSON_OUTER_SPACE, "")
-    v = F.call_function("try_parse_json", text)
-    is_object = (trimmed.startswith("{") & trimmed.endswith("}")
-                 & F.call_function("schema_of_variant", v).startswith("OBJECT"))
-    base = d.select("message_id", "received_at", v.alias("_v"), F.coalesce(is_object, F.lit(False))
-                    .alias("_object"))
-    v = F.col("_v")
-    fields = {}
-    checks = [F.col("_object")]
-    for name in ID_FIELDS:
-        value, bad = _id_value(_field(v, name), allow_all=(name == "subject_id"))
-        fields[name] = value
-        checks.append(~F.coalesce(bad, F.lit(False)))
-    for name in TEXT_FIELDS:
-        fields[name] = _as_text(_field(v, name))
-    entity_ok = (_kind(_field(v, "entity")) == "string") & fields["entity"].isin(*ENTITIES)
-    key = fields["s3_output_key"]
-    key_ok = (_kind(_field(v, "s3_output_key")) == "string") & ~key.startswith("/") & ~key.contains("..")
-    start_f, end_f = _field(v, "date"), _field(v, "date_end")
-    start, start_zero, start_bad = _date_value(start_f)
-    end, end_zero, end_bad = _date_value(end_f)
-    start_present = _kind(start_f).isin("string", "int", "other")
-    end_present = _kind(end_f).isin("string", "int", "other")
-    dates_ok = start_present & ~start_bad & (start_zero | (end_present & ~end_bad))
-    checks += [entity_ok, key_ok, dates_ok]
-    valid = F.coalesce(_all(checks), F.lit(False))
-    subject_all = (_kind(_field(v, "subject")) == "string") & (_as_text(_field(v, "subject")) == "all")
-    out = base.select("message_id", "received_at", valid.alias("valid"),
-                      *[fields[n].alias(n) for n in ("entity", "sort_key", "data_type")],
-                      *[fields[n].alias(n) for n in ID_FIELDS],
-                      subject_all.alias("subject_all"),
-                      F.when(~start_zero, start).alias("date_from"),
-                      F.when(~start_zero & ~end_zero, end).alias("date_to"),
-                      key.alias("s3_output_key"))
-    keep = [F.col("message_id"), F.col("received_at"), F.col("valid")]
-    return out.select(*keep, *[F.when(F.col("valid"), F.col(c)).alias(c)
-                               for c in DECODED_COLUMNS[3:]])
+    stage1 = d.select("message_id", "received_at", text.alias("_text"))
+    trimmed = F.regexp_replace("_text", JSON_OUTER_SPACE, "")
+    stage2 = stage1.select("message_id", "received_at",
+                           F.call_function("try_parse_json", F.col("_text")).alias("_v"),
+                           (trimmed.startswith("{") & trimmed.endswith("}")).alias("_braced"))
+    stage3 = stage2.select(
+        "message_id", "received_at",
+        F.coalesce(F.col("_braced") & F.call_function("schema_of_variant", F.col("_v"))
+                   .startswith("OBJECT"), F.lit(False)).alias("_object"),
+        *[F.call_function("variant_get", F.col("_v"), F.lit(f"$.{f}")).alias(f"_fv_{f}")
+          for f in ALL_FIELDS])
+
+    def kind(fv: Column) -> Column:
+        schema = F.call_function("schema_of_variant", fv)
+        return (F.when(fv.isNull(), F.lit("missing")).when(schema == "VOID", F.lit("null"))
+                 .when(schema == "BIGINT", F.lit("int")).when(schema == "STRING", F.lit("string"))
+                 .otherwise(F.lit("other")))
+
+    stage4 = stage3.select(
+        "message_id", "received_at", "_object",
+        *[kind(F.col(f"_fv_{f}")).alias(f"_k_{f}") for f in ALL_FIELDS],
+        *[F.call_function("try_variant_get", F.col(f"_fv_{f}"), F.lit("$"), F.lit("string"))
+          .alias(f"_t_{f}") for f in ALL_FIELDS],
+        *[F.call_function("try_variant_get", F.col(f"_fv_{f}"), F.lit("$"), F.lit("bigint"))
+          .alias(f"_i_{f}") for f in ID_FIELDS])
+
+    def k(f: str) -> Column:
+        return F.col(f"_k_{f}")
+
+    def t(f: str) -> Column:
+        return F.col(f"_t_{f}")
+
+    id_cols, checks = {}, [F.col("_object")]
+    for f in ID_FIELDS:
+        unset_text = (t(f) == "") | ((t(f) == "all") if f == "subject_id" else F.lit(False))
+        from_text = F.when(t(f).rlike(ID_TEXT), F.regexp_replace(t(f), OUTER_SPACE, "")
+                           .try_cast("bigint"))
+        value = (F.when(k(f) == "int", F.col(f"_i_{f}"))
+                  .when((k(f) == "string") & ~unset_text, from_text))
+        bad = ((k(f) == "other") | ((k(f) == "int") & F.col(f"_i_{f}").isNull())
+               | ((k(f) == "string") & ~unset_text & from_text.isNull()))
+        id_cols[f] = F.when(value != 0, value)
+        checks.append(~bad)
+
+    def day(f: str) -> tuple[Column, Column, Column]:
+        zero = (k(f) == "string") & (t(f) == ZERO_DATE)
+        parsed = F.when((k(f) == "string") & ~zero, F.call_function(
+            "try_to_date", F.substring(t(f), 1, 10), F.lit("yyyy-MM-dd")))
+        bad = k(f).isin("int", "other") | ((k(f) == "string") & ~zero & parsed.isNull())
+        return parsed, zero, bad
+
+    start, start_zero, start_bad = day("date")
+    end, end_zero, end_bad = day("date_end")
+    def present(f: str) -> Column:
+        return k(f).isin("string", "int", "other")
+
+    key = t("s3_output_key")
+    checks += [
+        (k("entity") == "string") & t("entity").isin(*ENTITIES),
+        (k("s3_output_key") == "string") & ~key.startswith("/") & ~key.contains(".."),
+        present("date") & ~start_bad & (start_zero | (present("date_end") & ~end_bad)),
+    ]
+    stage5 = stage4.select(
+        "message_id", "received_at", F.coalesce(_all(checks), F.lit(False)).alias("valid"),
+        t("entity").alias("entity"), t("sort_key").alias("sort_key"),
+        t("data_type").alias("data_type"), *[id_cols[f].alias(f) for f in ID_FIELDS],
+        ((k("subject") == "string") & (t("subject") == "all")).alias("subject_all"),
+        F.when(~start_zero, start).alias("date_from"),
+        F.when(~start_zero & ~end_zero, end).alias("date_to"),
+        key.alias("s3_output_key"))
+    return stage5.select("message_id", "received_at", "valid",
+                         *[F.when(F.col("valid"), F.col(c)).alias(c) for c in DECODED_COLUMNS[3:]])
 
 
 def _all(conds: list[Column]) -> Column:

@@ -303,16 +303,18 @@ class BatchResult:
     files: int
 
 
-def serve_batch(tables: Tables, root: str) -> BatchResult:
-    """Serve every request of the request table once, writing under ``root``:
-    ``reports/<key>`` files, ``outcomes``, ``quarantine`` and ``ledger``
-    tables. The ledger snapshot is written after every file exists."""
+def serve_batch(tables: Tables, root: str, reports_root: str | None = None) -> BatchResult:
+    """Serve every request of the request table once, writing under ``root``
+    the ``outcomes``, ``quarantine`` and ``ledger`` tables, and the report files
+    at ``<reports_root>/reports/<key>`` (``reports_root`` defaults to ``root``).
+    The ledger snapshot is written after every file exists."""
     spark = tables.spark
     root = root.rstrip("/")
+    reports_root = (reports_root or root).rstrip("/")
     materialize = stored_in(root)
     outcomes, built = classify(tables, root)
     outcomes = materialize(outcomes, "outcomes_with_arrival")
-    files, failed = write_report_files(built, file_winners(outcomes), root)
+    files, failed = write_report_files(built, file_winners(outcomes), reports_root)
     if failed:
         bad = spark.createDataFrame([(k,) for k in failed], "_failed_key string")
         outcomes = (outcomes.join(bad, outcomes.s3_output_key == bad._failed_key, "left")
