@@ -447,3 +447,54 @@ def request_arrivals_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame
     """Streaming request deliveries and messages per arrival hour and entity, until caught up."""
     _, sinks = ST.request_arrivals(spark, tables_dir, new_run_dir(spark, "request_arrivals_per_hour"))
     return ST.request_arrivals_result(spark, sinks)
+
+
+# -- delivered files ---------------------------------------------------------------------------
+
+def student_summaries_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grouped student report of every program (long form); one widened CSV per program."""
+    grid = R.student_summaries_by_program(_tables(spark, tables_dir))
+    keys = grid.bounds.select(
+        "program_id", F.format_string("programs/program-%d/student_attendance_summary.csv",
+                                      F.col("program_id")).alias("s3_output_key"))
+    SV.write_report_files([SV.grid_report("student_attendance_summary", grid)], keys,
+                          new_run_dir(spark, "student_summaries_by_program"), key_col="program_id")
+    return grid.long()
+
+
+def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver each of the six reports for location 1 as one CSV file at its
+    output key, and describe the files as written: report, key, bytes, lines."""
+    tables = _tables(spark, tables_dir)
+    root = new_run_dir(spark, "report_csv_export")
+    tutor_grid = R.tutor_attendance_summary(tables, LOCATION_ONE)
+    student_grid = R.student_attendance_summary(tables, LOCATION_ONE)
+    written = [
+        ("tutor_session_log", write_report_csv(R.tutor_session_log(tables, LOCATION_ONE), root,
+                                               "location-1/tutors/all.csv")),
+        ("tutor_attendance_summary", write_grid_csv(
+            tutor_grid, root, "location-1/tutors/group_tutors.csv",
+            headers=R.TUTOR_SUMMARY_HEADERS)),
+        ("student_session_log", write_report_csv(R.student_session_log(tables, LOCATION_ONE),
+                                                 root, "location-1/students/all.csv")),
+        ("student_attendance_summary", write_grid_csv(
+            student_grid, root, "location-1/students/group_students.csv")),
+        ("assessment_log", write_report_csv(R.assessment_log(tables, LOCATION_ONE), root,
+                                            "location-1/assessments/all.csv")),
+        ("assessments_by_student", write_report_csv(
+            R.assessments_by_student(tables, LOCATION_ONE), root,
+            "location-1/assessments/group_students.csv",
+            order_by=tuple(SV.FILE_ORDER["assessments_by_student"]))),
+    ]
+    parts = []
+    for report, path in written:
+        text = spark.read.text(path)
+        parts.append(text.agg(F.count(F.lit(1)).alias("lines"),
+                              F.sum(F.octet_length("value") + 1).cast("bigint").alias("bytes"))
+                     .select(F.lit(report).alias("report"),
+                             F.lit(path.split("/reports/", 1)[1]).alias("s3_output_key"),
+                             "bytes", "lines"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

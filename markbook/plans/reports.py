@@ -248,3 +248,17 @@ def assessments_by_student(tables: Tables, filters: Filters = NO_FILTERS) -> Dat
     file is reproducible)."""
     return assessment_log(tables, filters).orderBy("id", "session_date", "session_id",
                                                    "assessment_title", "score")
+
+
+def student_summaries_by_program(tables: Tables) -> DayGrid:
+    """The grouped student attendance report of every program at once.
+
+    Each non-null session ``program_id`` is a report of its own (as if it were
+    a request's only filter), with its own calendar; a program id with no
+    programs row yields no rows, since its program name is null.
+    """
+    ext = student_sessions(tables, with_dims=True)
+    rows = (ext.where(F.col("_f_program_id").isNotNull())
+               .withColumnRenamed("_f_program_id", "program_id")
+               .drop("_f_location_id", "_f_semester_id", "_f_subject_id"))
+    return student_summary_grid_from(rows, ["program_id"])

@@ -125,27 +125,30 @@ class BuiltReport:
     headers: DataFrame   # message_id, value (the header line)
 
 
-def _log_report(name: str, report: DataFrame) -> BuiltReport:
-    cols = [c for c in report.columns if c != "message_id"]
+def _log_report(name: str, report: DataFrame, key_col: str = "message_id") -> BuiltReport:
+    cols = [c for c in report.columns if c != key_col]
     order = FILE_ORDER[name]
-    body = report.select("message_id", *[F.col(f"`{c}`").alias(f"_o{i}")
-                                         for i, c in enumerate(order)],
+    body = report.select(key_col, *[F.col(f"`{c}`").alias(f"_o{i}")
+                                    for i, c in enumerate(order)],
                          render_line(report, cols).alias("value"))
-    headers = report.select("message_id").distinct().withColumn("value",
-                                                                F.lit(header_line(cols)))
+    headers = report.select(key_col).distinct().withColumn("value", F.lit(header_line(cols)))
     return BuiltReport(name, body, headers)
 
 
-def _grid_report(name: str, grid: DayGrid, display: dict[str, str]) -> BuiltReport:
+def grid_report(name: str, grid: DayGrid, display: dict[str, str] | None = None) -> BuiltReport:
+    """CSV lines of a day grid split by one key column (``grid.by``), each key
+    with its own calendar and header."""
+    display = display or {}
+    key_col = grid.by[0]
     rows = grid.rows_with_bounds()
     fixed = [render_value(F.col(c), rows.schema[c].dataType) for c in grid.columns]
     line = F.concat_ws(",", *fixed, F.array_join(F.transform(grid.cells_in_order(), quote_field), ","))
-    body = rows.select("message_id", *[F.col(c).alias(f"_o{i}") for i, c in enumerate(grid.order)],
+    body = rows.select(key_col, *[F.col(c).alias(f"_o{i}") for i, c in enumerate(grid.order)],
                        line.alias("value"))
     fixed_header = header_line([display.get(c, c) for c in grid.columns])
     days = F.transform(F.sequence("first_day", "last_day"), lambda d: F.date_format(d, "yyyy-MM-dd"))
-    headers = grid.bounds.select("message_id", F.concat_ws(",", F.lit(fixed_header),
-                                                           F.array_join(days, ",")).alias("value"))
+    headers = grid.bounds.select(key_col, F.concat_ws(",", F.lit(fixed_header),
+                                                      F.array_join(days, ",")).alias("value"))
     return BuiltReport(name, body, headers)
 
 
@@ -169,7 +172,7 @@ def build_reports(tables: Tables, requests: DataFrame, materialize) -> list[Buil
     tutor_rows = tutor_rows.join(which, "message_id")
     built.append(_log_report("tutor_session_log", R.tutor_session_log_from(
         tutor_rows.where(F.col("report") == "tutor_session_log"), by)))
-    built.append(_grid_report("tutor_attendance_summary", R.tutor_summary_grid_from(
+    built.append(grid_report("tutor_attendance_summary", R.tutor_summary_grid_from(
         tutor_rows.where(F.col("report") == "tutor_attendance_summary"), by),
         dict(R.TUTOR_SUMMARY_HEADERS)))
 
@@ -179,8 +182,8 @@ def build_reports(tables: Tables, requests: DataFrame, materialize) -> list[Buil
     student_rows = student_rows.join(which, "message_id")
     built.append(_log_report("student_session_log", R.student_session_log_from(
         student_rows.where(F.col("report") == "student_session_log"), by)))
-    built.append(_grid_report("student_attendance_summary", R.student_summary_grid_from(
-        student_rows.where(F.col("report") == "student_attendance_summary"), by), {}))
+    built.append(grid_report("student_attendance_summary", R.student_summary_grid_from(
+        student_rows.where(F.col("report") == "student_attendance_summary"), by)))
 
     result_rows = materialize(pair_with_requests(
         student_assessments(tables, with_dims=True), result_req, F.col("subject_id"), span),
@@ -244,8 +247,8 @@ def file_winners(outcomes: DataFrame) -> DataFrame:
     return best.select("s3_output_key", F.col("_w.message_id").alias("message_id"))
 
 
-def write_report_files(built: list[BuiltReport], winners: DataFrame, root: str
-                       ) -> tuple[int, list[str]]:
+def write_report_files(built: list[BuiltReport], winners: DataFrame, root: str, *,
+                       key_col: str = "message_id") -> tuple[int, list[str]]:
     """Write each winning request's report at ``<root>/reports/<key>``.
 
     All files of one report type are written by one partitioned text write
@@ -258,23 +261,23 @@ def write_report_files(built: list[BuiltReport], winners: DataFrame, root: str
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     n_files = 0
     failed: list[str] = []
-    win = winners.select("message_id", "s3_output_key")
+    k = key_col
+    win = winners.select(k, "s3_output_key")
     for b in built:
         order = [c for c in b.body.columns if c.startswith("_o")]
-        head = b.headers.select("message_id", F.lit(0).alias("_part"),
+        head = b.headers.select(k, F.lit(0).alias("_part"),
                                 *[F.lit(None).alias(c) for c in order], "value")
-        body = b.body.select("message_id", F.lit(1).alias("_part"), *order, "value")
+        body = b.body.select(k, F.lit(1).alias("_part"), *order, "value")
         lines = head.unionByName(body, allowMissingColumns=True).join(
-            win.select("message_id"), "message_id", "left_semi")
+            win.select(k), k, "left_semi")
         folder = f"{staging}/{b.name}"
-        (lines.repartition("message_id")
-              .sortWithinPartitions("message_id", "_part", *order)
-              .select("message_id", "value")
-              .write.partitionBy("message_id").text(folder))
-        keys = (win.join(b.headers.select("message_id"), "message_id", "left_semi")
-                   .collect())
+        (lines.repartition(k)
+              .sortWithinPartitions(k, "_part", *order)
+              .select(k, "value")
+              .write.partitionBy(k).text(folder))
+        keys = win.join(b.headers.select(k), k, "left_semi").collect()
         for row in keys:
-            parts = part_files(spark, f"{folder}/message_id={row['message_id']}")
+            parts = part_files(spark, f"{folder}/{k}={row[k]}")
             try:
                 replace_file(spark, parts[0],
                              f"{root.rstrip('/')}/reports/{row['s3_output_key']}")
