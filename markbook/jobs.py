@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from markbook.operators.extracts import student_assessments, student_sessions, tutor_sessions
 from markbook.operators.filters import Filters
 from markbook.plans import attendance as A
+from markbook.plans import models as M
 from markbook.plans import quality as Q
 from markbook.plans import scores as S
 from markbook.plans import reports as R
@@ -498,3 +499,16 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- models --------------------------------------------------------------------------------------
+
+def absence_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on attendance before 2025-05-01, save the model, score later rows."""
+    return M.absence_risk_model(_tables(spark, tables_dir), new_run_dir(spark, "absence_risk_model"))
+
+
+def score_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast each student's next normalized score per subject with a saved model."""
+    return M.score_forecast_model(_tables(spark, tables_dir),
+                                  new_run_dir(spark, "score_forecast_model"))
