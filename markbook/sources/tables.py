@@ -57,7 +57,7 @@ def scan_table(spark: SparkSession, source: str | Mapping[str, str], name: str)
     schema = TABLE_SCHEMAS[name]
     if isinstance(source, str):
         return conform(spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet"), schema, name)
-    options = dict(source)
+    options = {"preferTimestampNTZ": "true", **dict(source)}
     prefix = options.pop("schema", None)
     table = f"{prefix}.{name}" if prefix else name
     df = spark.read.format("jdbc").options(dbtable=table, **options).load()
