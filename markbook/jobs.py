@@ -460,6 +460,7 @@ def student_summaries_by_program(spark: SparkSession, tables_dir: str) -> DataFr
                                       F.col("program_id")).alias("s3_output_key"))
     SV.write_report_files([SV.grid_report("student_attendance_summary", grid)], keys,
                           new_run_dir(spark, "student_summaries_by_program"), key_col="program_id")
+    grid.release()
     return grid.long()
 
 

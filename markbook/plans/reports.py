@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +76,16 @@ def display_headers(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFr
     return df.withColumnsRenamed(dict(mapping))
 
 
+def _share_for_calendar(per_day: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+    """A single report probes its calendar bounds with one small action before
+    widening; caching the per-(group, day) aggregate lets that probe and the
+    report share one pass over the extract. Reports split by request join
+    their calendars lazily and need no cache."""
+    if by:
+        return []
+    return [per_day.persist(StorageLevel.MEMORY_AND_DISK)]
+
+
 # -- tutor reports ---------------------------------------------------------------------------
 
 def tutor_session_log_from(extract: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -95,11 +106,13 @@ def tutor_summary_grid_from(extract: DataFrame, by: Sequence[str] = ()) -> DayGr
     """
     by = list(by)
     rows = extract.withColumn("day", session_day("session_date"))
-    bounds = calendar_bounds(rows, "day", by)
     per_day = (rows.groupBy(*by, *TUTOR_TOTAL_KEYS, "day")
                    .agg(F.sum("student_count").alias("_students"),
                         F.count("session_id").alias("_sessions"),
                         F.bool_or("substitute").alias("_substitute")))
+    cached = _share_for_calendar(per_day, by)
+    per_day = cached[0] if cached else per_day
+    bounds = calendar_bounds(per_day, "day", by)
     totals = (drop_null_keys(per_day, TUTOR_TOTAL_KEYS).groupBy(*by, *TUTOR_TOTAL_KEYS)
               .agg(sum_or_zero("_students").alias("total_students"),
                    substitute_flag("_substitute").alias("substitute_flag"),
@@ -111,7 +124,7 @@ def tutor_summary_grid_from(extract: DataFrame, by: Sequence[str] = ()) -> DayGr
     joined = totals.join(grid, [*by, *TUTOR_GRID_KEYS], "inner")
     columns = TUTOR_TOTAL_KEYS + TUTOR_TOTALS
     return DayGrid(joined.select(*by, *columns, "cells"), bounds, by, columns,
-                   TUTOR_TOTAL_KEYS, TUTOR_FILL)
+                   TUTOR_TOTAL_KEYS, TUTOR_FILL, cached)
 
 
 def tutor_session_log(tables: Tables, filters: Filters) -> DataFrame:
@@ -170,12 +183,15 @@ def student_summary_grid_from(extract: DataFrame, by: Sequence[str] = (), *,
     by = list(by)
     rows = (extract.withColumn("day", session_day("session_date"))
                    .withColumn("_mark", attendance_mark("absent")))
-    bounds = calendar_bounds(rows, "day", by)
-    per_day = (drop_null_keys(rows, STUDENT_KEYS).groupBy(*by, *STUDENT_KEYS, "day")
-               .agg(F.sum(F.coalesce("duration", F.lit(0))).alias("_minutes"),
-                    F.count_if(F.coalesce("absent", F.lit(False))).alias("_absent"),
-                    F.count(F.lit(1)).alias("_rows"),
-                    joined_marks("session_date", "session_id", "_mark").alias("_cell")))
+    all_days = (rows.groupBy(*by, *STUDENT_KEYS, "day")
+                .agg(F.sum(F.coalesce("duration", F.lit(0))).alias("_minutes"),
+                     F.count_if(F.coalesce("absent", F.lit(False))).alias("_absent"),
+                     F.count(F.lit(1)).alias("_rows"),
+                     joined_marks("session_date", "session_id", "_mark").alias("_cell")))
+    cached = _share_for_calendar(all_days, by)
+    all_days = cached[0] if cached else all_days
+    bounds = calendar_bounds(all_days, "day", by)
+    per_day = drop_null_keys(all_days, STUDENT_KEYS)
     groups = (per_day.groupBy(*by, *STUDENT_KEYS)
               .agg(F.sum("_minutes").cast("bigint").alias("duration_total"),
                    F.sum("_absent").cast("bigint").alias("absent_count"),
@@ -185,7 +201,7 @@ def student_summary_grid_from(extract: DataFrame, by: Sequence[str] = (), *,
         rows_out = groups.where(F.size("cells") > 0).select(*by, *STUDENT_KEYS, *STUDENT_TOTALS,
                                                              "cells")
         return DayGrid(rows_out, bounds, by, STUDENT_KEYS + STUDENT_TOTALS, STUDENT_KEYS,
-                       STUDENT_FILL)
+                       STUDENT_FILL, cached)
     match = ["id", "first_name", "last_name", "subject"]
     totals = groups.select(*by, *STUDENT_KEYS, *STUDENT_TOTALS)
     grids = groups.where(F.size("cells") > 0).select(
@@ -193,7 +209,7 @@ def student_summary_grid_from(extract: DataFrame, by: Sequence[str] = (), *,
     columns = STUDENT_KEYS + STUDENT_TOTALS + ["grid_program_name"]
     rows_out = totals.join(grids, [*by, *match], "inner").select(*by, *columns, "cells")
     return DayGrid(rows_out, bounds, by, columns, STUDENT_KEYS + ["grid_program_name"],
-                   STUDENT_FILL)
+                   STUDENT_FILL, cached)
 
 
 def student_session_log(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:

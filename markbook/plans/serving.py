@@ -204,30 +204,77 @@ def stored_in(root: str):
     return materialize
 
 
-def classify(tables: Tables, work_dir: str) -> tuple[DataFrame, list[BuiltReport]]:
+def stage_report_lines(built: list[BuiltReport], staging: str,
+                       key_col: str = "message_id") -> dict[str, str]:
+    """Write every built report as CSV text, one folder per key value (one task
+    writes each key's file, header first, rows in file order). Returns the
+    staging folder of each report type."""
+    folders = {}
+    for b in built:
+        order = [c for c in b.body.columns if c.startswith("_o")]
+        head = b.headers.select(key_col, F.lit(0).alias("_part"),
+                                *[F.lit(None).alias(c) for c in order], "value")
+        body = b.body.select(key_col, F.lit(1).alias("_part"), *order, "value")
+        lines = head.unionByName(body, allowMissingColumns=True)
+        folder = f"{staging.rstrip('/')}/{b.name}"
+        (lines.repartition(key_col)
+              .sortWithinPartitions(key_col, "_part", *order)
+              .select(key_col, "value")
+              .write.partitionBy(key_col).text(folder))
+        folders[b.name] = folder
+    return folders
+
+
+def staged_row_counts(spark, folders: dict[str, str], key_col: str = "message_id") -> DataFrame:
+    """Report rows (lines after the header) per key and report type, read from
+    the staged files."""
+    out = None
+    for name, folder in folders.items():
+        if not _has_partitions(spark, folder, key_col):
+            continue
+        c = (spark.read.text(folder).groupBy(key_col)
+                  .agg((F.count(F.lit(1)) - F.lit(1)).alias("_n"))
+                  .select(F.col(key_col).cast("bigint").alias(key_col), F.lit(name).alias("_type"),
+                          "_n"))
+        out = c if out is None else out.unionByName(c)
+    if out is None:
+        out = spark.createDataFrame([], f"{key_col} bigint, _type string, _n bigint")
+    return out
+
+
+def _has_partitions(spark, folder: str, key_col: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(st.getPath().getName().startswith(f"{key_col}=")
+                                for st in fs.listStatus(p))
+
+
+def classify(tables: Tables, work_dir: str) -> tuple[DataFrame, dict[str, str]]:
     """Outcome and report rows of every message, judged by its earliest delivery.
 
     Returns the outcomes (``OUTCOME_COLUMNS`` plus ``received_at``) and the
-    built reports of the requests that produced rows. The request/row pairs
-    are stored under ``work_dir``, which cuts their lineage (a lost executor
-    does not re-run the pairing) and keeps later plans small.
+    staging folders holding every built report's CSV text. The request/row
+    pairs are stored under ``work_dir``, which cuts their lineage (a lost
+    executor does not re-run the pairing); each report is computed once, into
+    its staged file, and its rows are counted from there.
     """
+    spark = tables.spark
     materialize = stored_in(work_dir)
     first = first_deliveries(decode_requests(tables.report_requests))
     first = first.withColumn("report", F.when(F.col("valid"), route(
         F.col("entity"), F.col("data_type"), F.col("sort_key"))))
+    first = materialize(first, "first_deliveries")
     valid = first.where(F.col("valid"))
     counts = match_counts(tables, valid)
     judged = first.join(counts.drop("entity"), "message_id", "left")
     candidate = (F.col("valid") & (F.col("session_rows") > 0) & F.col("report").isNotNull()
                  & (~F.col("report").isin(*ASSESSMENT_REPORTS) | (F.col("result_rows") > 0)))
-    requests = materialize(judged.where(candidate), "candidates")
-    built = build_reports(tables, requests, materialize)
-    rows = None
-    for b in built:
-        c = b.body.groupBy("message_id").agg(F.count(F.lit(1)).alias("_n"))
-        rows = c if rows is None else rows.unionByName(c)
-    judged = judged.join(rows, "message_id", "left")
+    judged = materialize(judged, "judged")
+    built = build_reports(tables, judged.where(candidate), materialize)
+    folders = stage_report_lines(built, f"{work_dir.rstrip('/')}/_work/staged")
+    rows = staged_row_counts(spark, folders)
+    judged = judged.join(rows.select("message_id", "_n"), "message_id", "left")
     outcome = (F.when(~F.col("valid"), F.lit("INVALID"))
                 .when(F.col("session_rows") == 0, F.lit("NO_DATA"))
                 .when(F.coalesce(F.col("_n"), F.lit(0)) > 0, F.lit("WRITTEN"))
@@ -235,7 +282,7 @@ def classify(tables: Tables, work_dir: str) -> tuple[DataFrame, list[BuiltReport
     out = judged.select("message_id", "s3_output_key", "report", outcome.alias("outcome"),
                         F.when(outcome == "WRITTEN", F.col("_n")).otherwise(F.lit(0))
                          .cast("bigint").alias("report_rows"), "received_at")
-    return out, built
+    return out, folders
 
 
 def file_winners(outcomes: DataFrame) -> DataFrame:
@@ -247,45 +294,44 @@ def file_winners(outcomes: DataFrame) -> DataFrame:
     return best.select("s3_output_key", F.col("_w.message_id").alias("message_id"))
 
 
-def write_report_files(built: list[BuiltReport], winners: DataFrame, root: str, *,
-                       key_col: str = "message_id") -> tuple[int, list[str]]:
-    """Write each winning request's report at ``<root>/reports/<key>``.
+def publish_files(folders: dict[str, str], winners: DataFrame, root: str, *,
+                  key_col: str = "message_id") -> tuple[int, list[str]]:
+    """Move each winner's staged file to ``<root>/reports/<s3_output_key>``.
 
-    All files of one report type are written by one partitioned text write
-    (one task per request's file, rows in file order); each file is then
-    moved to its key. Returns the number of files written and the keys whose
-    file could not be written (for example a name longer than the file
-    system allows), which settle as FAILED.
+    ``winners`` holds ``key_col``, ``s3_output_key`` and ``report`` (the
+    staged report type). Returns the number of files moved and the keys whose
+    file could not be written (for example a name longer than the file system
+    allows), which settle as FAILED.
     """
     spark = winners.sparkSession
+    moved, failed = 0, []
+    for row in winners.select(key_col, "s3_output_key", "report").collect():
+        folder = folders.get(row["report"])
+        if folder is None:
+            continue
+        parts = part_files(spark, f"{folder}/{key_col}={row[key_col]}")
+        try:
+            replace_file(spark, parts[0], f"{root.rstrip('/')}/reports/{row['s3_output_key']}")
+            moved += 1
+        except Py4JJavaError:
+            failed.append(row["s3_output_key"])
+    return moved, failed
+
+
+def write_report_files(built: list[BuiltReport], winners: DataFrame, root: str, *,
+                       key_col: str = "message_id") -> tuple[int, list[str]]:
+    """Stage and publish built reports: ``winners`` holds ``key_col`` and
+    ``s3_output_key`` for the keys whose file should be written."""
+    spark = winners.sparkSession
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    n_files = 0
-    failed: list[str] = []
-    k = key_col
-    win = winners.select(k, "s3_output_key")
+    folders = stage_report_lines(built, staging, key_col)
+    typed = None
     for b in built:
-        order = [c for c in b.body.columns if c.startswith("_o")]
-        head = b.headers.select(k, F.lit(0).alias("_part"),
-                                *[F.lit(None).alias(c) for c in order], "value")
-        body = b.body.select(k, F.lit(1).alias("_part"), *order, "value")
-        lines = head.unionByName(body, allowMissingColumns=True).join(
-            win.select(k), k, "left_semi")
-        folder = f"{staging}/{b.name}"
-        (lines.repartition(k)
-              .sortWithinPartitions(k, "_part", *order)
-              .select(k, "value")
-              .write.partitionBy(k).text(folder))
-        keys = win.join(b.headers.select(k), k, "left_semi").collect()
-        for row in keys:
-            parts = part_files(spark, f"{folder}/{k}={row[k]}")
-            try:
-                replace_file(spark, parts[0],
-                             f"{root.rstrip('/')}/reports/{row['s3_output_key']}")
-                n_files += 1
-            except Py4JJavaError:
-                failed.append(row["s3_output_key"])
+        t = b.headers.select(key_col).distinct().withColumn("report", F.lit(b.name))
+        typed = t if typed is None else typed.unionByName(t)
+    result = publish_files(folders, winners.join(typed, key_col), root, key_col=key_col)
     remove_own_folder(spark, staging)
-    return n_files, failed
+    return result
 
 
 def quarantine(tables: Tables) -> DataFrame:
@@ -304,6 +350,7 @@ class BatchResult:
     ledger: DataFrame
     quarantine: DataFrame
     files: int
+    ledger_path: str
 
 
 def serve_batch(tables: Tables, root: str, reports_root: str | None = None) -> BatchResult:
@@ -315,9 +362,10 @@ def serve_batch(tables: Tables, root: str, reports_root: str | None = None) -> B
     root = root.rstrip("/")
     reports_root = (reports_root or root).rstrip("/")
     materialize = stored_in(root)
-    outcomes, built = classify(tables, root)
+    outcomes, folders = classify(tables, root)
     outcomes = materialize(outcomes, "outcomes_with_arrival")
-    files, failed = write_report_files(built, file_winners(outcomes), reports_root)
+    winners = file_winners(outcomes).join(outcomes.select("message_id", "report"), "message_id")
+    files, failed = publish_files(folders, winners, reports_root)
     if failed:
         bad = spark.createDataFrame([(k,) for k in failed], "_failed_key string")
         outcomes = (outcomes.join(bad, outcomes.s3_output_key == bad._failed_key, "left")
@@ -334,4 +382,4 @@ def serve_batch(tables: Tables, root: str, reports_root: str | None = None) -> B
                                         f"{root}/ledger")
     remove_own_folder(spark, f"{root}/_work")
     return BatchResult(spark.read.parquet(f"{root}/outcomes"), spark.read.parquet(ledger_path),
-                       spark.read.parquet(f"{root}/quarantine"), files)
+                       spark.read.parquet(f"{root}/quarantine"), files, ledger_path)

@@ -56,8 +56,7 @@ def serve_request_stream(spark: SparkSession, tables_dir: str, work_dir: str, *,
                             .with_table("organization_report", current_ledger(tables, commits_dir)))
             result = serve_batch(tables, batch_path(f"{work}/batches", batch_id), reports_root=work)
             write_batch_once(result.outcomes.select(*OUTCOME_COLUMNS), outcomes_dir, batch_id)
-            ledger_path = result.ledger.inputFiles()[0].rsplit("/", 1)[0]
-            write_batch_once(spark.createDataFrame([(batch_id, ledger_path)], COMMIT_SCHEMA),
+            write_batch_once(spark.createDataFrame([(batch_id, result.ledger_path)], COMMIT_SCHEMA),
                              commits_dir, batch_id)
         finally:
             fresh.unpersist()
