@@ -54,6 +54,23 @@ def _session_dims(prefix: str = "") -> list:
             F.col(f"{prefix}semester_id").alias("_f_semester_id")]
 
 
+def _session_scoped(filters: Filters) -> bool:
+    return any(v is not None for v in (filters.location_id, filters.program_id,
+                                       filters.semester_id, filters.date_from))
+
+
+def _in_scoped_sessions(facts: DataFrame, sessions: DataFrame, filters: Filters) -> DataFrame:
+    """Fact rows whose session a request's session filters select.
+
+    Applied before copies are removed, so the de-duplicating shuffle carries
+    only the selected rows; without session filters the facts pass as they are.
+    """
+    if not _session_scoped(filters):
+        return facts
+    ids = scope_sessions(sessions, filters, with_subject=False).select(F.col("id").alias("_scoped"))
+    return facts.join(ids, facts.session_id == ids._scoped, "left_semi")
+
+
 def tutor_sessions(tables: Tables, filters: Filters = NO_FILTERS, *,
                    require_filter: bool = False, with_dims: bool = False) -> DataFrame:
     """Sessions LEFT tutors LEFT programs; one row per selected session.
@@ -85,9 +102,10 @@ def student_sessions(tables: Tables, filters: Filters = NO_FILTERS, *,
     full timestamp. The subject filter reads the attendance row's subject unless
     the request lifts it with ``subject_all``.
     """
-    att = attendance_rows(tables.session_students)
+    att = _in_scoped_sessions(tables.session_students, tables.sessions, filters)
     if not filters.subject_all:
         att = filter_subject(att, "subject_id", filters.subject_id)
+    att = attendance_rows(att)
     att = att.select(F.col("id").alias("_row_id"), F.col("student_id").alias("_student_key"),
                      F.col("session_id").alias("_session_key"),
                      F.col("subject_id").alias("_row_subject"), "absent",
@@ -120,8 +138,8 @@ def student_assessments(tables: Tables, filters: Filters = NO_FILTERS, *,
     ``session_id`` and ``subject_id`` are the result's own; ``subject_title`` has
     no 'NA' label. The subject filter reads the result's subject.
     """
-    res = filter_subject(result_rows(tables.assessments_students), "subject_id",
-                         filters.subject_id)
+    res = _in_scoped_sessions(tables.assessments_students, tables.sessions, filters)
+    res = result_rows(filter_subject(res, "subject_id", filters.subject_id))
     res = res.select(F.col("student_id").alias("_student_key"),
                      F.col("assessment_id").alias("_test_key"), "session_id", "subject_id",
                      "score")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.columns import normalized_score
-from markbook.operators.extracts import attendance_rows, result_rows, student_assessments
+from markbook.operators.extracts import result_rows, student_assessments
 from markbook.sources.tables import Tables
 
 # Sketch accuracy of the quantile estimates: rank error at most 1/10000 of the count.

@@ -85,9 +85,13 @@ def pair_with_requests(rows: DataFrame, requests: DataFrame, subject: Column,
     ``rows`` carries ``session_date`` and the filter columns ``_f_*``;
     ``requests`` carries ``message_id``, the id filters and the day window;
     ``subject`` is the request's subject filter for these rows; ``span`` the
-    earliest and latest day of any row. For each pattern of set filters among
-    the requests (at most 16, read with one small action), rows are joined to
-    requests on the covered day and the set filters, all equalities.
+    earliest and latest day of any row.
+
+    Each request is expanded to the days its window covers; each row is tagged
+    once per pattern of set filters present among the requests (at most 16,
+    read with one small action), keeping only the filter columns that pattern
+    sets. One equi-join on (pattern, kept filters, day) then pairs them, so
+    the extract is computed once and no request meets rows outside its window.
     """
     lo, hi = F.lit(span[0]).cast("date"), F.lit(span[1]).cast("date")
     req = requests.select("message_id", *[F.col(d).alias(f"_q{i}") for i, d in
@@ -97,22 +101,27 @@ def pair_with_requests(rows: DataFrame, requests: DataFrame, subject: Column,
                 for i in range(4)), F.lit(0))
     req = req.select("message_id", *[f"_q{i}" for i in range(4)], mask.alias("_mask"),
                      F.explode(_covered_days(lo, hi)).alias("_day_key"))
-    masks = [r["_mask"] for r in req.select("_mask").distinct().collect()]
-    keyed = rows.withColumn("_day_key", F.coalesce(F.to_date("session_date"), _undated()))
-    parts = []
-    for m in sorted(masks):
-        on = ["_day_key"] + [FILTER_DIMS[i] for i in range(4) if m & (1 << i)]
-        side = req.where(F.col("_mask") == m).select(
-            "message_id", "_day_key",
-            *[F.col(f"_q{i}").alias(FILTER_DIMS[i]) for i in range(4) if m & (1 << i)])
-        parts.append(keyed.join(side, on, "inner").drop("_day_key", *FILTER_DIMS))
-    if not parts:
-        return keyed.drop("_day_key", *FILTER_DIMS).withColumn(
+    masks = sorted(r["_mask"] for r in req.select("_mask").distinct().collect())
+    if not masks:
+        return rows.drop(*FILTER_DIMS).withColumn(
             "message_id", F.lit(None).cast("bigint")).where(F.lit(False))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tags = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("_mask"),
+                 *[(F.col(FILTER_DIMS[i]) if m & (1 << i) else F.lit(None).cast("bigint"))
+                   .alias(f"_k{i}") for i in range(4)])
+        for m in masks]))
+    keyed = rows.select("*", F.coalesce(F.to_date("session_date"), _undated()).alias("_day_key"),
+                        tags.alias("_tag"))
+    keyed = keyed.select("*", *[F.col(f"_tag.{c}").alias(c) for c in
+                                ["_mask", "_k0", "_k1", "_k2", "_k3"]]).drop("_tag")
+    side = req.select("message_id", "_mask", "_day_key",
+                      *[F.when(F.col("_mask").bitwiseAND(1 << i) != 0, F.col(f"_q{i}"))
+                        .alias(f"_r{i}") for i in range(4)])
+    cond = ((keyed["_mask"] == side["_mask"]) & (keyed["_day_key"] == side["_day_key"]))
+    for i in range(4):
+        cond = cond & keyed[f"_k{i}"].eqNullSafe(side[f"_r{i}"])
+    joined = keyed.join(side, cond, "inner")
+    return joined.select(*[c for c in rows.columns if c not in FILTER_DIMS], "message_id")
 
 
 @dataclass
@@ -205,49 +214,34 @@ def stored_in(root: str):
 
 
 def stage_report_lines(built: list[BuiltReport], staging: str,
-                       key_col: str = "message_id") -> dict[str, str]:
-    """Write every built report as CSV text, one folder per key value (one task
-    writes each key's file, header first, rows in file order). Returns the
-    staging folder of each report type."""
-    folders = {}
+                       key_col: str = "message_id") -> tuple[dict[str, str], DataFrame]:
+    """Compute every built report once: its CSV lines are stored as Parquet
+    (which also gives exact row counts -- a CSV line count would miscount
+    quoted line breaks) and written from there as text, one folder per key
+    value (one task writes each key's file, header first, rows in order).
+
+    Returns the text folder of each report type and the rows per key and type.
+    """
+    folders, counts = {}, None
     for b in built:
+        spark = b.body.sparkSession
         order = [c for c in b.body.columns if c.startswith("_o")]
         head = b.headers.select(key_col, F.lit(0).alias("_part"),
                                 *[F.lit(None).alias(c) for c in order], "value")
         body = b.body.select(key_col, F.lit(1).alias("_part"), *order, "value")
-        lines = head.unionByName(body, allowMissingColumns=True)
-        folder = f"{staging.rstrip('/')}/{b.name}"
+        stored = f"{staging.rstrip('/')}/lines/{b.name}"
+        head.unionByName(body, allowMissingColumns=True).write.parquet(stored)
+        lines = spark.read.parquet(stored)
+        folder = f"{staging.rstrip('/')}/text/{b.name}"
         (lines.repartition(key_col)
               .sortWithinPartitions(key_col, "_part", *order)
               .select(key_col, "value")
               .write.partitionBy(key_col).text(folder))
         folders[b.name] = folder
-    return folders
-
-
-def staged_row_counts(spark, folders: dict[str, str], key_col: str = "message_id") -> DataFrame:
-    """Report rows (lines after the header) per key and report type, read from
-    the staged files."""
-    out = None
-    for name, folder in folders.items():
-        if not _has_partitions(spark, folder, key_col):
-            continue
-        c = (spark.read.text(folder).groupBy(key_col)
-                  .agg((F.count(F.lit(1)) - F.lit(1)).alias("_n"))
-                  .select(F.col(key_col).cast("bigint").alias(key_col), F.lit(name).alias("_type"),
-                          "_n"))
-        out = c if out is None else out.unionByName(c)
-    if out is None:
-        out = spark.createDataFrame([], f"{key_col} bigint, _type string, _n bigint")
-    return out
-
-
-def _has_partitions(spark, folder: str, key_col: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(st.getPath().getName().startswith(f"{key_col}=")
-                                for st in fs.listStatus(p))
+        c = lines.groupBy(key_col).agg(F.count_if(F.col("_part") == 1).alias("_n")).select(
+            F.col(key_col).cast("bigint").alias(key_col), F.lit(b.name).alias("_type"), "_n")
+        counts = c if counts is None else counts.unionByName(c)
+    return folders, counts
 
 
 def classify(tables: Tables, work_dir: str) -> tuple[DataFrame, dict[str, str]]:
@@ -272,8 +266,7 @@ def classify(tables: Tables, work_dir: str) -> tuple[DataFrame, dict[str, str]]:
                  & (~F.col("report").isin(*ASSESSMENT_REPORTS) | (F.col("result_rows") > 0)))
     judged = materialize(judged, "judged")
     built = build_reports(tables, judged.where(candidate), materialize)
-    folders = stage_report_lines(built, f"{work_dir.rstrip('/')}/_work/staged")
-    rows = staged_row_counts(spark, folders)
+    folders, rows = stage_report_lines(built, f"{work_dir.rstrip('/')}/_work/staged")
     judged = judged.join(rows.select("message_id", "_n"), "message_id", "left")
     outcome = (F.when(~F.col("valid"), F.lit("INVALID"))
                 .when(F.col("session_rows") == 0, F.lit("NO_DATA"))
@@ -324,7 +317,7 @@ def write_report_files(built: list[BuiltReport], winners: DataFrame, root: str,
     ``s3_output_key`` for the keys whose file should be written."""
     spark = winners.sparkSession
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    folders = stage_report_lines(built, staging, key_col)
+    folders, _ = stage_report_lines(built, staging, key_col)
     typed = None
     for b in built:
         t = b.headers.select(key_col).distinct().withColumn("report", F.lit(b.name))
@@ -334,9 +327,12 @@ def write_report_files(built: list[BuiltReport], winners: DataFrame, root: str,
     return result
 
 
-def quarantine(tables: Tables) -> DataFrame:
-    """Invalid messages with their earliest delivery time, delivery count and raw payload."""
-    first = first_deliveries(decode_requests(tables.report_requests)).where(~F.col("valid"))
+def quarantine(tables: Tables, first: DataFrame | None = None) -> DataFrame:
+    """Invalid messages with their earliest delivery time, delivery count and raw
+    payload (``first``: already judged first deliveries, if at hand)."""
+    if first is None:
+        first = first_deliveries(decode_requests(tables.report_requests))
+    first = first.where(~F.col("valid"))
     bodies = deliveries(tables.report_requests).select(
         "message_id", F.col("received_at").alias("_at"), "body")
     joined = first.join(bodies, (first.message_id == bodies.message_id)
@@ -377,7 +373,8 @@ def serve_batch(tables: Tables, root: str, reports_root: str | None = None) -> B
                               .otherwise(F.col(c)).alias(c) if c == "report_rows"
                               else F.col(c) for c in outcomes.columns]))
     outcomes.select(*OUTCOME_COLUMNS).write.parquet(f"{root}/outcomes")
-    quarantine(tables).write.parquet(f"{root}/quarantine")
+    first = spark.read.parquet(f"{root}/_work/first_deliveries")
+    quarantine(tables, first).write.parquet(f"{root}/quarantine")
     ledger_path = write_ledger_snapshot(update_report_status(tables.organization_report, outcomes),
                                         f"{root}/ledger")
     remove_own_folder(spark, f"{root}/_work")

@@ -2,7 +2,6 @@
 
 import uuid
 
-from pyspark.sql import functions as F
 
 from markbook.operators.filters import Filters
 from markbook.plans import reports as R

@@ -1,6 +1,5 @@
 """Models: held-out quality, saved models and the training cut-off."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

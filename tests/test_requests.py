@@ -1,6 +1,5 @@
 """Request decoding, routing and matching."""
 
-from pyspark.sql import functions as F
 
 from markbook.plans import requests as Q
 from markbook.sources.tables import Tables
