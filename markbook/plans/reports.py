@@ -113,20 +113,37 @@ def tutor_summary_grid_from(extract: DataFrame, by: Sequence[str] = ()) -> DayGr
     cached = _share_for_calendar(per_day, by)
     per_day = cached[0] if cached else per_day
     bounds = calendar_bounds(per_day, "day", by)
-    totals = (drop_null_keys(per_day, TUTOR_TOTAL_KEYS).groupBy(*by, *TUTOR_TOTAL_KEYS)
-              .agg(sum_or_zero("_students").alias("total_students"),
-                   substitute_flag("_substitute").alias("substitute_flag"),
-                   F.sum("_sessions").alias("sessions")))
-    grid_days = (drop_null_keys(per_day, TUTOR_GRID_KEYS).where(F.col("day").isNotNull())
-                 .groupBy(*by, *TUTOR_GRID_KEYS, "day").agg(F.sum("_sessions").alias("_n"))
-                 .select(*by, *TUTOR_GRID_KEYS, "day", repeated_mark("P", F.col("_n")).alias("_cell")))
-    grid = grid_days.groupBy(*by, *TUTOR_GRID_KEYS).agg(cells_map("day", "_cell").alias("cells"))
-    joined = totals.join(grid, [*by, *TUTOR_GRID_KEYS], "inner")
+    joined = join_tutor_grid(tutor_totals(per_day, by), tutor_day_grid(per_day, by), by)
     columns = TUTOR_TOTAL_KEYS + TUTOR_TOTALS
     return DayGrid(joined.select(*by, *columns, "cells"), bounds, by, columns,
                    TUTOR_TOTAL_KEYS, TUTOR_FILL, cached)
 
 
+def tutor_totals(per_day: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per first name, last name, tutor id and program name (rows with a null key
+    left out): students reported (nulls as 0, 0 when all are null), the
+    substitute flag and the sessions taught, from per-day partial totals."""
+    return (drop_null_keys(per_day, TUTOR_TOTAL_KEYS).groupBy(*by, *TUTOR_TOTAL_KEYS)
+            .agg(sum_or_zero("_students").alias("total_students"),
+                 substitute_flag("_substitute").alias("substitute_flag"),
+                 F.sum("_sessions").alias("sessions")))
+
+
+def tutor_day_grid(per_day: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per tutor (names and id, any program, a null program included): the
+    day -> cell map, 'P' once per session of the day."""
+    grid_days = (drop_null_keys(per_day, TUTOR_GRID_KEYS).where(F.col("day").isNotNull())
+                 .groupBy(*by, *TUTOR_GRID_KEYS, "day").agg(F.sum("_sessions").alias("_n"))
+                 .select(*by, *TUTOR_GRID_KEYS, "day",
+                         repeated_mark("P", F.col("_n")).alias("_cell")))
+    return grid_days.groupBy(*by, *TUTOR_GRID_KEYS).agg(cells_map("day", "_cell").alias("cells"))
+
+
+def join_tutor_grid(totals: DataFrame, grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every program row of a tutor carries that tutor's grid (many to one)."""
+    return totals.join(grid, [*by, *TUTOR_GRID_KEYS], "inner")
+
+
 def tutor_session_log(tables: Tables, filters: Filters) -> DataFrame:
     """Tutor request, sort key 'all'. Nothing without a filter."""
     return tutor_session_log_from(tutor_sessions(tables, filters, require_filter=True))
@@ -192,24 +209,39 @@ def student_summary_grid_from(extract: DataFrame, by: Sequence[str] = (), *,
     all_days = cached[0] if cached else all_days
     bounds = calendar_bounds(all_days, "day", by)
     per_day = drop_null_keys(all_days, STUDENT_KEYS)
-    groups = (per_day.groupBy(*by, *STUDENT_KEYS)
-              .agg(F.sum("_minutes").cast("bigint").alias("duration_total"),
-                   F.sum("_absent").cast("bigint").alias("absent_count"),
-                   F.sum("_rows").cast("bigint").alias("present_count"),
-                   cells_map("day", "_cell").alias("cells")))
+    groups = student_totals_and_grid(per_day, by)
+    rows_out, columns, order = join_student_grid(groups, by, cross_program=cross_program)
+    return DayGrid(rows_out, bounds, by, columns, order, STUDENT_FILL, cached)
+
+
+def student_totals_and_grid(per_day: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (id, first name, last name, subject, program name), from per-day
+    partials: minutes (nulls as 0), absences, ``present_count`` = all rows
+    (absences included, as delivered) and the day -> cell map of the dated rows."""
+    return (per_day.groupBy(*by, *STUDENT_KEYS)
+            .agg(F.sum("_minutes").cast("bigint").alias("duration_total"),
+                 F.sum("_absent").cast("bigint").alias("absent_count"),
+                 F.sum("_rows").cast("bigint").alias("present_count"),
+                 cells_map("day", "_cell").alias("cells")))
+
+
+def join_student_grid(groups: DataFrame, by: Sequence[str] = (), *, cross_program: bool = False
+                      ) -> tuple[DataFrame, list[str], list[str]]:
+    """Match totals to grids: on all five keys (a group with no dated row has
+    no grid and no row), or with ``cross_program`` on the student and subject
+    only, pairing each program's totals with every program's grid (adds
+    ``grid_program_name``). Returns rows, report columns and row order."""
     if not cross_program:
-        rows_out = groups.where(F.size("cells") > 0).select(*by, *STUDENT_KEYS, *STUDENT_TOTALS,
-                                                             "cells")
-        return DayGrid(rows_out, bounds, by, STUDENT_KEYS + STUDENT_TOTALS, STUDENT_KEYS,
-                       STUDENT_FILL, cached)
+        rows = groups.where(F.size("cells") > 0).select(*by, *STUDENT_KEYS, *STUDENT_TOTALS,
+                                                         "cells")
+        return rows, STUDENT_KEYS + STUDENT_TOTALS, STUDENT_KEYS
     match = ["id", "first_name", "last_name", "subject"]
     totals = groups.select(*by, *STUDENT_KEYS, *STUDENT_TOTALS)
     grids = groups.where(F.size("cells") > 0).select(
         *by, *match, F.col("program_name").alias("grid_program_name"), "cells")
     columns = STUDENT_KEYS + STUDENT_TOTALS + ["grid_program_name"]
-    rows_out = totals.join(grids, [*by, *match], "inner").select(*by, *columns, "cells")
-    return DayGrid(rows_out, bounds, by, columns, STUDENT_KEYS + ["grid_program_name"],
-                   STUDENT_FILL, cached)
+    rows = totals.join(grids, [*by, *match], "inner").select(*by, *columns, "cells")
+    return rows, columns, STUDENT_KEYS + ["grid_program_name"]
 
 
 def student_session_log(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -237,13 +269,28 @@ def student_subject_totals(tables: Tables, filters: Filters = NO_FILTERS) -> Dat
 
 # -- assessment reports ----------------------------------------------------------------------
 
+def assessment_columns(extract: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The 15 delivered extract columns in report order; a missing one fails."""
+    missing = [c for c in ASSESSMENT_LOG_COLUMNS[:-1] if c not in extract.columns]
+    if missing:
+        raise ValueError(f"assessment extract lacks {missing}")
+    return extract.select(*by, *ASSESSMENT_LOG_COLUMNS[:-1])
+
+
 def assessment_log_from(extract: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The assessment log: 15 extract columns (session day instead of the
     timestamp) and the normalized percentage score."""
-    cols = [session_day("session_date").alias("session_date") if c == "session_date"
-            else normalized_score("score", "max_score").alias(c) if c == "normalized_score"
-            else F.col(c) for c in ASSESSMENT_LOG_COLUMNS]
-    return extract.select(*by, *cols)
+    cols = assessment_columns(extract, by)
+    return cols.select(*by, *[session_day("session_date").alias(c) if c == "session_date"
+                              else F.col(c) for c in ASSESSMENT_LOG_COLUMNS[:-1]],
+                       normalized_score("score", "max_score").alias("normalized_score"))
+
+
+def gate_on_sessions(results: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Results only if the same request also selects at least one attendance
+    row; for one request that is a single bounded probe (``isEmpty``). Batches
+    apply the same rule per request from their match counts."""
+    return results.where(F.lit(False)) if sessions.isEmpty() else results
 
 
 def assessment_log(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -252,10 +299,8 @@ def assessment_log(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
     The report exists only when the same request also selects at least one
     attendance row; that check is one bounded probe (``isEmpty``).
     """
-    log = assessment_log_from(student_assessments(tables, filters))
-    if student_sessions(tables, filters).isEmpty():
-        return log.where(F.lit(False))
-    return log
+    return gate_on_sessions(assessment_log_from(student_assessments(tables, filters)),
+                            student_sessions(tables, filters))
 
 
 def assessments_by_student(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
