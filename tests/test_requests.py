@@ -3,7 +3,7 @@
 
 from markbook.plans import requests as Q
 from markbook.sources.tables import Tables
-from tests.request_reference import decode
+from tests.plain_json_requests import decode
 
 
 def _decoded_by_python(rows):

@@ -14,7 +14,7 @@ from markbook.sources.schemas import TABLE_NAMES
 from markbook.sources.tables import Tables
 from markbook.streaming import requests as SR
 from markbook.streaming import totals as ST
-from tests.request_reference import decode
+from tests.plain_json_requests import decode
 
 
 def test_request_arrivals_match_python_counts(spark, sf_small):
