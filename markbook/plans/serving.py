@@ -253,7 +253,6 @@ def classify(tables: Tables, work_dir: str) -> tuple[DataFrame, dict[str, str]]:
     executor does not re-run the pairing); each report is computed once, into
     its staged file, and its rows are counted from there.
     """
-    spark = tables.spark
     materialize = stored_in(work_dir)
     first = first_deliveries(decode_requests(tables.report_requests))
     first = first.withColumn("report", F.when(F.col("valid"), route(
