@@ -94,3 +94,27 @@ def test_session_day_counts_survive_a_restart(spark, sf_small, tmp_path):
     want = (s.groupBy("location_id", F.to_date("session_date").alias("day"))
              .agg(F.count(F.lit(1)), F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint")))
     assert got == Counter(tuple(r) for r in want.collect())
+
+
+def test_attendance_totals_count_far_apart_copies_once(spark, sf_small, tmp_path):
+    tables_dir = str(tmp_path / "tables")
+    os.makedirs(os.path.join(tables_dir, "session_students"))
+    shutil.copy(os.path.join(sf_small, "sessions.parquet"), tables_dir)
+    table = pq.read_table(os.path.join(sf_small, "session_students.parquet"))
+    work = str(tmp_path / "work")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(tables_dir, "session_students", "a.parquet"))
+    ST.attendance_location_totals(spark, tables_dir, work)
+    # the second half arrives after a stop, together with copies of the first half's rows
+    pq.write_table(table.slice(half), os.path.join(tables_dir, "session_students", "b.parquet"))
+    pq.write_table(table.slice(0, half), os.path.join(tables_dir, "session_students", "c.parquet"))
+    _, sinks = ST.attendance_location_totals(spark, tables_dir, work)
+    got = Counter(tuple(r) for r in ST.attendance_location_totals_result(spark, sinks).collect())
+    t = Tables.load(spark, sf_small)
+    att = t.session_students.dropDuplicates(["id"])
+    se = t.sessions.select(F.col("id").alias("_sid"), "location_id")
+    rows = att.join(se, att.session_id == se._sid)
+    want = rows.groupBy("location_id").agg(
+        F.count(F.lit(1)), F.count_if(F.coalesce("absent", F.lit(False))),
+        F.countDistinct("student_id"))
+    assert got == Counter(tuple(r) for r in want.collect())
