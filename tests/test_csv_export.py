@@ -52,3 +52,21 @@ def test_grid_csv_equals_widened_report(spark, sf_small, tmp_path):
     header = text.split("\n", 1)[0].split(",")
     days = header[len(grid.columns):]
     assert days == sorted(days) and len(days) == len(grid.days())
+
+
+def test_parts_concatenate_to_the_single_file(spark, sf_small, tmp_path):
+    report = R.assessments_by_student(Tables.load(spark, sf_small))
+    order = ["id", "session_date", "session_id", "assessment_title", "score"]
+    single = _read(write_report_csv(report, str(tmp_path / "one"), "a.csv", order_by=order))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the small sorted output in several parts
+    try:
+        folder = write_report_csv(report, str(tmp_path / "many"), "a.csv", order_by=order,
+                                  single_file=False)
+    finally:
+        spark.conf.set(key, saved)
+    folder = folder[len("file:"):] if folder.startswith("file:") else folder
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    assert len(parts) > 1
+    assert "".join(_read(os.path.join(folder, p)) for p in parts) == single
