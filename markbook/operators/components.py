@@ -1,14 +1,16 @@
-"""Connected components of a bipartite membership graph.
-
-Members (students) are linked when they share a group (a session). Rather
-than materializing member-member edges, which grows with the square of a
-group's size (the shared walk-in account attends a tenth of all sessions),
-labels propagate over the member-group edges themselves: each group takes the
-smallest label of its members, each member the smallest label of its groups,
-until nothing changes. Both steps are aggregations, which Spark combines on
-the map side before shuffling, so a member with very many groups is never
-gathered into one task. Lineage is cut with ``checkpoint`` every round, in
-the shared folder named by ``spark.checkpoint.dir``.
+"""Connected components of graphs held as tables of edges.
+
+Every round, each node points to the node that comes first in a shuffled order
+among itself and its neighbours, and then to the node that that one points to.
+Nodes are merged into those they point to, edges within a merged node vanish,
+and the next round works on what is left. The order is shuffled anew each
+round, so at least half of the nodes vanish in most rounds, whatever the
+graph looks like: a chain of a thousand nodes takes about ten rounds.
+
+All steps are aggregations, which Spark combines on the map side, and equi-joins,
+which it splits when a node has very many edges. Lineage is cut with
+``checkpoint`` every round, in the shared folder named by
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -19,28 +21,48 @@ from pyspark.sql import functions as F
 from markbook.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, member: str, group: str,
-                         max_rounds: int = 200) -> DataFrame:
+def linked(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Per ``node`` of the edges that join two different nodes: ``component``,
+    the smallest node that it can reach. Nulls join nothing."""
+    checkpoint_dir(edges.sparkSession)
+    one_way = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b")
+    graph = one_way.unionAll(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    merges: list[DataFrame] = []
+    while not merges or not graph.isEmpty():
+        turn = F.lit(len(merges))
+        first = F.min(F.struct(F.xxhash64("b", turn).alias("order"), F.col("b").alias("node")))
+        points = (graph.groupBy("a").agg(first.alias("first"))
+                       .select("a", F.least("first", F.struct(F.xxhash64("a", turn).alias("order"),
+                                                              F.col("a").alias("node")))["node"].alias("to"))
+                       .checkpoint())
+        onward = points.select(F.col("a").alias("to"), F.col("to").alias("into"))
+        merge = points.join(onward, "to").select("a", "into").checkpoint()
+        merges.append(merge)
+        graph = (graph.join(merge, "a").select(F.col("into").alias("left"), F.col("b").alias("a"))
+                      .join(merge, "a").select(F.col("left").alias("a"), F.col("into").alias("b"))
+                      .where("a <> b").distinct().checkpoint())
+    found = merges.pop()
+    while merges:
+        later = found.select(F.col("a").alias("into"), F.col("into").alias("last"))
+        found = (merges.pop().join(later, "into", "left")
+                             .select("a", F.coalesce("last", "into").alias("into")))
+    smallest = found.groupBy("into").agg(F.min("a").alias("component"))
+    return found.join(smallest, "into").select(F.col("a").alias("node"), "component")
+
+
+def connected_components(edges: DataFrame, member: str, group: str) -> DataFrame:
     """Per ``member``: ``component`` = smallest member id connected to it and
     ``size`` = members in that component. ``edges`` holds (member, group)
-    pairs; a member alone in all its groups is a component of one."""
+    pairs; a member alone in all its groups is a component of one.
+
+    Each member is linked to the smallest member of each of its groups, never
+    to all others, so edges do not grow with the square of a group's size."""
     checkpoint_dir(edges.sparkSession)
     e = (edges.select(F.col(member).cast("long").alias("m"), F.col(group).alias("g"))
               .where(F.col("m").isNotNull()).distinct().checkpoint())
-    labels = e.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = (e.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel")))
-        proposed = (e.join(group_label, "g").groupBy("m").agg(F.min("glabel").alias("new")))
-        updated = (labels.join(proposed, "m", "left")
-                         .select("m", F.least("label", F.coalesce("new", "label")).alias("label"),
-                                 (F.col("new") < F.col("label")).alias("_changed"))
-                         .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("m", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-                  .select(F.col("m").alias(member), F.col("label").alias("component"), "size"))
+    hubs = e.where(F.col("g").isNotNull()).groupBy("g").agg(F.min("m").alias("hub"))
+    components = linked(e.join(hubs, "g").select("m", "hub"), "m", "hub")
+    labels = (e.select("m").distinct().join(components.withColumnRenamed("node", "m"), "m", "left")
+               .select("m", F.coalesce("component", "m").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("m").alias(member), "component", "size")

@@ -45,6 +45,19 @@ def test_components_on_made_up_edges(spark):
     assert got == _union_find(pairs)
 
 
+def test_a_long_chain_is_one_component(spark):
+    pairs = [(m, g) for m in range(1000) for g in (m, m + 1)]
+    df = spark.createDataFrame(pairs, "m long, g long")
+    assert [tuple(r) for r in connected_components(df, "m", "g").select("component", "size").distinct().collect()
+            ] == [(0, 1000)]
+
+
+def test_no_edges_and_nulls(spark):
+    df = spark.createDataFrame([(None, 1), (1, None), (2, None)], "m long, g long")
+    assert sorted(map(tuple, connected_components(df, "m", "g").collect())) == [(1, 1, 1), (2, 2, 1)]
+    assert connected_components(df.where("false"), "m", "g").count() == 0
+
+
 def test_co_attendance_groups_match_union_find(spark, sf_small):
     tables = Tables.load(spark, sf_small)
     pairs = [(r["student_id"], r["session_id"])
