@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import toxicity
+from markbook.llm import lines, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.with_toxicity(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take lines that at least five documents share out of all but the last
+    of them; per document, how many lines went and a digest of what is left."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.without_shared_lines(documents).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
