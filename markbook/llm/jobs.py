@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm import lines, toxicity
+from markbook.llm.fingerprints import fingerprint_edits
+from markbook.llm.near_duplicates import near_duplicates
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +36,15 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     return lines.without_shared_lines(documents).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share at least 80 % of their four-word shingles,
+    directly or through others; the smallest id of each group is kept."""
+    return near_duplicates(table(spark, tables_dir, "documents"), words=4, percent=80)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and a half-replaced edit of it, and compare
+    it with the edit and with the document that follows."""
+    return fingerprint_edits(table(spark, tables_dir, "documents"))
