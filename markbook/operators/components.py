@@ -45,7 +45,7 @@ def linked(edges: DataFrame, left: str, right: str) -> DataFrame:
     while merges:
         later = found.select(F.col("a").alias("into"), F.col("into").alias("last"))
         found = (merges.pop().join(later, "into", "left")
-                             .select("a", F.coalesce("last", "into").alias("into")))
+                             .select("a", F.coalesce("last", "into").alias("into")).checkpoint())
     smallest = found.groupBy("into").agg(F.min("a").alias("component"))
     return found.join(smallest, "into").select(F.col("a").alias("node"), "component")
 
