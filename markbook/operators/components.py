@@ -1,11 +1,11 @@
 """Connected components of graphs held as tables of edges.
 
-Every round, each node points to the node that comes first in a shuffled order
-among itself and its neighbours, and then to the node that that one points to.
-Nodes are merged into those they point to, edges within a merged node vanish,
-and the next round works on what is left. The order is shuffled anew each
-round, so at least half of the nodes vanish in most rounds, whatever the
-graph looks like: a chain of a thousand nodes takes about ten rounds.
+Every round, each node points to the node that comes first among itself and its
+neighbours, and then to the node that that one points to. Nodes are merged into
+those they point to, edges within a merged node vanish, and the next round works
+on what is left. First is the smallest id in even rounds, which joins a hub's
+neighbours at once, and the first in a newly shuffled order in odd rounds, which
+halves even a long chain: one of a thousand nodes takes about ten rounds.
 
 All steps are aggregations, which Spark combines on the map side, and equi-joins,
 which it splits when a node has very many edges. Lineage is cut with
@@ -15,12 +15,17 @@ which it splits when a node has very many edges. Lineage is cut with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.session import checkpoint_dir
 
 
+def _placed(node: str, turn: int) -> Column:
+    order = F.xxhash64(node, F.lit(turn)) if turn % 2 else F.lit(0).cast("long")
+    return F.struct(order.alias("order"), F.col(node).alias("node"))
+
+
 def linked(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Per ``node`` of the edges that join two different nodes: ``component``,
     the smallest node that it can reach. Nulls join nothing."""
@@ -29,12 +34,8 @@ def linked(edges: DataFrame, left: str, right: str) -> DataFrame:
     graph = one_way.unionAll(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     merges: list[DataFrame] = []
     while not merges or not graph.isEmpty():
-        turn = F.lit(len(merges))
-        first = F.min(F.struct(F.xxhash64("b", turn).alias("order"), F.col("b").alias("node")))
-        points = (graph.groupBy("a").agg(first.alias("first"))
-                       .select("a", F.least("first", F.struct(F.xxhash64("a", turn).alias("order"),
-                                                              F.col("a").alias("node")))["node"].alias("to"))
-                       .checkpoint())
+        points = (graph.groupBy("a").agg(F.min(_placed("b", len(merges))).alias("first"))
+                       .select("a", F.least("first", _placed("a", len(merges)))["node"].alias("to")))
         onward = points.select(F.col("a").alias("to"), F.col("to").alias("into"))
         merge = points.join(onward, "to").select("a", "into").checkpoint()
         merges.append(merge)
