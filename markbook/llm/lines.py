@@ -21,14 +21,13 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.dataset as ds
 import xxhash
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.columns import texts
 from markbook.llm.perfect_hash import PerfectHash
+from markbook.llm.shared_files import exists, read_table
 from markbook.session import new_run_dir
 
 #: Lines in a shard, about; a shard takes 2 MB.
@@ -133,10 +132,10 @@ class LineIndex:
 
 @lru_cache(maxsize=KEPT_SHARDS)
 def _load(folder: str, shard: int) -> tuple[PerfectHash, np.ndarray, np.ndarray] | None:
-    store, path = fs.FileSystem.from_uri(f"{folder}/of={shard}" if ":/" in folder else f"file://{folder}/of={shard}")
-    if store.get_file_info(path).type == fs.FileType.NotFound:
+    path = f"{folder}/of={shard}"
+    if not exists(path):
         return None
-    row = ds.dataset(path, filesystem=store, format="parquet").to_table().to_pylist()[0]
+    row = read_table(path).to_pylist()[0]
     sizes = tuple(np.frombuffer(row["sizes"], np.int64).tolist())
     bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(sizes)).astype(bool)
     return (PerfectHash.of(sizes, bits), np.frombuffer(row["fingerprints"], np.uint64),

@@ -161,10 +161,17 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, id_
                            & may_match(F.col("n_shingles"), F.col("other_n_shingles")))
                     .select(F.col("other_id").alias("hub"), "id").distinct())
     more = confirmed(across.join(near_hub, ["hub", "id"], "left_anti"))
-    groups = linked(links.unionAll(more), "hub", "id")
+    component = groups.withColumnRenamed("component", "of")
+    between = (more.join(component.withColumnRenamed("node", "hub"), "hub", "left")
+                   .select("id", F.coalesce("of", "hub").alias("a"))
+                   .join(component.withColumnRenamed("node", "id"), "id", "left")
+                   .select("a", F.coalesce("of", "id").alias("b")))
+    joined = linked(between, "a", "b").select(F.col("node").alias("group"), F.col("component").alias("whole"))
 
     of_class = (classes.join(groups.withColumnRenamed("node", "member"), "member", "left")
-                       .select("high", "low", F.coalesce("component", "member").alias("component_id")))
+                       .select("high", "low", F.coalesce("component", "member").alias("group"))
+                       .join(joined, "group", "left")
+                       .select("high", "low", F.coalesce("whole", "group").alias("component_id")))
     return (rows.join(of_class, ["high", "low"], "left")
                 .select(F.col("id").alias(id_column), "n_shingles",
                         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
