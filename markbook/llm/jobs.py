@@ -6,27 +6,43 @@ and returns one row per input row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import lines, toxicity
+from markbook.llm import lines, toxicity, warc
 from markbook.llm.fingerprints import fingerprint_edits
+from markbook.llm.mixing import with_mix, word_count
 from markbook.llm.near_duplicates import near_duplicates
+from markbook.llm.near_vectors import near_duplicate_vectors
+from markbook.llm.pieces import with_pieces
+from markbook.llm.stages import stored
+from markbook.llm.token_files import TokenFiles
+from markbook.llm.topics import with_topics
+from markbook.session import new_run_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """A third of the document ids, which no model learns from, so that its
+    scores can be judged on them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.fit_on(toxicity.labelled_sample(documents, labels, ~held_out()))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every document. A third of the ids is held out of training, so
-    that the scores can be judged on texts that the model has not seen."""
+    """Score every document with a model of the labelled ones."""
     documents = table(spark, tables_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = toxicity.fit_on(toxicity.labelled_sample(
-        documents, table(spark, tables_dir, "labels"), ~held_out))
+    model = toxicity_model(documents, table(spark, tables_dir, "labels"))
     scored = toxicity.with_toxicity(documents.select("doc_id", "text"), model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score",
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
@@ -48,3 +64,49 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and a half-replaced edit of it, and compare
     it with the edit and with the document that follows."""
     return fingerprint_edits(table(spark, tables_dir, "documents"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model_file = model_file or tokenizer_file("piece_bpe_32k.model")
+    return with_pieces(documents, model_file).select("doc_id", "n_pieces", "exact", "piece_ids")
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document's token ids to wavelet matrix files, and describe
+    what the files hold when read back."""
+    written = TokenFiles.write(table(spark, tables_dir, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"))
+    return written.documents().withColumnRenamed("id", "doc_id")
+
+
+def mixing_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight documents so that sources, languages and topics all meet their
+    flattened shares of the tokens, and draw a sample by these weights."""
+    documents = with_topics(table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text"))
+    labelled = stored(documents.withColumn("tokens", word_count("text")).drop("text"), "mixing-labels")
+    return with_mix(labelled, ["source", "lang", "topic"], F.col("tokens"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings of the same label with a cosine of 0.98 or more, and
+    keep the smallest id of each linked group."""
+    return near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, repeated payloads as revisits, and
+    describe the records as read back. Payloads present are measured anew."""
+    folder = new_run_dir(spark, "page-archives")
+    warc.write_pages(table(spark, tables_dir, "pages"), folder)
+    payload = F.col("payload")
+    return warc.read_archives(spark, folder).select(
+        warc.page_id("record_id").alias("page_id"),
+        F.coalesce(F.octet_length(payload).cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(warc.base32_sha1(payload), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", warc.page_id("refers_to").alias("refers_to"))

@@ -84,9 +84,8 @@ def with_mix(documents: DataFrame, labels: Sequence[str], tokens: Column, power:
             goals[name] = targets[label]
         else:
             wanted = cells.groupBy(F.col(name).alias("value")).agg(flattened(F.sum("tokens"), power).alias("wanted"))
-            whole = wanted.agg(F.sum("wanted").alias("whole"))
-            goals[name] = stored(wanted.join(F.broadcast(whole)).select(
-                "value", (F.col("wanted") / F.col("whole")).alias("share")), "mixing-targets")
+            whole = wanted.agg(F.sum("wanted")).first()[0] or 1.0
+            goals[name] = wanted.select("value", (F.col("wanted") / whole).alias("share"))
     cells = raked(cells, names, goals)
     most = cells.agg(F.max("weight")).first()[0] or 1.0
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_column), F.lit(seed)), 11) / F.lit(float(1 << 53))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+
 import pyarrow as pa
 from pyarrow import fs
 
@@ -32,3 +34,17 @@ def read_table(path: str) -> pa.Table:
 
     store, name = _located(path)
     return ds.dataset(name, filesystem=store, format="parquet").to_table()
+
+
+def open_stream(path: str):
+    """For reading on, with lines and skips, through a buffer."""
+    return io.BufferedReader(open_file(path), 1 << 18)
+
+
+def list_files(folder: str) -> list[tuple[str, int]]:
+    """Paths and sizes of the data files in a folder, as Spark names them."""
+    store, name = _located(folder)
+    scheme = folder.partition(":/")[0] + "://" if ":/" in folder else ""
+    found = store.get_file_info(fs.FileSelector(name))
+    return sorted((scheme + f.path if scheme else f.path, f.size) for f in found
+                  if f.is_file and f.size and not f.base_name.startswith(("_", ".")))
