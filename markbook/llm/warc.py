@@ -180,7 +180,11 @@ class WarcSource(DataSource):
 
 def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
     """The records of all archives in ``folder``. Lets the session pass
-    filters to data sources written in Python."""
+    filters to data sources written in Python.
+
+    Spark keeps a table's reader, with the filters it was last given, for
+    queries that have none. Every record has a type, so that condition leaves
+    nothing out and makes each query give its filters."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(folder)
+    return spark.read.format("warc").option("payload", str(payload).lower()).load(folder).where("record_type is not null")
