@@ -17,6 +17,7 @@ from markbook.llm.mixing import with_mix, word_count
 from markbook.llm.near_duplicates import near_duplicates
 from markbook.llm.near_vectors import near_duplicate_vectors
 from markbook.llm.pieces import with_pieces
+from markbook.llm.repeated_spans import without_repeated_spans
 from markbook.llm.stages import stored
 from markbook.llm.token_files import TokenFiles
 from markbook.llm.topics import with_topics
@@ -110,3 +111,10 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.octet_length(payload).cast("long"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(warc.base32_sha1(payload), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", warc.page_id("refers_to").alias("refers_to"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut out of every document what a document with a smaller id holds too, in
+    strings of 50 bytes and more; what went, and a digest of what is left."""
+    cut = without_repeated_spans(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
