@@ -54,33 +54,23 @@ def write_batch_once(df: DataFrame, sink_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def latest_batch(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
-    """The output of the last completed batch (complete-mode totals)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(sink_dir)
+def last_batches(spark: SparkSession, sink_dir: str, most: int) -> list[str]:
+    """The folders of the last ``most`` completed batches, latest first."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink_dir)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
+    found: list[str] = []
     if fs.exists(p):
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("batch=") and _success_marker(spark, st.getPath().toString()):
-                done.append(st.getPath().toString())
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(sorted(done)[-1])
+        folders = (status.getPath().toString() for status in fs.listStatus(p)
+                   if status.getPath().getName().startswith("batch="))
+        for folder in sorted(folders, reverse=True):
+            if len(found) == most:
+                break
+            if _success_marker(spark, folder):
+                found.append(folder)
+    return found
 
 
-def all_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
-    """The union of every completed batch's output (append-style sinks)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(sink_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    if fs.exists(p):
-        for st in fs.listStatus(p):
-            if st.getPath().getName().startswith("batch=") and _success_marker(
-                    spark, st.getPath().toString()):
-                done.append(st.getPath().toString())
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*done)
+def latest_batch(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
+    """The output of the last completed batch (complete-mode totals)."""
+    done = last_batches(spark, sink_dir, 1)
+    return spark.read.parquet(*done) if done else spark.createDataFrame([], schema)

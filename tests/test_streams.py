@@ -6,6 +6,8 @@ import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from markbook import jobs
@@ -79,6 +81,52 @@ def test_stream_restarts_and_equals_the_batch(spark, sf_small, tmp_path):
         tuple(r) for r in batch.ledger.collect())
 
 
+def _files(root) -> dict[str, bytes]:
+    found = {}
+    for folder, _, names in os.walk(os.path.join(root, "reports")):
+        for name in names:
+            if not name.startswith("."):
+                path = os.path.join(folder, name)
+                with open(path, "rb") as file:
+                    found[os.path.relpath(path, root)] = file.read()
+    return found
+
+
+def test_the_consumer_can_stop_anywhere(spark, sf_small, tmp_path, monkeypatch):
+    """It is stopped while reports are built, after files were moved, after the
+    outcomes were written, and before the commit; then it runs through."""
+    work, steps = str(tmp_path / "work"), [
+        (SV, "stage_report_lines"), (SV, "quarantine"), (SV, "write_ledger_snapshot"), (SR, "write_batch_once")]
+
+    def stop(*args, **options):
+        raise RuntimeError("stopped by the test")
+
+    for module, step in steps:
+        with monkeypatch.context() as patch:
+            patch.setattr(module, step, stop)
+            with pytest.raises(StreamingQueryException):
+                SR.serve_request_stream(spark, sf_small, work, once=True)
+        assert SR.served_outcomes(spark, work).count() == 0
+    SR.serve_request_stream(spark, sf_small, work, once=True)
+    batch = SV.serve_batch(Tables.load(spark, sf_small), str(tmp_path / "batch"))
+    for got, want in ((SR.served_outcomes(spark, work), batch.outcomes),
+                      (SR.served_ledger(spark, sf_small, work), batch.ledger)):
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    assert _files(work) == _files(tmp_path / "batch") != {}
+
+
+def test_old_outcomes_are_read_together(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(SR, "COMPACTED", 2)
+    tables_dir, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    table = _tables_dir_with_growing_requests(sf_small, tables_dir).slice(0, 12)
+    for i in range(3):
+        _add_file(table.slice(4 * i, 4), tables_dir, i)
+    SR.serve_request_stream(spark, tables_dir, work, once=True, max_files_per_trigger=1)
+    ids = [r["message_id"] for r in SR.served_outcomes(spark, work).collect()]
+    assert sorted(ids) == sorted(set(table["message_id"].to_pylist()))
+    assert len(SR._commits(spark, work)) == 2
+
+
 def test_session_day_counts_survive_a_restart(spark, sf_small, tmp_path):
     tables_dir = str(tmp_path / "tables")
     os.makedirs(os.path.join(tables_dir, "sessions"))
