@@ -105,7 +105,7 @@ def student_assessments_in_scope(spark: SparkSession, tables_dir: str) -> DataFr
 
 def tutor_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tutor session log for location 1, delivered as CSV."""
-    report = R.tutor_session_log(_tables(spark, tables_dir), LOCATION_ONE)
+    report = _materialize(spark, R.tutor_session_log(_tables(spark, tables_dir), LOCATION_ONE), "tutor_session_log")
     _deliver(spark, "tutor_session_log", report, "tutor_session_log.csv")
     return report
 
@@ -125,7 +125,7 @@ def tutor_program_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def student_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unfiltered student session log, delivered as CSV."""
-    report = R.student_session_log(_tables(spark, tables_dir))
+    report = _materialize(spark, R.student_session_log(_tables(spark, tables_dir)), "student_session_log")
     _deliver(spark, "student_session_log", report, "student_session_log.csv")
     return report
 
@@ -135,7 +135,7 @@ def student_attendance_summary(spark: SparkSession, tables_dir: str) -> DataFram
     grid = R.student_attendance_summary(_tables(spark, tables_dir), LOCATION_ONE)
     write_grid_csv(grid, new_run_dir(spark, "student_attendance_summary"),
                    "student_attendance_summary.csv")
-    return grid.long()
+    return grid.long().orderBy(*grid.order, "day")
 
 
 def student_attendance_summary_cross_program(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def student_subject_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assessment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unfiltered assessment log with normalized scores, delivered as CSV."""
-    report = R.assessment_log(_tables(spark, tables_dir))
+    report = _materialize(spark, R.assessment_log(_tables(spark, tables_dir)), "assessment_log")
     _deliver(spark, "assessment_log", report, "assessment_log.csv")
     return report
 

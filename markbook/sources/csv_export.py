@@ -78,6 +78,25 @@ def replace_file(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(fs_pkg.Path(src), dst_path, opts)
 
 
+def join_files(spark: SparkSession, first: str, parts: Sequence[str], dst: str) -> None:
+    """Write the text ``first`` and then the bytes of ``parts``, in order, to the
+    new file ``dst``. The bytes go from stream to stream and are never held."""
+    jvm, conf = _hadoop(spark)
+    path = jvm.org.apache.hadoop.fs.Path(dst)
+    out = path.getFileSystem(conf).create(path, False)
+    try:
+        out.write(bytearray(first.encode()))
+        for part in parts:
+            source = jvm.org.apache.hadoop.fs.Path(part)
+            with_bytes = source.getFileSystem(conf).open(source)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(with_bytes, out, 1 << 20, False)
+            finally:
+                with_bytes.close()
+    finally:
+        out.close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     jvm, conf = _hadoop(spark)
@@ -98,33 +117,15 @@ def valid_output_key(key: str | None) -> bool:
     return bool(key) and not key.startswith("/") and ".." not in key
 
 
-def report_lines(df: DataFrame, order_by: Sequence[str] = (), *, line: Column | None = None,
-                 header: str | None = None) -> DataFrame:
-    """Header and rows as one ``value`` column, with ``_part`` (0 for the header)
-    and the order columns for sorting. ``line`` and ``header`` override the
-    rendering of every column of ``df``."""
-    spark = df.sparkSession
-    order_by = list(order_by)
-    body = df.select(F.lit(1).alias("_part"), *[F.col(f"`{c}`").alias(f"_o{i}")
-                                                for i, c in enumerate(order_by)],
-                     (render_line(df) if line is None else line).alias("value"))
-    order_schema = ", ".join(f"_o{i} {df.schema[c].dataType.simpleString()}"
-                             for i, c in enumerate(order_by))
-    schema = "_part int, " + (order_schema + ", " if order_schema else "") + "value string"
-    first = header_line(df.columns) if header is None else header
-    head = spark.createDataFrame([(0, *([None] * len(order_by)), first)], schema)
-    return head.unionByName(body)
-
-
 def write_report_csv(df: DataFrame, root: str, key: str, *, order_by: Sequence[str] = (),
                      single_file: bool = True, line: Column | None = None,
                      header: str | None = None) -> str:
     """Write a report as CSV text at ``<root>/reports/<key>`` and return that path.
 
-    ``order_by`` fixes the row order in the file. A single file is written by
-    one task (a file is one stream of bytes); ``single_file=False`` writes the
-    same bytes as ordered ``part-*`` files in a folder at that path, in
-    parallel, for reports too large for one writer. ``line``/``header`` give a
+    ``order_by`` fixes the row order in the file. Lines are rendered, sorted and
+    written in parallel, as parts that follow each other; a single file is then
+    joined from their bytes. ``single_file=False`` leaves the parts in a folder
+    at that path, the header in the first. ``line``/``header`` give a
     pre-rendered row and header (used for day grids, whose columns are the
     calendar's days).
     """
@@ -132,17 +133,18 @@ def write_report_csv(df: DataFrame, root: str, key: str, *, order_by: Sequence[s
         raise ValueError(f"invalid output key {key!r}")
     spark = df.sparkSession
     target = f"{root.rstrip('/')}/reports/{key}"
-    lines = report_lines(df, order_by, line=line, header=header)
-    sort_cols = ["_part"] + [f"_o{i}" for i in range(len(order_by))]
-    if not single_file:
-        ordered = lines.orderBy(*sort_cols) if order_by else lines
-        ordered.select("value").write.mode("errorifexists").text(target)
-        return target
+    first = (header_line(df.columns) if header is None else header) + "\n"
+    value = (render_line(df) if line is None else line).alias("value")
+    lines = df.select(*[F.col(f"`{c}`").alias(f"_o{i}") for i, c in enumerate(order_by)], value)
+    if order_by:
+        lines = lines.orderBy(*[f"_o{i}" for i in range(len(order_by))])
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    (lines.coalesce(1).sortWithinPartitions(*sort_cols).select("value")
-          .write.option("lineSep", "\n").text(staging))
-    parts = part_files(spark, staging)
-    replace_file(spark, parts[0], target)
+    lines.select("value").write.text(f"{staging}/parts" if single_file else target)
+    if single_file:
+        join_files(spark, first, part_files(spark, f"{staging}/parts"), f"{staging}/whole")
+        replace_file(spark, f"{staging}/whole", target)
+    else:
+        join_files(spark, first, [], f"{target}/part-00000")
     remove_own_folder(spark, staging)
     return target
 
