@@ -15,6 +15,8 @@ not grow with requests times rows.
 
 from __future__ import annotations
 
+import uuid
+
 import itertools
 
 from pyspark.sql import Column, DataFrame
@@ -76,15 +78,23 @@ def decode_requests(report_requests: DataFrame) -> DataFrame:
     text = F.when(F.call_function("is_valid_utf8", F.col("body")), F.col("body").cast("string"))
     stage1 = d.select("message_id", "received_at", text.alias("_text"))
     trimmed = F.regexp_replace("_text", JSON_OUTER_SPACE, "")
+    # The parser ignores what follows the first value. Within an outer object
+    # whose last key no payload can know, anything after the payload is an error.
+    last = f"end_{uuid.uuid4().hex}"
+    whole = F.concat(F.lit('{"payload":'), F.col("_text"), F.lit(f',"{last}":0}}'))
     stage2 = stage1.select("message_id", "received_at",
-                           F.call_function("try_parse_json", F.col("_text")).alias("_v"),
+                           F.call_function("try_parse_json", whole).alias("_v"),
                            (trimmed.startswith("{") & trimmed.endswith("}")).alias("_braced"))
+
+    def found(path: str) -> Column:
+        return F.call_function("variant_get", F.col("_v"), F.lit(f"$.{path}"))
+
     stage3 = stage2.select(
         "message_id", "received_at",
-        F.coalesce(F.col("_braced") & F.call_function("schema_of_variant", F.col("_v"))
-                   .startswith("OBJECT"), F.lit(False)).alias("_object"),
-        *[F.call_function("variant_get", F.col("_v"), F.lit(f"$.{f}")).alias(f"_fv_{f}")
-          for f in ALL_FIELDS])
+        F.coalesce(F.col("_braced") & found(last).isNotNull()
+                   & F.call_function("schema_of_variant", found("payload")).startswith("OBJECT"),
+                   F.lit(False)).alias("_object"),
+        *[found(f"payload.{f}").alias(f"_fv_{f}") for f in ALL_FIELDS])
 
     def kind(fv: Column) -> Column:
         schema = F.call_function("schema_of_variant", fv)

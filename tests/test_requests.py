@@ -1,5 +1,6 @@
 """Request decoding, routing and matching."""
 
+import datetime as dt
 
 from markbook.plans import requests as Q
 from markbook.sources.tables import Tables
@@ -88,3 +89,11 @@ def test_batch_counts_equal_requests_run_one_by_one(spark, sf_small):
             n = student_sessions(tables, f).count()
             m = student_assessments(tables, f).count() if n else 0
             assert (counts[mid]["session_rows"], counts[mid]["result_rows"]) == (n, m), mid
+
+
+def test_text_after_the_object_is_malformed(spark):
+    good = '{"entity":"tutor","s3_output_key":"a.csv","date":"0001-01-01T00:00:00Z"}'
+    bodies = [good, f" {good}\n", good + ' {"x":1}', good + "{}", f"{good},{good}", f'{good},"end":0}}', f"[{good}]", good[:-1]]
+    rows = [(i, dt.datetime(2025, 1, 1), b.encode()) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "message_id long, received_at timestamp_ntz, body binary")
+    assert sorted(r["message_id"] for r in Q.decode_requests(df).where("valid").collect()) == [0, 1]
