@@ -60,11 +60,16 @@ def _logit(p):
 def _with_rates(rows: DataFrame, stats: dict[str, DataFrame], prior: float,
                 leave_one_out: bool) -> DataFrame:
     """Add a smoothed absence-rate feature per group; training rows leave
-    their own label out of their group's rate."""
+    their own label out of their group's rate. Rows without a grade or location
+    are a group like any other."""
     out = rows
     for name, keys in ABSENCE_GROUPS.items():
-        s = stats[name].withColumnRenamed("n", f"_n_{name}").withColumnRenamed("k", f"_k_{name}")
-        out = out.join(s, keys, "left")
+        s = stats[name].select(*[F.col(k).alias(f"_of_{k}") for k in keys],
+                               F.col("n").alias(f"_n_{name}"), F.col("k").alias(f"_k_{name}"))
+        same = F.lit(True)
+        for key in keys:
+            same = same & F.col(key).eqNullSafe(F.col(f"_of_{key}"))
+        out = out.join(s, same, "left").drop(*[f"_of_{k}" for k in keys])
         n = F.coalesce(F.col(f"_n_{name}"), F.lit(0.0))
         k = F.coalesce(F.col(f"_k_{name}"), F.lit(0.0))
         if leave_one_out:

@@ -59,3 +59,19 @@ def test_forecast_beats_last_score_on_held_out_pairs(spark, sf_odd, tmp_path):
     q = spark.read.parquet(f"{tmp_path}/quality").first()
     assert q["holdout_pairs"] > 0 and q["model_rmse"] < q["last_score_rmse"]
     assert out.select("student_id", "subject_id").distinct().count() == out.count()
+
+
+def test_a_row_does_not_see_its_own_label(spark):
+    base = [(i, i % 3, 1 if i % 4 else None, None if i % 5 else 2, 2, float(i % 2)) for i in range(40)]
+    schema = "id long, student_id long, location_id long, grade_level long, weekday int, label double"
+
+    def features(rows):
+        train = spark.createDataFrame(rows, schema)
+        stats = {name: train.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("label").alias("k"))
+                 for name, keys in M.ABSENCE_GROUPS.items()}
+        return {r["id"]: tuple(r) for r in M._with_rates(train, stats, 0.2, True).select("id", *M.FEATURES).collect()}
+
+    before = features(base)
+    flipped = [(*r[:5], 1 - r[5]) if r[0] == 7 else r for r in base]
+    after = features(flipped)
+    assert len(before) == 40 and before[7] == pytest.approx(after[7]) and before[8] != pytest.approx(after[8])
