@@ -5,10 +5,10 @@ key's whole sequence into one task (one student may hold a large share of all
 rows), the rows are range-partitioned on (key, sort columns), so a busy key
 spans several partitions, each holding one ordered stretch of it. Every
 partition summarizes each stretch it holds (rows, leading run, trailing run,
-longest run, all-true flag) tagged with its partition index, which follows
-range order. A key's stretch summaries are few (at most the number of
-partitions it spans) and are folded in order with an associative merge, so
-the result does not depend on where the range boundaries fall.
+longest run, all-true flag) batch by batch, numbered in range order. A key's
+summaries are few, one for each batch of thousands of rows that it spans, and
+are folded in order with an associative merge, so the result does not depend on
+where ranges and batches end.
 """
 
 from __future__ import annotations
@@ -20,18 +20,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "key long, part int, n long, lead long, trail long, longest long, all_true boolean"
+_SUMMARY_SCHEMA = "key long, part long, n long, lead long, trail long, longest long, all_true boolean"
 
 
 def _stretch_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Summaries of each key's stretch within one sorted partition."""
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    df = pd.concat(parts, ignore_index=True)
+    """Summaries of each key's stretch within one sorted partition, batch by
+    batch; ``part`` numbers the batches of all partitions in order."""
+    for number, batch in enumerate(b for b in batches if len(b)):
+        yield _batch_summaries(batch, (int(batch["part"].iloc[0]) << 32) + number)
+
+
+def _batch_summaries(df: pd.DataFrame, part: int) -> pd.DataFrame:
     keys = df["key"].to_numpy()
     flag = df["flag"].to_numpy(dtype=bool)
-    part = int(df["part"].iloc[0])
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     ends = np.r_[starts[1:], len(df)]
     rows = []
@@ -45,7 +46,7 @@ def _stretch_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         rows.append((int(keys[s]), part, int(n),
                      int(false_pos[0]) if len(false_pos) else int(n),
                      int(run[-1]), int(run.max()), bool(len(false_pos) == 0)))
-    yield pd.DataFrame(rows, columns=["key", "part", "n", "lead", "trail", "longest", "all_true"])
+    return pd.DataFrame(rows, columns=["key", "part", "n", "lead", "trail", "longest", "all_true"])
 
 
 def _merge(acc: Column, x: Column) -> Column:

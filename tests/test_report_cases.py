@@ -28,19 +28,19 @@ def _tutor_tables(spark, sessions, tutors, programs):
 
 @pytest.fixture
 def tutor_fixture(spark):
-    # made-up tutors, programs and sessions in the shape of the service's own examples
-    tutors = [dict(id=1, first_name="Ada", last_name="Lovelace"),
-              dict(id=2, first_name="Alan", last_name="Turing")]
-    programs = [dict(id=10, program_name="Math Boost"), dict(id=20, program_name="CS Lab")]
+    # tutors, programs and sessions made up for these tests
+    tutors = [dict(id=41, first_name="Mina", last_name="Okafor"),
+              dict(id=58, first_name="Jorge", last_name="Lind")]
+    programs = [dict(id=3, program_name="Evening Algebra"), dict(id=8, program_name="Robotics Club")]
     sessions = [
-        dict(id=100, tutor_id=1, location_id=1, program_id=10, student_count=3,
-             session_date=D(2025, 9, 1, 10, 30), duration=60, notes="ok", start_time="10:30",
-             substitute=False),
-        dict(id=101, tutor_id=1, location_id=1, program_id=10, student_count=2,
-             session_date=D(2025, 9, 2, 10, 30), duration=45, notes="", start_time="10:30",
+        dict(id=7001, tutor_id=41, location_id=1, program_id=3, student_count=4,
+             session_date=D(2024, 11, 12, 16, 15), duration=50, notes="bring rulers", start_time="16:15",
              substitute=True),
-        dict(id=200, tutor_id=2, location_id=1, program_id=20, student_count=5,
-             session_date=D(2025, 9, 1, 10, 30), duration=30, notes="n/a", start_time="11:00",
+        dict(id=7002, tutor_id=41, location_id=1, program_id=3, student_count=7,
+             session_date=D(2024, 11, 14, 15), duration=75, notes=None, start_time="3 PM",
+             substitute=None),
+        dict(id=7003, tutor_id=58, location_id=1, program_id=8, student_count=6,
+             session_date=D(2024, 11, 12, 17), duration=40, notes="quiz, part 2", start_time="17:00",
              substitute=False),
     ]
     return _tutor_tables(spark, sessions, tutors, programs)
@@ -57,11 +57,11 @@ def test_tutor_log_headers_and_rows(tutor_fixture):
 def test_tutor_summary_totals_flag_and_grid(tutor_fixture):
     wide = R.tutor_attendance_summary(tutor_fixture, Filters(location_id=1)).wide()
     rows = {r["tutor_id"]: r.asDict() for r in wide.collect()}
-    assert rows[1] == {"first_name": "Ada", "last_name": "Lovelace", "tutor_id": 1,
-                       "program_name": "Math Boost", "total_students": 5, "substitute_flag": "Yes",
-                       "sessions": 2, "2025-09-01": "P", "2025-09-02": "P"}
-    assert rows[2]["total_students"] == 5 and rows[2]["substitute_flag"] == "No"
-    assert (rows[2]["2025-09-01"], rows[2]["2025-09-02"]) == ("P", "N")
+    assert rows[41] == {"first_name": "Mina", "last_name": "Okafor", "tutor_id": 41,
+                        "program_name": "Evening Algebra", "total_students": 11, "substitute_flag": "Yes",
+                        "sessions": 2, "2024-11-12": "P", "2024-11-13": "N", "2024-11-14": "P"}
+    assert rows[58]["total_students"] == 6 and rows[58]["substitute_flag"] == "No"
+    assert (rows[58]["2024-11-12"], rows[58]["2024-11-14"]) == ("P", "N")
 
 
 def test_tutor_request_without_filter_selects_nothing(tutor_fixture):
@@ -78,34 +78,34 @@ def test_empty_tables_give_no_report(spark):
 def test_tutor_grid_spans_gap_days_and_ignores_program(spark):
     # sessions on the 1st and 4th only, one without a program: the grid has 4 days and
     # covers that session; a session with an unknown tutor widens the calendar only
-    tutors = [dict(id=1, first_name="Ada", last_name="Lovelace")]
+    tutors = [dict(id=1, first_name="Mina", last_name="Okafor")]
     programs = [dict(id=10, program_name="A"), dict(id=20, program_name="B")]
-    sessions = [dict(id=1, tutor_id=1, location_id=1, program_id=10, session_date=D(2025, 9, 1, 9)),
-                dict(id=2, tutor_id=1, location_id=1, program_id=20, session_date=D(2025, 9, 4, 9)),
+    sessions = [dict(id=1, tutor_id=1, location_id=1, program_id=10, session_date=D(2024, 11, 1, 9)),
+                dict(id=2, tutor_id=1, location_id=1, program_id=20, session_date=D(2024, 11, 4, 9)),
                 dict(id=3, tutor_id=1, location_id=1, program_id=None,
-                     session_date=D(2025, 9, 4, 15)),
+                     session_date=D(2024, 11, 4, 15)),
                 dict(id=4, tutor_id=77, location_id=1, program_id=10,
-                     session_date=D(2025, 8, 30, 9))]
+                     session_date=D(2024, 10, 30, 9))]
     grid = R.tutor_attendance_summary(_tutor_tables(spark, sessions, tutors, programs),
                                       Filters(location_id=1))
     wide = {r["program_name"]: r.asDict() for r in grid.wide().collect()}
     assert set(wide) == {"A", "B"}
     for row in wide.values():
-        assert [row[d] for d in ("2025-08-30", "2025-08-31", "2025-09-01", "2025-09-02",
-                                 "2025-09-03", "2025-09-04")] == ["N", "N", "P", "N", "N", "P ,P"]
+        assert [row[d] for d in ("2024-10-30", "2024-10-31", "2024-11-01", "2024-11-02",
+                                 "2024-11-03", "2024-11-04")] == ["N", "N", "P", "N", "N", "P ,P"]
     assert wide["A"]["total_students"] == 0 and wide["A"]["substitute_flag"] == "No"
 
 
 @pytest.fixture
 def student_fixture(spark):
     # made-up students, one subject in two programs, marks at two times of one day
-    students = [dict(id=1, first_name="Ada", last_name="Lovelace"),
-                dict(id=2, first_name="Alan", last_name="Turing")]
+    students = [dict(id=1, first_name="Mina", last_name="Okafor"),
+                dict(id=2, first_name="Jorge", last_name="Lind")]
     subjects = [dict(id=5, title="Math")]
     programs = [dict(id=10, program_name="P1"), dict(id=20, program_name="P2")]
-    sessions = [dict(id=900, location_id=1, program_id=10, session_date=D(2025, 9, 1, 14)),
-                dict(id=901, location_id=1, program_id=10, session_date=D(2025, 9, 1, 9)),
-                dict(id=902, location_id=1, program_id=20, session_date=D(2025, 9, 3, 9)),
+    sessions = [dict(id=900, location_id=1, program_id=10, session_date=D(2024, 11, 1, 14)),
+                dict(id=901, location_id=1, program_id=10, session_date=D(2024, 11, 1, 9)),
+                dict(id=902, location_id=1, program_id=20, session_date=D(2024, 11, 3, 9)),
                 dict(id=903, location_id=1, program_id=10, session_date=None)]
     marks = [dict(id=1, student_id=1, session_id=900, subject_id=5, absent=True, duration=None),
              dict(id=2, student_id=1, session_id=901, subject_id=5, absent=False, duration=60),
@@ -126,18 +126,18 @@ def test_student_log_marks_and_attendance_row_ids(student_fixture):
     assert set(log) == {1, 2, 3, 4, 5, 6}                 # copies of id 2 counted once
     assert log[1]["present"] == "A" and log[2]["present"] == "P" and log[3]["present"] == "P"
     assert log[4]["subject"] == "NA" and log[5]["subject"] is None
-    assert log[1]["session_date"] == dt.date(2025, 9, 1)
+    assert log[1]["session_date"] == dt.date(2024, 11, 1)
 
 
 def test_student_summary_cells_totals_and_fill(student_fixture):
     grid = R.student_attendance_summary(student_fixture, Filters(location_id=1))
     rows = {(r["id"], r["program_name"]): r.asDict() for r in grid.wide().collect()}
     p1 = rows[(1, "P1")]
-    assert p1["2025-09-01"] == "P ,A"                      # 09:00 present, 14:00 absent
-    assert (p1["2025-09-02"], p1["2025-09-03"]) == ("A", "A")
+    assert p1["2024-11-01"] == "P ,A"                      # 09:00 present, 14:00 absent
+    assert (p1["2024-11-02"], p1["2024-11-03"]) == ("A", "A")
     assert (p1["duration_total"], p1["absent_count"], p1["present_count"]) == (65, 2, 3)
     p2 = rows[(1, "P2")]
-    assert (p2["2025-09-03"], p2["absent_count"], p2["present_count"]) == ("P", 0, 1)
+    assert (p2["2024-11-03"], p2["absent_count"], p2["present_count"]) == ("P", 0, 1)
     assert rows[(2, "P2")]["subject"] == "NA"
     assert (2, "P1") not in rows                           # unknown subject: null key
 
@@ -146,8 +146,8 @@ def test_cross_program_pairs_every_program_grid(student_fixture):
     plain = R.student_attendance_summary(student_fixture, Filters(location_id=1)).long()
     cross = R.student_attendance_summary(student_fixture, Filters(location_id=1),
                                          cross_program=True).long()
-    ada = cross.where((F.col("id") == 1) & (F.col("day") == dt.date(2025, 9, 1)))
-    assert ada.count() == 4                                # 2 programs x 2 grids
+    mina = cross.where((F.col("id") == 1) & (F.col("day") == dt.date(2024, 11, 1)))
+    assert mina.count() == 4                                # 2 programs x 2 grids
     same = cross.where(F.col("program_name") == F.col("grid_program_name")).drop(
         "grid_program_name")
     assert sorted(map(tuple, same.collect())) == sorted(map(tuple, plain.collect()))
@@ -155,16 +155,16 @@ def test_cross_program_pairs_every_program_grid(student_fixture):
 
 @pytest.mark.parametrize("score,max_score,expected", [
     (1.0, 32.0, 3.12), (1.0, 3.0, 33.33), (12.0, 10.0, 120.0), (5.0, 0.0, None),
-    (None, 10.0, None), (18.0, 20.0, 90.0), (40.0, 50.0, 80.0), (7.0, 10.0, 70.0)])
+    (None, 10.0, None), (27.0, 36.0, 75.0), (11.0, 16.0, 68.75), (4.5, 12.0, 37.5)])
 def test_normalized_score_rounding(spark, score, max_score, expected):
     df = spark.createDataFrame([(score, max_score)], "s double, m double")
     assert df.select(normalized_score("s", "m")).first()[0] == expected
 
 
 def test_request_dates_and_subject_wildcard():
-    f = Filters.from_request(date="2025-09-01T23:00:00-07:00", date_end="0001-01-01T00:00:00Z",
+    f = Filters.from_request(date="2024-11-01T23:00:00-07:00", date_end="0001-01-01T00:00:00Z",
                              subject_id="all", location_id="0", program_id=" 3 ")
-    assert f.date_from == dt.date(2025, 9, 1) and f.date_to is None
+    assert f.date_from == dt.date(2024, 11, 1) and f.date_to is None
     assert f.subject_id is None and f.location_id is None and f.program_id == 3
     only_end = Filters.from_request(date="0001-01-01T00:00:00Z", date_end="2025-01-01T00:00:00Z")
     assert only_end.date_from is None and only_end.date_to is None and not only_end.is_scoped()
@@ -173,8 +173,17 @@ def test_request_dates_and_subject_wildcard():
 
 
 def test_date_window_keeps_both_ends(spark, tutor_fixture):
-    f = Filters(location_id=1, date_from=dt.date(2025, 9, 2), date_to=dt.date(2025, 9, 2))
-    assert [r["Session id"] for r in R.tutor_session_log(tutor_fixture, f).collect()] == [101]
-    reversed_window = Filters(location_id=1, date_from=dt.date(2025, 9, 2),
-                              date_to=dt.date(2025, 9, 1))
+    last = dt.date(2024, 11, 14)
+    f = Filters(location_id=1, date_from=last, date_to=last)
+    assert [r["Session id"] for r in R.tutor_session_log(tutor_fixture, f).collect()] == [7002]
+    reversed_window = Filters(location_id=1, date_from=last, date_to=dt.date(2024, 11, 12))
     assert R.tutor_session_log(tutor_fixture, reversed_window).count() == 0
+
+
+def test_calendars_of_any_length_are_widened(spark):
+    tutors = [dict(id=41, first_name="Mina", last_name="Okafor")]
+    programs = [dict(id=3, program_name="Evening Algebra")]
+    sessions = [dict(id=i, tutor_id=41, location_id=1, program_id=3, session_date=day)
+                for i, day in enumerate([D(2013, 3, 4), D(2024, 3, 4)])]
+    grid = R.tutor_attendance_summary(_tutor_tables(spark, sessions, tutors, programs), Filters(location_id=1))
+    assert len(grid.wide().columns) == 7 + 4019
