@@ -77,9 +77,9 @@ class ShingleSets:
         return self.values[self.begins[i]:self.begins[i + 1]]
 
 
-def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
-    """Whether the sets share at least ``percent`` of their union."""
+def common(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
+    """How many elements both sets have, and how many there are in all."""
     both = np.concatenate([left, right])
     both.sort()
     shared = int((both[1:] == both[:-1]).sum())
-    return len(both) > 0 and 100 * shared >= percent * (len(both) - shared)
+    return shared, len(both) - shared

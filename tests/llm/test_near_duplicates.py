@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from markbook.llm import near_duplicates as module
 from markbook.llm.columns import texts
 from markbook.llm.near_duplicates import POSITIONS, near_duplicates, super_min_hash
 from markbook.llm.shingles import ShingleSets
@@ -60,6 +61,17 @@ def test_matches_all_pairs(corpus, words):
     assert got == by_hand(dict(enumerate(rows)), words)
 
 
+def test_strays_of_a_large_group(corpus, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 7)
+    rng = random.Random(1)
+    base = [f"v{i}" for i in range(120)]
+    rows = [varied(rng, base, rng.choice([1, 2, 3, 4, 6])) for _ in range(120)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"])
+           for r in near_duplicates(corpus(rows), words=4).collect()}
+    want = by_hand(dict(enumerate(rows)), 4)
+    assert got == want and 1 < sum(kept for _, _, kept in want.values()) < 110
+
+
 def test_no_rows_repeated_and_missing_ids(corpus):
     docs = corpus([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "alone here"), (None, None)])
     docs = docs.withColumn("bands", F.lit(1)).withColumn("component_id", F.lit(2))
