@@ -145,8 +145,10 @@ def scope_sessions(sessions: DataFrame, filters: Filters, *, with_subject: bool)
     subject, as tutor requests do.
     """
     df = filter_scope(sessions, filters.location_id, filters.program_id, filters.semester_id)
-    if filters.date_from is not None:
-        df = df.where(day_window(F.col("session_date"), filters.date_from, filters.date_to))
+    if filters.date_from is not None and filters.date_to is not None:
+        df = filter_date_range(df, "session_date", filters.date_from, filters.date_to)
+    elif filters.date_from is not None:
+        df = filter_date_from(df, "session_date", filters.date_from)
     if with_subject:
         df = filter_subject(df, "subject_id", filters.subject_id)
     return df

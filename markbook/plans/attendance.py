@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from markbook.functions.columns import (attendance_mark, count_true, month_start, session_day,
                                         sum_or_zero, week_start)
 from markbook.operators.components import connected_components
+from markbook.operators.grid import calendar_days
 from markbook.operators.extracts import attendance_rows, student_sessions
 from markbook.operators.grid import joined_marks
 from markbook.operators.runs import longest_runs
@@ -176,13 +177,9 @@ def session_calendar_by_location(tables: Tables) -> DataFrame:
     per_day = (tables.sessions.where(F.col("session_date").isNotNull())
                .groupBy("location_id", session_day("session_date").alias("day"))
                .agg(F.count(F.lit(1)).alias("n")))
-    per_loc = per_day.groupBy("location_id").agg(
-        F.min("day").alias("lo"), F.max("day").alias("hi"),
-        F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("counts"))
-    days = per_loc.select("location_id", "counts",
-                         F.explode(F.sequence("lo", "hi")).alias("day"))
-    return days.select("location_id", "day", F.coalesce(
-        F.element_at("counts", F.col("day")), F.lit(0)).cast("bigint").alias("sessions"))
+    days = calendar_days(per_day, "day", ["location_id"])
+    return days.join(per_day, ["location_id", "day"], "left").select(
+        "location_id", "day", F.coalesce("n", F.lit(0)).cast("bigint").alias("sessions"))
 
 
 def attendance_day_marks(tables: Tables) -> DataFrame:

@@ -40,6 +40,9 @@ TUTOR_LOG_HEADERS = [
     ("session_date", "Session date"), ("duration", "Duration"), ("notes", "Notes"),
     ("program_name", "Program name"), ("start_time", "Start time"), ("substitute", "Substitute"),
 ]
+# Types of the columns above that aren't text.
+TUTOR_LOG_TYPES = {"tutor_id": "bigint", "session_id": "bigint", "student_count": "bigint",
+                   "session_date": "timestamp_ntz", "duration": "bigint", "substitute": "boolean"}
 # Display headers of the grouped tutor report's key columns.
 TUTOR_SUMMARY_HEADERS = [("first_name", "First name"), ("last_name", "Last name"),
                          ("tutor_id", "Tutor id"), ("program_name", "Program name")]
@@ -89,9 +92,10 @@ def _share_for_calendar(per_day: DataFrame, by: Sequence[str]) -> list[DataFrame
 # -- tutor reports ---------------------------------------------------------------------------
 
 def tutor_session_log_from(extract: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The session log: the 11 extract columns under display headers."""
+    """The session log: the 11 extract columns under display headers. A column
+    that the extract lacks is delivered empty."""
     cols = [c for c, _ in TUTOR_LOG_HEADERS]
-    return display_headers(extract.select(*by, *cols), TUTOR_LOG_HEADERS)
+    return display_headers(conform_columns(extract, [*by, *cols], TUTOR_LOG_TYPES), TUTOR_LOG_HEADERS)
 
 
 def tutor_summary_grid_from(extract: DataFrame, by: Sequence[str] = ()) -> DayGrid:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.functions.columns import normalized_score
+from markbook.operators.extracts import tutor_sessions
 from markbook.operators.filters import Filters
 from markbook.plans import reports as R
 from markbook.sources.schemas import TABLE_SCHEMAS
@@ -54,6 +55,13 @@ def test_tutor_log_headers_and_rows(tutor_fixture):
     assert log.count() == 3
 
 
+def test_missing_columns_are_delivered_empty(tutor_fixture):
+    extract = tutor_sessions(tutor_fixture, Filters(location_id=1)).drop("notes", "duration")
+    log = R.tutor_session_log_from(extract)
+    assert dict(log.dtypes)["Duration"] == "bigint" and len(log.columns) == 11
+    assert log.where("Notes is null and Duration is null and `Student count` > 0").count() == 3
+
+
 def test_tutor_summary_totals_flag_and_grid(tutor_fixture):
     wide = R.tutor_attendance_summary(tutor_fixture, Filters(location_id=1)).wide()
     rows = {r["tutor_id"]: r.asDict() for r in wide.collect()}
