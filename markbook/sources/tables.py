@@ -8,6 +8,7 @@ than being converted, so a changed upstream type is noticed at load time.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +24,15 @@ class SchemaMismatch(TypeError):
 def conform(df: DataFrame, schema: StructType, name: str, *, strict: bool = True) -> DataFrame:
     """Select the declared columns in declared order.
 
-    With ``strict`` a missing column or a differing type raises
-    ``SchemaMismatch``; otherwise values are cast to the declared type (for
-    sources such as JDBC whose driver types differ by vendor).
+    A missing column raises ``SchemaMismatch``, and with ``strict`` a differing
+    type too; otherwise values are cast to the declared type (for sources such
+    as JDBC whose driver types differ by vendor).
     """
     stored = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         if field.name not in stored:
-            if strict:
-                raise SchemaMismatch(f"{name}.{field.name} is missing")
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            raise SchemaMismatch(f"{name}.{field.name} is missing")
         elif stored[field.name] != field.dataType:
             if strict:
                 raise SchemaMismatch(
@@ -45,19 +44,21 @@ def conform(df: DataFrame, schema: StructType, name: str, *, strict: bool = True
     return df.select(*cols)
 
 
-def scan_table(spark: SparkSession, source: str | Mapping[str, str], name: str) -> DataFrame:
+def scan_table(spark: SparkSession, source: str | Mapping[str, Any], name: str) -> DataFrame:
     """Read one table from a folder of Parquet files or a relational store.
 
     ``source`` is either a folder holding ``<name>.parquet`` or a mapping of
-    JDBC options (``url``, optional ``schema`` prefix, ``user``, ``password``,
-    and the partitioning options ``partitionColumn``, ``lowerBound``,
-    ``upperBound``, ``numPartitions`` for parallel reads). Filters and column
-    choices made later are pushed into either source by the optimizer.
+    JDBC options (``url``, ``user``, ``password``, optional ``schema`` prefix).
+    Its entry ``tables`` may hold further options for single tables, such as
+    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` to
+    read one in parallel by a column of its own. Filters and column choices made
+    later are pushed into either source by the optimizer.
     """
     schema = TABLE_SCHEMAS[name]
     if isinstance(source, str):
         return conform(spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet"), schema, name)
     options = {"preferTimestampNTZ": "true", **dict(source)}
+    options |= options.pop("tables", {}).get(name, {})
     prefix = options.pop("schema", None)
     table = f"{prefix}.{name}" if prefix else name
     df = spark.read.format("jdbc").options(dbtable=table, **options).load()
@@ -68,7 +69,7 @@ def scan_table(spark: SparkSession, source: str | Mapping[str, str], name: str)
 class Tables:
     """The operational tables of one source, loaded lazily on first use."""
 
-    def __init__(self, spark: SparkSession, source: str | Mapping[str, str] | None = None,
+    def __init__(self, spark: SparkSession, source: str | Mapping[str, Any] | None = None,
                  frames: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.source = source
@@ -77,7 +78,7 @@ class Tables:
             self._frames[name] = conform(df, TABLE_SCHEMAS[name], name)
 
     @classmethod
-    def load(cls, spark: SparkSession, source: str | Mapping[str, str]) -> "Tables":
+    def load(cls, spark: SparkSession, source: str | Mapping[str, Any]) -> "Tables":
         return cls(spark, source=source)
 
     @classmethod
