@@ -455,7 +455,7 @@ def request_arrivals_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame
 def student_summaries_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grouped student report of every program (long form); one widened CSV per program."""
     grid = R.student_summaries_by_program(_tables(spark, tables_dir))
-    keys = grid.bounds.select(
+    keys = grid.rows.select("program_id").distinct().select(
         "program_id", F.format_string("programs/program-%d/student_attendance_summary.csv",
                                       F.col("program_id")).alias("s3_output_key"))
     SV.write_report_files([SV.grid_report("student_attendance_summary", grid)], keys,

@@ -17,7 +17,8 @@ def build_session(app_name: str = "markbook", master: str | None = None,
 
     Adaptive execution re-plans joins and shuffle sizes from runtime sizes and
     splits skewed join partitions (the shared walk-in student account holds a
-    large share of all attendance rows). The UI stays off.
+    large share of all attendance rows). Streams keep their state, which grows
+    with the ids they have seen, on disk. The UI stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,8 @@ def build_session(app_name: str = "markbook", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
