@@ -8,9 +8,9 @@ again, until nothing moves. Within a round of labels the weights depend on a
 document's combination of labels only, so raking works on one row for each
 combination, whatever the number of documents.
 
-Each document is then drawn with a probability in proportion to its weight.
-Draws follow from a hash of the id, so that a task that runs again draws the
-same documents.
+A weight is the probability that a document is drawn, so none exceeds 1: what is
+too rare for its target is taken whole. Draws follow from a hash of the id, so
+that a task that runs again draws the same documents.
 """
 
 from __future__ import annotations
@@ -35,27 +35,27 @@ def flattened(tokens: Column, power: float) -> Column:
     return F.pow(tokens, F.lit(power))
 
 
-def raked(cells: DataFrame, labels: Sequence[str], targets: dict[str, DataFrame], tolerance: float = 1e-4,
-          rounds: int = 100) -> DataFrame:
+def raked(cells: DataFrame, labels: Sequence[str], targets: dict[str, DataFrame], keep: float,
+          tolerance: float = 1e-3, rounds: int = 30) -> DataFrame:
     """``cells`` (one row for each combination of ``labels``, with ``tokens``)
-    and the ``weight`` that makes its tokens meet the targets.
+    and the ``probability`` that keeps the part ``keep`` of all tokens and makes
+    it meet the targets.
 
     ``targets[label]`` has the columns ``value`` and ``share``; shares add up
-    to 1. Rounds end when no weight moves by more than ``tolerance``, its part.
-    Targets that no weights can meet at once would go on for ever; then the
-    weights after the last of ``rounds`` stand."""
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    cells = cells.withColumn("weight", F.lit(1.0))
+    to 1. Rounds end when no probability moves by more than ``tolerance``, its
+    part, or after ``rounds``, as targets may ask for more than there is."""
+    total = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    cells = cells.withColumn("probability", F.lit(float(keep)))
     for _ in range(rounds):
-        fitted = cells.withColumn("before", F.col("weight"))
+        fitted = cells.withColumn("before", F.col("probability"))
         for label in labels:
-            now = fitted.groupBy(F.col(label).alias("value")).agg(F.sum(F.col("tokens") * F.col("weight")).alias("now"))
+            now = fitted.groupBy(F.col(label).alias("value")).agg(F.sum(F.col("tokens") * F.col("probability")).alias("now"))
             goal = targets[label].select(F.col("value").alias("of"), "share")
             scale = (now.join(goal, F.col("value").eqNullSafe(F.col("of")))
                         .select("value", (F.col("share") * total / F.col("now")).alias("scale")))
             fitted = (fitted.join(scale, F.col(label).eqNullSafe(F.col("value")))
-                            .withColumn("weight", F.col("weight") * F.col("scale")).drop("value", "scale"))
-        cells = stored(fitted.withColumn("moved", F.abs(F.col("weight") / F.col("before") - 1)).drop("before"),
+                            .withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.col("scale"))).drop("value", "scale"))
+        cells = stored(fitted.withColumn("moved", F.abs(F.col("probability") / F.col("before") - 1)).drop("before"),
                        "mixing-weights")
         moved = cells.agg(F.max("moved")).first()[0]
         cells = cells.drop("moved")
@@ -64,17 +64,17 @@ def raked(cells: DataFrame, labels: Sequence[str], targets: dict[str, DataFrame]
     return cells
 
 
-def with_mix(documents: DataFrame, labels: Sequence[str], tokens: Column, power: float = 0.7,
+def with_mix(documents: DataFrame, labels: Sequence[str], tokens: Column, power: float = 0.8, keep: float = 0.8,
              targets: dict[str, DataFrame] | None = None, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
-    """``documents`` with the columns ``weight`` (tokens wanted for each token
-    there is), ``probability`` (the weight over the largest one) and
-    ``selected``; columns that are called so are replaced.
+    """``documents`` with the columns ``probability`` and ``selected``; columns
+    that are called so are replaced. About the part ``keep`` of all tokens is
+    selected.
 
     A label without given targets aims at its own token counts, flattened by
     ``power``. Null is a value like any other. Rows without an id are drawn
     all or none. ``documents`` is read twice."""
     names = [f"_label_{i}" for i in range(len(labels))]
-    known = documents.drop("weight", "probability", "selected")
+    known = documents.drop("probability", "selected")
     keys = [F.col(label).alias(name) for label, name in zip(labels, names)]
     cells = stored(known.select(*keys, tokens.alias("tokens")).groupBy(*names).agg(F.sum("tokens").alias("tokens")),
                    "mixing-cells")
@@ -86,12 +86,11 @@ def with_mix(documents: DataFrame, labels: Sequence[str], tokens: Column, power:
             wanted = cells.groupBy(F.col(name).alias("value")).agg(flattened(F.sum("tokens"), power).alias("wanted"))
             whole = wanted.agg(F.sum("wanted")).first()[0] or 1.0
             goals[name] = wanted.select("value", (F.col("wanted") / whole).alias("share"))
-    cells = raked(cells, names, goals)
-    most = cells.agg(F.max("weight")).first()[0] or 1.0
+    cells = raked(cells, names, goals, keep)
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_column), F.lit(seed)), 11) / F.lit(float(1 << 53))
     same = F.lit(True)
     for label, name in zip(labels, names):
         same = same & known[label].eqNullSafe(cells[name])
     return (known.join(cells.withColumnRenamed("tokens", "_tokens"), same)
-                 .select(*[known[c] for c in known.columns], "weight", (F.col("weight") / most).alias("probability"))
+                 .select(*[known[c] for c in known.columns], cells["probability"])
                  .withColumn("selected", draw < F.col("probability")))

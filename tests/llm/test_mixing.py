@@ -24,22 +24,30 @@ def shares(df, label: str, weight) -> dict:
 
 
 def test_weights_meet_flattened_targets(labelled):
-    mixed = with_mix(labelled.withColumn("weight", F.lit("mine")), ["source", "lang"], F.col("tokens"), power=0.5)
-    assert mixed.count() == 3000 and mixed.columns[-3:] == ["weight", "probability", "selected"]
+    mixed = with_mix(labelled.withColumn("selected", F.lit("mine")), ["source", "lang"], F.col("tokens"), power=0.5, keep=0.5)
+    assert mixed.count() == 3000 and mixed.columns[-2:] == ["probability", "selected"]
     for label in ("source", "lang"):
         was = {k: v**0.5 for k, v in shares(labelled, label, F.col("tokens")).items()}
         want = {k: v / sum(was.values()) for k, v in was.items()}
-        assert shares(mixed, label, F.col("tokens") * F.col("weight")) == pytest.approx(want, abs=1e-4)
+        assert shares(mixed, label, F.col("tokens") * F.col("probability")) == pytest.approx(want, abs=1e-3)
         # the draw follows the weights
         assert shares(mixed.where("selected"), label, F.col("tokens")) == pytest.approx(want, abs=0.05)
-    assert mixed.agg(F.max("probability")).first()[0] == pytest.approx(1)
+    kept = mixed.agg(F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens"), F.max("probability")).first()
+    assert kept[0] == pytest.approx(0.5, abs=1e-3) and kept[1] <= 1
+
+
+def test_rare_values_are_taken_whole(spark, labelled):
+    target = spark.createDataFrame([("en", 0.1), ("de", 0.9)], "value string, share double")
+    mixed = with_mix(labelled, ["lang"], F.col("tokens"), keep=0.8, targets={"lang": target})
+    assert mixed.where("lang = 'de' and not selected").count() == 0
+    assert mixed.where("lang = 'en' and selected").count() > 0
 
 
 def test_given_targets(spark, labelled):
     target = spark.createDataFrame([("en", 0.25), ("de", 0.75)], "value string, share double")
-    mixed = with_mix(labelled, ["source", "lang"], F.col("tokens"), power=1, targets={"lang": target})
-    assert shares(mixed, "lang", F.col("tokens") * F.col("weight")) == pytest.approx({"en": 0.25, "de": 0.75}, abs=1e-4)
-    again = with_mix(labelled.repartition(5), ["source", "lang"], F.col("tokens"), power=1, targets={"lang": target})
+    mixed = with_mix(labelled, ["source", "lang"], F.col("tokens"), power=1, keep=0.4, targets={"lang": target})
+    assert shares(mixed, "lang", F.col("tokens") * F.col("probability")) == pytest.approx({"en": 0.25, "de": 0.75}, abs=1e-3)
+    again = with_mix(labelled.repartition(5), ["source", "lang"], F.col("tokens"), power=1, keep=0.4, targets={"lang": target})
     drawn = [{r[0] for r in df.where("selected").select("doc_id").collect()} for df in (mixed, again)]
     assert drawn[0] == drawn[1]
 
@@ -50,5 +58,5 @@ def test_topics_and_odd_rows(corpus):
     assert len(got) == 63 and got[:30].nunique() == 1 and got[30:60].nunique() == 1 and got[0] != got[30]
     assert with_topics(docs.where("false")).count() == 0
     mixed = with_mix(docs, ["source", "lang"], word_count("text"))
-    assert mixed.count() == 63 and mixed.where("selected is null or weight is null").count() == 0
+    assert mixed.count() == 63 and mixed.where("selected is null or probability is null").count() == 0
     assert with_mix(docs.where("false"), ["source", "lang"], word_count("text")).count() == 0
