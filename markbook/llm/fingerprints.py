@@ -21,22 +21,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.llm.columns import mixed, texts
+from markbook.llm.columns import texts
 from markbook.llm.order import in_blocks
 
 SPAN, SAMPLE = 24, 64
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 715_827_883)
 
-_BLOCK = 1 << 12
+_BLOCK = 1 << 10
 
 
 def _reduced(x: np.ndarray) -> np.ndarray:
     """``x`` modulo the prime 2**31 - 1, for unsigned numbers below 2**62."""
     p, bits = np.uint64(PRIME), np.uint64(31)
-    x = (x & p) + (x >> bits)
-    x = (x & p) + (x >> bits)
-    return np.where(x >= p, x - p, x)
+    high = x >> bits
+    x = (x & p) + high
+    np.right_shift(x, bits, out=high)
+    x &= p
+    x += high
+    return np.minimum(x, x - p)  # x - p wraps around to a large number below p
 
 
 def _powers(base: int) -> np.ndarray:
@@ -97,9 +100,9 @@ class PrefixHashes:
 
     def fingerprint(self) -> str:
         """Length, hash and sample in hexadecimal digits."""
-        order = mixed(self.spans(SPAN) if self.length > SPAN else
-                      np.array([self.span(0, self.length)[0]] if self.length else [], np.uint64))
-        order = (order >> np.uint64(32)).astype(">u4")
+        order = self.spans(SPAN) if self.length > SPAN else np.array(
+            [self.span(0, self.length)[0]] if self.length else [], np.uint64)
+        order = order.astype(np.uint32) * np.uint32(0x9E3779B1)  # one to one, and spread evenly
         few = np.unique(np.partition(order, 4 * SAMPLE)[:4 * SAMPLE] if len(order) > 4 * SAMPLE else order)
         if len(few) < SAMPLE:  # many repeated spans
             few = np.unique(order)
