@@ -42,7 +42,7 @@ _GONE = pa.schema([("id", pa.int64()), ("mark", pa.int32()), ("start", pa.int32(
 
 def _packed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as out:
         out.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
 
