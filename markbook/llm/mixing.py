@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.llm.stages import stored
@@ -36,7 +36,7 @@ def flattened(tokens: Column, power: float) -> Column:
 
 
 def raked(cells: DataFrame, labels: Sequence[str], targets: dict[str, DataFrame], keep: float,
-          tolerance: float = 1e-3, rounds: int = 30) -> DataFrame:
+          tolerance: float = 2e-3, rounds: int = 15) -> DataFrame:
     """``cells`` (one row for each combination of ``labels``, with ``tokens``)
     and the ``probability`` that keeps the part ``keep`` of all tokens and makes
     it meet the targets.
@@ -45,23 +45,22 @@ def raked(cells: DataFrame, labels: Sequence[str], targets: dict[str, DataFrame]
     to 1. Rounds end when no probability moves by more than ``tolerance``, its
     part, or after ``rounds``, as targets may ask for more than there is."""
     total = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    cells = cells.withColumn("probability", F.lit(float(keep)))
+    for label in labels:
+        goal = targets[label].select(F.col("value").alias("_value"), F.col("share").alias(f"_share_{label}"))
+        cells = cells.join(goal, F.col(label).eqNullSafe(F.col("_value"))).drop("_value")
+    cells = stored(cells.withColumn("probability", F.lit(float(keep))), "mixing-probabilities")
     for _ in range(rounds):
-        fitted = cells.withColumn("before", F.col("probability"))
+        fitted = cells.withColumn("_before", F.col("probability"))
         for label in labels:
-            now = fitted.groupBy(F.col(label).alias("value")).agg(F.sum(F.col("tokens") * F.col("probability")).alias("now"))
-            goal = targets[label].select(F.col("value").alias("of"), "share")
-            scale = (now.join(goal, F.col("value").eqNullSafe(F.col("of")))
-                        .select("value", (F.col("share") * total / F.col("now")).alias("scale")))
-            fitted = (fitted.join(scale, F.col(label).eqNullSafe(F.col("value")))
-                            .withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.col("scale"))).drop("value", "scale"))
-        cells = stored(fitted.withColumn("moved", F.abs(F.col("probability") / F.col("before") - 1)).drop("before"),
-                       "mixing-weights")
-        moved = cells.agg(F.max("moved")).first()[0]
-        cells = cells.drop("moved")
+            now = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(label))
+            fitted = fitted.withColumn("probability", F.least(
+                F.lit(1.0), F.col("probability") * F.col(f"_share_{label}") * total / now))
+        cells = stored(fitted, "mixing-probabilities")
+        moved = cells.agg(F.max(F.abs(F.col("probability") / F.col("_before") - 1))).first()[0]
+        cells = cells.drop("_before")
         if moved is None or moved <= tolerance:
             break
-    return cells
+    return cells.select(*labels, "tokens", "probability")
 
 
 def with_mix(documents: DataFrame, labels: Sequence[str], tokens: Column, power: float = 0.8, keep: float = 0.8,
