@@ -26,7 +26,7 @@ from markbook.streaming import totals as ST
 from markbook.session import new_run_dir
 from markbook.sources.snapshot import snapshot_tables
 from markbook.sources.ledger import open_entries
-from markbook.sources.csv_export import write_grid_csv, write_report_csv
+from markbook.sources.csv_export import grid_records, write_grid_csv, write_report_csv
 from markbook.sources.tables import Tables
 
 # Fixed parameters of the standing jobs below.
@@ -138,6 +138,16 @@ def student_attendance_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return grid.long().orderBy(*grid.order, "day")
 
 
+def student_attendance_summary_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file of the grouped student attendance report for location 1, record
+    by record, with one column per calendar day; also delivered as CSV."""
+    grid = R.student_attendance_summary(_tables(spark, tables_dir), LOCATION_ONE)
+    folder = new_run_dir(spark, "student_attendance_summary_wide")
+    if not grid.rows.isEmpty():
+        write_grid_csv(grid, folder, "student_attendance_summary.csv")
+    return grid_records(grid, f"{folder}/records")
+
+
 def student_attendance_summary_cross_program(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grouped student rows at location 1 with every program's grid of the same
     student and subject, as the service originally delivered them."""

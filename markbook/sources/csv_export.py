@@ -149,20 +149,46 @@ def write_report_csv(df: DataFrame, root: str, key: str, *, order_by: Sequence[s
     return target
 
 
-def write_grid_csv(grid, root: str, key: str, *, headers: Sequence[tuple[str, str]] = (),
-                   single_file: bool = True) -> str:
-    """Write a ``DayGrid`` widened to one column per calendar day (named
-    yyyy-MM-dd, ascending), rows in the grid's order.
+def grid_lines(grid, headers: Sequence[tuple[str, str]] = ()) -> tuple[DataFrame, Column, str]:
+    """A ``DayGrid``'s rows, their CSV line with one field per calendar day, and
+    the header line, in which days are named yyyy-MM-dd.
 
     Each row is rendered from its day -> cell map in one expression, so a
     calendar of hundreds of days does not become hundreds of columns.
     """
-    rename = dict(headers)
-    rows = grid.rows_with_bounds()
+    rename, rows = dict(headers), grid.rows_with_bounds()
     fixed = [render_value(F.col(c), rows.schema[c].dataType) for c in grid.columns]
-    cells = F.transform(grid.cells_in_order(), quote_field)
-    line = F.concat_ws(",", *fixed, F.array_join(cells, ","))
+    line = F.concat_ws(",", *fixed, F.array_join(F.transform(grid.cells_in_order(), quote_field), ","))
     days = [d.isoformat() for d in grid.days()]
-    header = header_line([rename.get(c, c) for c in grid.columns] + days)
+    return rows, line, header_line([rename.get(c, c) for c in grid.columns] + days)
+
+
+def write_grid_csv(grid, root: str, key: str, *, headers: Sequence[tuple[str, str]] = (),
+                   single_file: bool = True) -> str:
+    """Write a ``DayGrid`` widened to one column per calendar day, ascending,
+    rows in the grid's order."""
+    rows, line, header = grid_lines(grid, headers)
     return write_report_csv(rows, root, key, order_by=grid.order, single_file=single_file,
                             line=line, header=header)
+
+
+def grid_records(grid, folder: str, headers: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """The records of the file that ``write_grid_csv`` writes: ``record`` (0 for
+    the header, then 1, 2, ... in file order) and ``text``. Without rows there
+    are none. Sorted lines are kept in ``folder``, which is new: their number
+    within a part, and the rows of all parts before it, give the record."""
+    rows, line, header = grid_lines(grid, headers)
+    spark = rows.sparkSession
+    (rows.select(*[F.col(f"`{c}`").alias(f"_o{i}") for i, c in enumerate(grid.order)], line.alias("text"))
+         .orderBy(*[f"_o{i}" for i in range(len(grid.order))])
+         .select(F.monotonically_increasing_id().alias("place"), "text").write.parquet(folder))
+    part = F.shiftright("place", 33).alias("part")
+    lines, before, offsets = spark.read.parquet(folder), 1, []
+    for row in lines.groupBy(part).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect():
+        offsets.append((row["part"], before))
+        before += row["n"]
+    starts = spark.createDataFrame([*offsets, *([(-1, 0)] if offsets else [])], "part bigint, start bigint")
+    first = starts.where("part = -1").select(F.col("start").alias("record"), F.lit(header).alias("text"))
+    within = F.col("place").bitwiseAND((1 << 33) - 1)
+    return first.unionByName(lines.withColumn("part", part).join(starts, "part")
+                                  .select((F.col("start") + within).alias("record"), "text"))

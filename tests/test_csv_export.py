@@ -7,7 +7,7 @@ import pandas as pd
 
 from markbook.operators.filters import Filters
 from markbook.plans import reports as R
-from markbook.sources.csv_export import write_grid_csv, write_report_csv
+from markbook.sources.csv_export import grid_records, write_grid_csv, write_report_csv
 from markbook.sources.tables import Tables
 
 
@@ -54,6 +54,17 @@ def test_grid_csv_equals_widened_report(spark, sf_small, tmp_path):
     assert days == sorted(days) and len(days) == len(grid.days())
 
 
+def test_records_are_those_of_the_file(spark, sf_small, tmp_path):
+    tables = Tables.load(spark, sf_small)
+    grid = R.student_attendance_summary(tables, Filters(location_id=1))
+    text = _read(write_grid_csv(grid, str(tmp_path), "g.csv"))
+    records = sorted(map(tuple, grid_records(grid, str(tmp_path / "records")).collect()))
+    assert [n for n, _ in records] == list(range(len(records))) and len(records) > 100
+    assert "".join(f"{record}\n" for _, record in records) == text
+    none = R.student_attendance_summary(tables, Filters(location_id=-5))
+    assert grid_records(none, str(tmp_path / "none")).count() == 0
+
+
 def test_parts_concatenate_to_the_single_file(spark, sf_small, tmp_path):
     report = R.assessments_by_student(Tables.load(spark, sf_small))
     order = ["id", "session_date", "session_id", "assessment_title", "score"]
