@@ -99,7 +99,7 @@ def _subwords(words: list[str], grams: tuple[int, ...], buckets: int) -> tuple[n
     edges = np.flatnonzero(points == ord(_EDGE))
     word_at = np.cumsum(points == ord(_EDGE)) - 1
     found, owner, rolling = [], [], np.zeros(len(points), np.uint64)
-    for n in range(1, max(grams) + 1):
+    for n in range(1, min(max(grams), len(points)) + 1):
         # the hash of the n-gram that ends at each place, from that of the one before
         rolling[n - 1:] = mixed(rolling[n - 1:] * np.uint64(31) + points[:len(points) - n + 1] + np.uint64(n))
         if n in grams:
