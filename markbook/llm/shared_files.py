@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 
 import pyarrow as pa
@@ -37,8 +38,10 @@ def read_table(path: str) -> pa.Table:
 
 
 def open_stream(path: str):
-    """For reading on, with lines and skips, through a buffer."""
-    return io.BufferedReader(open_file(path), 1 << 18)
+    """For reading on, with lines and skips, through a buffer; files that end in
+    .gz are unpacked."""
+    file = open_file(path)
+    return io.BufferedReader(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, 1 << 18)
 
 
 def list_files(folder: str) -> list[tuple[str, int]]:

@@ -40,8 +40,10 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def write_pages(pages: DataFrame, folder: str, min_payload: int = 0, id_column: str = "page_id",
-                url_column: str = "url", html_column: str = "html", date: str = "1970-01-01T00:00:00Z") -> None:
+                url_column: str = "url", html_column: str = "html", date: str = "1970-01-01T00:00:00Z",
+                compression: str = "gzip") -> None:
     """Write a record for each row, its html as payload; ``folder`` is new.
+    With ``compression`` 'none', readers can jump over payloads.
 
     Of rows with equal payloads of at least ``min_payload`` bytes, the one with
     the smallest id is a response with the payload, and the others are revisits
@@ -71,7 +73,8 @@ def write_pages(pages: DataFrame, folder: str, min_payload: int = 0, id_column:
         F.concat(F.lit("Content-Length: "), (F.octet_length(response) + F.when(revisit, 0).otherwise(
             F.octet_length("html"))).cast("string"))]
     record = F.concat(F.concat_ws(END, *headers), F.lit(END + END), response, F.when(revisit, "").otherwise(F.col("html")))
-    rows.join(firsts, "digest", "left").select(record).write.option("lineSep", END + END).text(folder)
+    rows.join(firsts, "digest", "left").select(record).write.option("lineSep", END + END).text(
+        folder, compression=compression)
 
 
 def record_id(column: str) -> Column:

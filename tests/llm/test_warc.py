@@ -35,7 +35,7 @@ def test_archives_hold_every_page(spark, pages, tmp_path):
 
 def test_filters_and_skipped_payloads(spark, pages, tmp_path):
     folder = f"{tmp_path}/archives"
-    write_pages(pages, folder, min_payload=10)
+    write_pages(pages, folder, min_payload=10, compression="none")
     records = read_archives(spark, folder)
     assert records.where("record_type = 'revisit'").count() == 2
     texts = [bytes(r["payload"]).decode() for r in records.where("record_type = 'response'").collect()]
