@@ -17,6 +17,7 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -153,6 +154,12 @@ class PieceCodec:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
 
+@lru_cache(maxsize=1)
+def _codec(data: bytes, threads: int) -> PieceCodec:
+    """Kept by a worker from task to task, with the words that it knows."""
+    return PieceCodec(data, threads)
+
+
 def with_pieces(documents: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
     """``documents`` with the columns ``piece_ids``, ``n_pieces`` and ``exact``
     (whether decoding the ids gives the text back); columns that are called so
@@ -166,12 +173,12 @@ def with_pieces(documents: DataFrame, model_file: str, text_column: str = "text"
     threads = int(documents.sparkSession.sparkContext.getConf().get("spark.task.cpus", "1"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(data, threads)
+        codec = _codec(data, threads)
         for batch in batches:
             column = texts(batch.column(at))
             for start, end, ids, begins in codec.encoded(column):
                 exact = [True] * (end - start)
-                if codec.inexact:  # some word was; now each text tells
+                if codec.inexact:  # some word was, here or before; now each text tells
                     cuts = begins.tolist()
                     decoded = codec.decode([ids[a:b].tolist() for a, b in zip(cuts, cuts[1:])])
                     exact = [a == b for a, b in zip(decoded, column.slice(start, end - start).to_pylist())]

@@ -12,6 +12,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from markbook.llm.word_encoding import WordEncoder
 from markbook.session import new_run_dir
 
 #: Ids in a file, about: the task that writes it holds them in memory.
-FILE_IDS = 4_000_000
+FILE_IDS = 2_000_000
 
 _NO_ID = np.iinfo(np.int64).min
 
@@ -73,14 +74,19 @@ class TokenFiles:
             "id", F.when(F.col("id") != _NO_ID, F.col("id")))
 
 
-def _written(batches: Iterator[pa.RecordBatch], definition: str, end: int, folder: str) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """Kept by a worker from task to task, with the words that it knows."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    size = tokenizer.get_vocab_size()
     # byte-level vocabularies write a space as this letter
-    opens = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-    encoder = WordEncoder(lambda xs: [e.ids for e in tokenizer.encode_batch(xs, add_special_tokens=False)], opens)
-    digits = max(1, (size - 1).bit_length())
+    opens = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(tokenizer.get_vocab_size())])
+    return WordEncoder(lambda xs: [e.ids for e in tokenizer.encode_batch(xs, add_special_tokens=False)], opens)
+
+
+def _written(batches: Iterator[pa.RecordBatch], definition: str, end: int, folder: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(definition)
+    digits = max(1, (len(encoder.opens) - 1).bit_length())
     kind = np.uint16 if digits <= 16 else np.uint32
     ids, owners, sizes, part, block = [], [], [], 0, 0
 

@@ -27,6 +27,12 @@ MAGIC = b"wvm1"
 BLOCK = 1 << 18
 
 
+def _split(ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of zeros and of ones. Selecting by place is several times
+    faster than by mask when both are mixed."""
+    return np.flatnonzero(~ones), np.flatnonzero(ones)
+
+
 def write(out: BinaryIO | pa.NativeFile, ids: np.ndarray, documents: np.ndarray, sizes: np.ndarray, digits: int) -> None:
     """Write the ``ids`` (below 2**``digits``) of the documents one after
     another; ``sizes`` says how many each has."""
@@ -41,7 +47,7 @@ def write(out: BinaryIO | pa.NativeFile, ids: np.ndarray, documents: np.ndarray,
             table.append((at, len(data), before))
             at, before = at + len(data), before + int(np.bitwise_count(block).sum())
         tables.append(table)
-        ids = np.concatenate([ids[~ones], ids[ones]])
+        ids = np.concatenate([ids[places] for places in _split(ones)])
         zeros.append(len(ids) - before)
     footer = {"ids": len(ids), "digits": digits, "zeros": zeros, "documents": len(documents)}
     for name, table in (("blocks", np.array(tables, "<i8")), ("document_ids", documents.astype("<i8")),
@@ -134,8 +140,9 @@ class WaveletFile:
         ids = np.zeros(self.length, np.uint16 if self.digits <= 16 else np.uint32)
         for level in range(self.digits - 1, -1, -1):
             packed = [self._read_block(level, b) for b in range(self.blocks.shape[1])]
-            ones = np.unpackbits(np.concatenate(packed), count=self.length).astype(bool) if packed else np.empty(0, bool)
+            ones = np.unpackbits(np.concatenate(packed), count=self.length).view(bool) if packed else np.empty(0, bool)
             former = np.empty_like(ids)
-            former[~ones], former[ones] = ids[:self.zeros[level]], ids[self.zeros[level]:]
+            for places, part in zip(_split(ones), (ids[:self.zeros[level]], ids[self.zeros[level]:])):
+                former[places] = part
             ids = former | (ones.astype(ids.dtype) << ids.dtype.type(self.digits - 1 - level))
         return ids

@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from markbook.llm.columns import slices
 
 #: Bytes of text whose distinct words are looked up together.
-TOGETHER = 12 << 20
-#: Words whose ids a task remembers.
-REMEMBERED = 300_000
+TOGETHER = 4 << 20
+#: Words whose ids are remembered, the first ones seen; frequent words are among them.
+REMEMBERED = 350_000
 #: Words that are encoded as one text.
 JOINED = 200
 
@@ -50,11 +50,10 @@ class WordEncoder:
         coded = split.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
         words = coded.dictionary.to_pylist()
-        repeated = np.bincount(codes, minlength=len(words)) > 1
         # a text's first word has no space before it, and irregular texts are one word
         firsts = pc.if_else(whole, column, coded.dictionary.take(pa.array(codes[begins[:-1]]))).to_pylist()
         codes[begins[:-1]] = len(words) + np.arange(len(firsts))
-        ids = self._looked_up(words, repeated) + [np.array(x, np.int32).tobytes() for x in self.encode(firsts)]
+        ids = self._looked_up(words) + [np.array(x, np.int32).tobytes() for x in self.encode(firsts)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         pool = np.frombuffer(b"".join(ids), np.int32)
         starts = np.cumsum(sizes) - sizes
@@ -63,12 +62,12 @@ class WordEncoder:
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[codes] - (ends - counts), counts)
         return pool[at], np.r_[0, ends][begins]
 
-    def _looked_up(self, words: list[str], repeated: np.ndarray) -> list[bytes]:
+    def _looked_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
         for i, ids in zip(missing, self._words([words[i] for i in missing])):
             found[i] = ids
-            if repeated[i] and len(self.known) < REMEMBERED:
+            if len(self.known) < REMEMBERED:
                 self.known[words[i]] = ids
         return found
 

@@ -1,6 +1,5 @@
 """Token ids in wavelet matrix files: exact round trips."""
 
-import os
 import random
 import zlib
 
