@@ -10,13 +10,14 @@ so a text is cut into passages of a few words and scored by its worst one.
 Training weights the passages of a text by how toxic they look so far: nearly
 an average at first, nearly the worst passage at the end.
 
-Fitting uses a bounded sample of labelled texts and runs in numpy on Spark's
-driver. Scoring is linear, so a fitted model is one number for each n-gram
+Fitting uses a bounded sample of labelled texts and runs in numpy, in one task.
+Scoring is linear, so a fitted model is one number for each n-gram
 bucket; tasks score whole texts with it, batch by batch.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from markbook.llm.columns import mixed, slices, texts
 
 #: Labelled texts of each class that a model is fitted on at most.
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 2000
 #: A text with at least this score counts as toxic.
 THRESHOLD = 0.7
 
@@ -106,11 +107,12 @@ def _subwords(words: list[str], grams: tuple[int, ...], buckets: int) -> tuple[n
             first = np.arange(len(points) - n + 1)
             inside = edges[np.minimum(word_at[first] + 1, len(edges) - 1)] >= first + n - 1
             inside &= first < edges[-1]
-            found.append((rolling[first[inside] + n - 1] % np.uint64(buckets)).astype(np.int64))
-            owner.append(word_at[first[inside]])
-    owner_all = np.concatenate(owner)
-    order = np.argsort(owner_all, kind="stable")
-    return np.concatenate(found)[order], np.searchsorted(owner_all[order], np.arange(len(words) + 1))
+            found.append((rolling[first[inside] + n - 1] % np.uint64(buckets)).astype(np.int32))
+            owner.append(word_at[first[inside]].astype(np.int32))
+    owners = np.concatenate(owner)
+    order = np.argsort(owners, kind="stable")
+    begins = np.r_[0, np.cumsum(np.bincount(owners, minlength=len(words)))]
+    return np.concatenate(found)[order], begins
 
 
 def fit(column: pa.Array, toxic: np.ndarray, *, buckets: int = 1 << 17, dimensions: int = 8,
@@ -177,11 +179,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, eligible: Column,
 
 
 def fit_on(sample: DataFrame, **options) -> ToxicityModel:
-    """A model fitted on the rows (text, toxic) of a bounded sample."""
-    rows = sample.toArrow()
-    order = np.argsort(np.asarray(pc.binary_length(pc.fill_null(rows["text"], ""))), kind="stable")
-    rows = rows.take(pa.array(order))
-    return fit(rows["text"], rows["toxic"].to_numpy(), **options)
+    """A model fitted on the rows (text, toxic) of a bounded sample, in one task."""
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+        # the order of rows must not matter
+        rows = rows.take(np.argsort(pc.binary_length(pc.fill_null(rows["text"], "")).to_numpy(), kind="stable"))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(rows["text"], rows["toxic"].to_numpy(), **options))])],
+                                         names=["model"])
+
+    typed = sample.select("text", F.col("toxic").cast("int").alias("toxic")).repartition(1)
+    row = typed.mapInArrow(fitted, "model binary").first()
+    return pickle.loads(row["model"]) if row else fit(pa.array([], pa.string()), np.empty(0), **options)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text",
