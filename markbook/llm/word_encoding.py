@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from markbook.llm.columns import slices
 
 #: Bytes of text whose distinct words are looked up together.
-TOGETHER = 4 << 20
+TOGETHER = 6 << 20
 #: Words whose ids are remembered, the first ones seen; frequent words are among them.
-REMEMBERED = 350_000
+REMEMBERED = 450_000
 #: Words that are encoded as one text.
 JOINED = 200
 
