@@ -475,27 +475,28 @@ def student_summaries_by_program(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver each of the six reports for location 1 as one CSV file at its
-    output key, and describe the files as written: report, key, bytes, lines."""
+    """Deliver each of the six reports, unfiltered, as one CSV file at its output
+    key, and describe the files as written: report, key, bytes, lines."""
     tables = _tables(spark, tables_dir)
     root = new_run_dir(spark, "report_csv_export")
-    tutor_grid = R.tutor_attendance_summary(tables, LOCATION_ONE)
-    student_grid = R.student_attendance_summary(tables, LOCATION_ONE)
+    sessions = tutor_sessions(tables)  # a tutor request without a filter would select nothing
+    tutor_grid = R.tutor_summary_grid_from(sessions)
+    student_grid = R.student_attendance_summary(tables)
     written = [
-        ("tutor_session_log", write_report_csv(R.tutor_session_log(tables, LOCATION_ONE), root,
-                                               "location-1/tutors/all.csv")),
+        ("tutor_session_log", write_report_csv(R.tutor_session_log_from(sessions), root,
+                                               "tutors/all.csv")),
         ("tutor_attendance_summary", write_grid_csv(
-            tutor_grid, root, "location-1/tutors/group_tutors.csv",
+            tutor_grid, root, "tutors/group_tutors.csv",
             headers=R.TUTOR_SUMMARY_HEADERS)),
-        ("student_session_log", write_report_csv(R.student_session_log(tables, LOCATION_ONE),
-                                                 root, "location-1/students/all.csv")),
+        ("student_session_log", write_report_csv(R.student_session_log(tables),
+                                                 root, "students/all.csv")),
         ("student_attendance_summary", write_grid_csv(
-            student_grid, root, "location-1/students/group_students.csv")),
-        ("assessment_log", write_report_csv(R.assessment_log(tables, LOCATION_ONE), root,
-                                            "location-1/assessments/all.csv")),
+            student_grid, root, "students/group_students.csv")),
+        ("assessment_log", write_report_csv(R.assessment_log(tables), root,
+                                            "assessments/all.csv")),
         ("assessments_by_student", write_report_csv(
-            R.assessments_by_student(tables, LOCATION_ONE), root,
-            "location-1/assessments/group_students.csv",
+            R.assessments_by_student(tables), root,
+            "assessments/group_students.csv",
             order_by=tuple(SV.FILE_ORDER["assessments_by_student"]))),
     ]
     parts = []

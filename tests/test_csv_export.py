@@ -4,10 +4,13 @@ import datetime as dt
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from markbook import jobs
+from markbook.operators.extracts import tutor_sessions
 from markbook.operators.filters import Filters
 from markbook.plans import reports as R
-from markbook.sources.csv_export import grid_records, write_grid_csv, write_report_csv
+from markbook.sources.csv_export import grid_records, render_line, write_grid_csv, write_report_csv
 from markbook.sources.tables import Tables
 
 
@@ -81,3 +84,19 @@ def test_parts_concatenate_to_the_single_file(spark, sf_small, tmp_path):
     parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
     assert len(parts) > 1
     assert "".join(_read(os.path.join(folder, p)) for p in parts) == single
+
+
+def test_export_holds_the_rows_of_all_locations(spark, sf_small):
+    tables = Tables.load(spark, sf_small)
+    lines = {r["report"]: r["lines"] for r in jobs.report_csv_export(spark, sf_small).collect()}
+    sessions = tutor_sessions(tables)
+    # a field may hold line breaks, which the file keeps
+    log = R.tutor_session_log_from(sessions)
+    log = log.select(F.explode(F.split(render_line(log), r"\r\n|\r|\n")))
+    assert lines == {name: 1 + rows.count() for name, rows in {
+        "tutor_session_log": log,
+        "tutor_attendance_summary": R.tutor_summary_grid_from(sessions).rows,
+        "student_session_log": R.student_session_log(tables),
+        "student_attendance_summary": R.student_attendance_summary(tables).rows,
+        "assessment_log": R.assessment_log(tables),
+        "assessments_by_student": R.assessments_by_student(tables)}.items()}
