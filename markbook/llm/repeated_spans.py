@@ -8,6 +8,8 @@ work doesn't matter. The work takes four steps over all texts:
    occurs in several documents can hold a repeated string.
 2. These stretches, whole texts no longer, are sent to a task by their anchor,
    where all equal strings meet.
+   Where an anchor has very many stretches, as at the edges of a line that many
+   documents share, each of their windows is sent on its own, by its hash.
 3. Each task indexes its stretches with a suffix index (see
    ``collection_index``), a few anchors at a time, and finds for each string
    the smallest document that holds it.
@@ -34,9 +36,17 @@ from markbook.llm.columns import byte_view, mixed, slices, texts
 
 #: Stretches that are indexed together, about.
 TOGETHER = 800
+#: An anchor with more stretches than this is crowded: its windows are dealt one
+#: by one, so that no index grows with the number of documents.
+CROWD = 20_000
+#: Windows that are dealt one by one are cut out so many at a time, about.
+AT_ONCE = 1 << 17
 
 _NO_ID = np.iinfo(np.int64).min
 _HELD = pa.schema([("id", pa.int64()), ("anchor", pa.int64())])
+_COUNTED = _HELD.append(pa.field("stretches", pa.int64()))
+_CUT = pa.schema([("id", pa.int64()), ("mark", pa.int32()), ("start", pa.int32()), ("windows", pa.int32()),
+                  ("anchor", pa.int64()), ("text", pa.binary())])
 _GONE = pa.schema([("id", pa.int64()), ("mark", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -76,38 +86,55 @@ def _first_and_last(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return tuple(np.repeat(f.reduceat(ids, begins), sizes) if len(key) else ids for f in (np.minimum, np.maximum))
 
 
+def _signless(anchor: np.ndarray) -> np.ndarray:
+    """Anchors from 0 on; the complement of one stands for a crowded anchor."""
+    return (anchor & np.uint64(np.iinfo(np.int64).max)).view(np.int64)
+
+
 def _anchored(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, column, found = batch.column(0).to_numpy(), texts(batch.column(1)), []
         for start, end in slices(column):
             cut = Stretches.of(column.slice(start, end - start))
-            found.append(np.stack([cut.anchor.view(np.int64), ids[start + cut.row]]))
+            found.append(np.stack([_signless(cut.anchor), ids[start + cut.row]]))
         anchor, own = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
         order = np.lexsort((own, anchor))
         anchor, own = anchor[order], own[order]
         new = np.r_[True, (anchor[1:] != anchor[:-1]) | (own[1:] != own[:-1])][:len(own)]
+        stretches = np.diff(np.r_[np.flatnonzero(new), len(own)])
         anchor, own = anchor[new], own[new]
         first, last = _first_and_last(anchor, own)
+        # the first holder brings the number of all stretches in the batch
+        begins = np.flatnonzero(own == first)
+        counted = np.zeros(len(own), np.int64)
+        counted[begins] = np.add.reduceat(stretches, begins) if len(begins) else 0
         # two holders tell the anchor's task that it is shared; the others know already
         sent = (own == first) | (own == last)
         back = np.argsort(own[sent], kind="stable")  # ids in order compress well
-        yield from _by_bucket(pa.table([own[sent][back], anchor[sent][back]], schema=_HELD),
+        yield from _by_bucket(pa.table([own[sent][back], anchor[sent][back], counted[sent][back]], schema=_COUNTED),
                               pa.table([own[~sent], anchor[~sent]], schema=_HELD), buckets)
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, anchor) of all anchors that several documents hold."""
-    tables = []
+    """(id, anchor) of all anchors that several documents hold; of crowded
+    anchors the complement."""
+    tables, settled = [], []
     for batch in batches:
         tables += _unpacked(batch.column(1))
-        for settled in _unpacked(batch.column(2)):
-            yield from settled.to_batches()
-    if tables:
-        table = pa.concat_tables(tables)
-        own, anchor = table["id"].to_numpy(), table["anchor"].to_numpy()
-        order = np.argsort(anchor)
-        first, last = _first_and_last(anchor[order], own[order])
-        yield from table.take(pa.array(order[first < last])).to_batches()
+        settled += [data for data in batch.column(2).to_pylist() if data]  # packed until all are counted
+    if not tables:
+        return
+    table = pa.concat_tables(tables)
+    order = np.argsort(table["anchor"].to_numpy())
+    own, anchor, stretches = (c.to_numpy()[order] for c in table.columns)
+    first, last = _first_and_last(anchor, own)
+    begins = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+    crowded = anchor[begins][np.add.reduceat(stretches, begins) > CROWD]
+    told = lambda own, anchor: pa.table([own, np.where(np.isin(anchor, crowded), ~anchor, anchor)], schema=_HELD).to_batches()
+    yield from told(own[first < last], anchor[first < last])
+    for data in settled:
+        for rows in _unpacked(pa.array([data], pa.binary())):
+            yield from told(rows["id"].to_numpy(), rows["anchor"].to_numpy())
 
 
 def _marks(column: pa.LargeStringArray) -> np.ndarray:
@@ -115,35 +142,71 @@ def _marks(column: pa.LargeStringArray) -> np.ndarray:
     return np.array([xxhash.xxh32_intdigest(t.as_buffer()) for t in column], np.uint32).view(np.int32)
 
 
+def _one_by_one(table: pa.Table) -> Iterator[pa.Table]:
+    """The windows of the stretches, each as a stretch whose anchor is its hash."""
+    ends = np.cumsum(table["windows"].to_numpy())
+    edges = np.flatnonzero(np.diff(ends // AT_ONCE, prepend=0)) + 1
+    for begin, end in zip([0, *edges.tolist()], [*edges.tolist(), len(table)]):
+        part = table.slice(begin, end - begin).combine_chunks()
+        if not len(part):
+            continue
+        text = part["text"].combine_chunks().cast(pa.large_binary())
+        data, offsets = byte_view(text)
+        counts = part["windows"].to_numpy()
+        row = np.repeat(np.arange(len(part)), counts)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        windows = np.lib.stride_tricks.sliding_window_view(data, WIDTH)[offsets[row] + place]
+        anchor = np.zeros(len(row), np.uint64)
+        for at in (*range(0, WIDTH - 8, 8), WIDTH - 8):
+            anchor = mixed(anchor ^ np.ascontiguousarray(windows[:, at:at + 8]).view(np.uint64)[:, 0])
+        each = pa.BinaryArray.from_buffers(pa.binary(), len(row), [
+            None, pa.py_buffer(np.arange(0, len(row) * WIDTH + 1, WIDTH, dtype=np.int32)), pa.py_buffer(windows)])
+        yield pa.table([part["id"].to_numpy()[row], part["mark"].to_numpy()[row], (part["start"].to_numpy()[row] + place).astype(np.int32),
+                        np.ones(len(row), np.int32), _signless(anchor), each], schema=_CUT)
+
+
+def _held_before(table: pa.Table) -> np.ndarray:
+    """Whether a smaller id of the table holds the same text."""
+    own, same = table["id"].to_numpy(), table["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.argsort(same, kind="stable")
+    first = np.empty_like(own)
+    first[order] = _first_and_last(same[order], own[order])[0]
+    return own > first
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The stretches with shared anchors, as rows of (id, mark, start, windows,
     anchor, text)."""
     for batch in batches:
         ids, column, anchors = batch.column(0).to_numpy(), texts(batch.column(1)), batch.column(2)
-        marks, parts = _marks(column), []
+        marks, parts, crowds = _marks(column), [], []
         for begin, end in slices(column):
             part, known = column.slice(begin, end - begin), anchors.slice(begin, end - begin)
             cut, (data, offsets) = Stretches.of(part), byte_view(part)
-            held = np.repeat(np.arange(len(known)), known.value_lengths().to_numpy())
-            wanted = mixed(known.flatten().to_numpy().view(np.uint64) + held.astype(np.uint64))
-            take = np.isin(mixed(cut.anchor + cut.row.astype(np.uint64)), wanted)
+            held = np.repeat(np.arange(len(known)), known.value_lengths().to_numpy()).astype(np.uint64)
+            shared, anchor = known.flatten().to_numpy(), _signless(cut.anchor)
+            crowded = shared < 0
+            wanted = mixed(np.where(crowded, ~shared, shared).view(np.uint64) + held)
+            own = mixed(anchor.view(np.uint64) + cut.row.astype(np.uint64))
+            take = np.isin(own, wanted)
             row, start, windows = cut.row[take], cut.start[take], cut.windows[take]
             sizes = windows + WIDTH - 1
             ends = np.cumsum(sizes)
             at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(offsets[row] + start - (ends - sizes), sizes)
             text = pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)),
                                                                        pa.py_buffer(data[at])])
-            parts.append(pa.table({"id": ids[begin + row], "mark": marks[begin + row], "start": start.astype(np.int32),
-                                   "windows": windows.astype(np.int32), "anchor": cut.anchor[take].view(np.int64), "text": text}))
+            parts.append(pa.table([ids[begin + row], marks[begin + row], start.astype(np.int32), windows.astype(np.int32),
+                                   anchor[take], text], schema=_CUT))
+            crowds.append(np.isin(own[take], wanted[crowded]))
         if not parts:
             continue
-        table = pa.concat_tables(parts).combine_chunks()
-        own, same = table["id"].to_numpy(), table["text"].combine_chunks().dictionary_encode().indices.to_numpy()
-        order = np.argsort(same, kind="stable")
-        first = np.empty_like(own)
-        first[order] = _first_and_last(same[order], own[order])[0]
+        table, crowd = pa.concat_tables(parts).combine_chunks(), np.concatenate(crowds)
         # what a smaller id of this batch holds just so is repeated for certain
-        yield from _by_bucket(table.filter(pa.array(own == first)), table.filter(pa.array(own > first)).drop_columns("text"), buckets)
+        before = _held_before(table)
+        yield from _by_bucket(table.filter(pa.array(~before & ~crowd)), table.filter(pa.array(before)).drop_columns("text"), buckets)
+        for each in _one_by_one(table.filter(pa.array(~before & crowd))):
+            before = _held_before(each)
+            yield from _by_bucket(each.filter(pa.array(~before)), each.filter(pa.array(before)).drop_columns("text"), buckets)
 
 
 def _least_holders(data: np.ndarray, begins: np.ndarray, anchor: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,12 @@
 """Repeated passages against sets of all strings of 50 bytes."""
 
 import random
+from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from markbook.llm import repeated_spans
 from markbook.llm.repeated_spans import without_repeated_spans
 
 
@@ -47,3 +50,26 @@ def test_no_rows_and_equal_ids(corpus):
     got = sorted((r["doc_id"], r["n_removed"]) for r in without_repeated_spans(docs).collect())
     assert got == [(3, 0), (3, 0), (3, 0), (4, len(text))]
     assert without_repeated_spans(docs.where("false")).count() == 0
+
+
+def test_a_line_that_very_many_documents_share_is_not_indexed_at_once(monkeypatch):
+    rng = random.Random(4)
+    line = "All rights reserved by the owners of this page and its parts."
+    around = lambda: "".join(rng.choices("abcdefghij ", k=40))
+    rows = [(i, around() + line + around()) for i in range(24_000)]
+    together, index = [0], repeated_spans.equal_windows
+    monkeypatch.setattr(repeated_spans, "equal_windows", lambda data, begins, width: together.append(len(begins)) or index(data, begins, width))
+    batches = [pa.record_batch([pa.array(c) for c in zip(*rows[a:a + 5000])], ["id", "text"]) for a in range(0, len(rows), 5000)]
+    anchors = defaultdict(list)
+    for found in repeated_spans._shared(repeated_spans._anchored(iter(batches), 1)):
+        for i, anchor in zip(*(c.to_pylist() for c in found.columns)):
+            anchors[i].append(anchor)
+    known = [pa.record_batch([*b.columns, pa.array([anchors[i] for i in b.column(0).to_pylist()], pa.list_(pa.int64()))],
+                             ["id", "text", "anchors"]) for b in batches]
+    gone = defaultdict(set)
+    for spans in repeated_spans._repeated(repeated_spans._cut_out(iter(known), 1)):
+        for i, _, start, end in zip(*(c.to_pylist() for c in spans.columns)):
+            gone[i].update(range(start, end))
+    want = by_hand(rows)
+    assert {i: len(gone[i]) for i, _ in rows} == {i: w[1] for i, w in want.items()}
+    assert max(together) < 21_000
