@@ -7,24 +7,17 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: About as many texts, chosen by a hash of the text, form the clusters.
-SAMPLE = 4000
-
 
 def with_topics(documents: DataFrame, text_column: str = "text", topics: int = 8, features: int = 512) -> DataFrame:
     """``documents`` with the column ``topic``, 0 to ``topics`` - 1, which is
-    replaced if it exists. The clusters come from a bounded sample; every text
-    is then assigned as a whole. Null and empty texts have a topic too."""
+    replaced if it exists. The clusters are fitted on all texts, each as often as
+    it occurs. Null and empty texts have a topic too."""
     text = F.lower(F.coalesce(F.col(text_column), F.lit("")))
     worded = documents.drop("topic").withColumns({"_words": F.split(text, r"\s+")})
     counted = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features)
     scaled = Normalizer(inputCol="_counts", outputCol="_features")
-    rows = documents.count()
-    if not rows:
+    if documents.isEmpty():
         return documents.drop("topic").withColumn("topic", F.lit(0))
-    drawn = worded.where(F.pmod(F.xxhash64(text_column), F.lit(max(1, rows // SAMPLE))) == 0).select("_words")
-    sample = scaled.transform(counted.transform(drawn)).select("_features")
-    if sample.isEmpty():
-        sample = scaled.transform(counted.transform(worded.select("_words").limit(SAMPLE))).select("_features")
-    model = KMeans(k=topics, seed=1, maxIter=10, featuresCol="_features", predictionCol="topic").fit(sample)
-    return model.transform(scaled.transform(counted.transform(worded))).drop("_words", "_counts", "_features")
+    rows = scaled.transform(counted.transform(worded))
+    model = KMeans(k=topics, seed=1, maxIter=10, featuresCol="_features", predictionCol="topic").fit(rows.select("_features"))
+    return model.transform(rows).drop("_words", "_counts", "_features")

@@ -60,3 +60,9 @@ def test_topics_and_odd_rows(corpus):
     mixed = with_mix(docs, ["source", "lang"], word_count("text"))
     assert mixed.count() == 63 and mixed.where("selected is null or probability is null").count() == 0
     assert with_mix(docs.where("false"), ["source", "lang"], word_count("text")).count() == 0
+
+
+def test_frequent_texts_have_topics_of_their_own(corpus):
+    kinds = ["river boat water", "stock price market", "goal match player"]
+    topics = with_topics(corpus(kinds * 4000), topics=3).groupBy("text").agg(F.collect_set("topic").alias("topics")).collect()
+    assert sorted(t for r in topics for t in r["topics"]) == [0, 1, 2]
