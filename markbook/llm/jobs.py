@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm import lines, toxicity, warc
+from markbook.llm.fill_middle import restored, with_missing_middles
 from markbook.llm.fingerprints import fingerprint_edits
 from markbook.llm.mixing import with_mix, word_count
 from markbook.llm.near_duplicates import near_duplicates
@@ -118,3 +119,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     strings of 50 bytes and more; what went, and a digest of what is left."""
     cut = without_repeated_spans(table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def missing_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange half of the documents so that their middle comes last; per
+    document, where it was cut, and digests of what was written and of the text
+    put together again."""
+    done = with_missing_middles(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return done.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
