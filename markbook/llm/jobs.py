@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from markbook.llm import lines, toxicity, warc
 from markbook.llm.fill_middle import restored, with_missing_middles
 from markbook.llm.fingerprints import fingerprint_edits
+from markbook.llm.main_text import with_main_text
 from markbook.llm.mixing import with_mix, word_count
 from markbook.llm.near_duplicates import near_duplicates
 from markbook.llm.near_vectors import near_duplicate_vectors
@@ -129,3 +130,9 @@ def missing_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return done.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
                        F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return with_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
