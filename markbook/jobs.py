@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from markbook.operators.extracts import student_assessments, student_sessions, tutor_sessions
 from markbook.operators.filters import Filters
 from markbook.plans import attendance as A
+from markbook.plans import matching as MT
 from markbook.plans import models as M
 from markbook.plans import quality as Q
 from markbook.plans import scores as S
@@ -377,7 +378,7 @@ def request_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid message: extract rows its filters select."""
-    return RQ.request_match_counts(_tables(spark, tables_dir))
+    return MT.request_match_counts(_tables(spark, tables_dir))
 
 
 def latest_request_per_output_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,17 +398,15 @@ def request_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message: WRITTEN, NO_FILE, NO_DATA or INVALID."""
-    outcomes, _ = SV.classify(_tables(spark, tables_dir), new_run_dir(spark, "request_outcomes"))
-    return outcomes.select("message_id", "outcome")
+    folder = new_run_dir(spark, "request_outcomes")
+    return SV.classify(_tables(spark, tables_dir), SV.stored_in(folder)).select("message_id", "outcome")
 
 
 def request_outcome_counts_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per location, report and outcome."""
-    tables = _tables(spark, tables_dir)
-    outcomes, _ = SV.classify(tables, new_run_dir(spark, "request_outcome_counts_by_location"))
-    first = RQ.first_deliveries(RQ.decode_requests(tables.report_requests))
-    rows = outcomes.join(first.select("message_id", "location_id"), "message_id")
-    return rows.groupBy("location_id", "report", "outcome").agg(
+    folder = new_run_dir(spark, "request_outcome_counts_by_location")
+    outcomes = SV.classify(_tables(spark, tables_dir), SV.stored_in(folder))
+    return outcomes.groupBy("location_id", "report", "outcome").agg(
         F.countDistinct("message_id").alias("requests"))
 
 

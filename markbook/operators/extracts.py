@@ -45,13 +45,13 @@ def result_rows(assessments_students: DataFrame) -> DataFrame:
     return assessments_students.distinct()
 
 
-FILTER_DIMS = ["_f_location_id", "_f_program_id", "_f_semester_id", "_f_subject_id"]
+FILTER_DIMS = ["_f_location_id", "_f_program_id", "_f_semester_id", "_f_session_id", "_f_subject_id"]
 
 
 def _session_dims(prefix: str = "") -> list:
     return [F.col(f"{prefix}location_id").alias("_f_location_id"),
             F.col(f"{prefix}program_id").alias("_f_program_id"),
-            F.col(f"{prefix}semester_id").alias("_f_semester_id")]
+            F.col(f"{prefix}semester_id").alias("_f_semester_id"), F.col("id").alias("_f_session_id")]
 
 
 def _session_scoped(filters: Filters) -> bool:
@@ -127,7 +127,7 @@ def student_sessions(tables: Tables, filters: Filters = NO_FILTERS, *,
                          "timeframe_start", "timeframe_end",
                          subject_label("_row_subject", "_title").alias("subject"),
                          "program_name",
-                         *([*FILTER_DIMS[:3], F.col("_row_subject").alias("_f_subject_id")]
+                         *([*FILTER_DIMS[:4], F.col("_row_subject").alias("_f_subject_id")]
                            if with_dims else []))
 
 
@@ -156,5 +156,5 @@ def student_assessments(tables: Tables, filters: Filters = NO_FILTERS, *,
                  .join(te, res._test_key == te._test_id, "left")
                  .join(sj, res.subject_id == sj._subject_key, "left"))
     return joined.select(*ASSESSMENT_EXTRACT_COLUMNS,
-                         *([*FILTER_DIMS[:3], F.col("subject_id").alias("_f_subject_id")]
+                         *([*FILTER_DIMS[:4], F.col("subject_id").alias("_f_subject_id")]
                            if with_dims else []))

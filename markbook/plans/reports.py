@@ -325,5 +325,5 @@ def student_summaries_by_program(tables: Tables) -> DayGrid:
     ext = student_sessions(tables, with_dims=True)
     rows = (ext.where(F.col("_f_program_id").isNotNull())
                .withColumnRenamed("_f_program_id", "program_id")
-               .drop("_f_location_id", "_f_semester_id", "_f_subject_id"))
+               .drop("_f_location_id", "_f_semester_id", "_f_session_id", "_f_subject_id"))
     return student_summary_grid_from(rows, ["program_id"])

@@ -4,26 +4,16 @@ Requests arrive as raw queue payloads (UTF-8 JSON objects). They are decoded
 JVM-side with Spark's variant type, which keeps each field's JSON type, so a
 JSON integer, an integer in a string, a float and a boolean are told apart
 without any Python. A message may be delivered more than once; it is judged
-by its earliest delivery.
-
-Matching a whole batch of requests against the facts is set-based: each
-extract is aggregated once into row counts per (location, program, semester,
-subject, day), and every request is matched against that summary through an
-equi-join on the filters it sets (16 set/unset patterns), so the cost does
-not grow with requests times rows.
+by its earliest delivery. What requests select is counted in ``matching``.
 """
 
 from __future__ import annotations
 
 import uuid
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.columns import session_day
-from markbook.operators.extracts import attendance_rows, result_rows
 from markbook.operators.filters import ZERO_DATE
 from markbook.sources.tables import Tables
 
@@ -225,116 +215,3 @@ def message_delivery_summary(tables: Tables) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.max(F.length("body")).cast("bigint").alias("body_bytes"))
-
-
-# -- matching requests to extract rows ---------------------------------------------------------
-
-MASKS = list(itertools.product([False, True], repeat=4))
-
-
-def _mask_id(cols: list[Column]) -> Column:
-    out = F.lit(0)
-    for i, c in enumerate(cols):
-        out = out + F.when(c.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
-    return out
-
-
-def _summary_by_mask(summary: DataFrame) -> DataFrame:
-    """Row counts per (mask, dims kept by the mask, day), for all 16 masks.
-
-    The summary is already aggregated per distinct (dims, day), so this stays
-    small whatever the size of the facts.
-    """
-    variants = F.explode(F.array(*[
-        F.struct(F.lit(sum(1 << i for i, on in enumerate(mask) if on)).alias("mask"),
-                 *[(F.col(d) if on else F.lit(None).cast("bigint")).alias(d)
-                   for d, on in zip(ID_FIELDS, mask)])
-        for mask in MASKS]))
-    exploded = summary.select(variants.alias("_m"), "day", "n")
-    return (exploded.groupBy("_m.mask", *[f"_m.{d}" for d in ID_FIELDS], "day")
-                    .agg(F.sum("n").alias("n")))
-
-
-def _dims_summary(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ID_FIELDS, "day").agg(F.count(F.lit(1)).alias("n"))
-
-
-def tutor_dims(tables: Tables) -> DataFrame:
-    """Tutor extract rows (one per session) as their filter dimensions."""
-    s = tables.sessions
-    return s.select("location_id", "program_id", "semester_id", "subject_id",
-                    session_day("session_date").alias("day"))
-
-
-def student_session_dims(tables: Tables) -> DataFrame:
-    """Student attendance extract rows as filter dimensions (session ids, the
-    attendance row's subject)."""
-    att = attendance_rows(tables.session_students)
-    st = tables.students.select(F.col("id").alias("_stid"))
-    se = tables.sessions.select(F.col("id").alias("_sid"), "location_id", "program_id",
-                                "semester_id", session_day("session_date").alias("day"))
-    rows = (att.join(st, att.student_id == st._stid, "left_semi")
-               .join(se, att.session_id == se._sid, "inner"))
-    return rows.select("location_id", "program_id", "semester_id", "subject_id", "day")
-
-
-def result_dims(tables: Tables) -> DataFrame:
-    """Assessment extract rows as filter dimensions (session ids, the result's subject)."""
-    res = result_rows(tables.assessments_students)
-    st = tables.students.select(F.col("id").alias("_stid"))
-    se = tables.sessions.select(F.col("id").alias("_sid"), "location_id", "program_id",
-                                "semester_id", session_day("session_date").alias("day"))
-    rows = (res.join(st, res.student_id == st._stid, "left_semi")
-               .join(se, res.session_id == se._sid, "inner"))
-    return rows.select("location_id", "program_id", "semester_id", "subject_id", "day")
-
-
-def _count_matches(requests: DataFrame, summary: DataFrame, subject: Column, name: str) -> DataFrame:
-    """Per request: rows of ``summary`` its filters select (0 when none)."""
-    req = requests.select("message_id", "date_from", "date_to",
-                          *[F.col(d).alias(f"_r_{d}") for d in ID_FIELDS[:3]],
-                          subject.alias("_r_subject_id"))
-    req = req.withColumn("_mask", _mask_id([F.col(f"_r_{d}") for d in ID_FIELDS]))
-    masked = _summary_by_mask(summary)
-    cond = (req._mask == masked.mask)
-    for d in ID_FIELDS:
-        cond = cond & req[f"_r_{d}"].eqNullSafe(masked[d])
-    in_window = F.col("date_from").isNull() | (
-        (F.col("day") >= F.col("date_from"))
-        & (F.col("date_to").isNull() | (F.col("day") <= F.col("date_to"))))
-    joined = req.join(masked, cond, "inner").where(in_window)
-    counts = joined.groupBy("message_id").agg(F.sum("n").alias(name))
-    return (requests.select("message_id").join(counts, "message_id", "left")
-                    .select("message_id", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)))
-
-
-def match_counts(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Per valid request: ``session_rows`` and ``result_rows`` as its filters
-    select them (see ``request_match_counts``)."""
-    tutor_req = requests.where(F.col("entity") == "tutor")
-    student_req = requests.where(F.col("entity") == "student")
-    scoped = (F.col("location_id").isNotNull() | F.col("program_id").isNotNull()
-              | F.col("semester_id").isNotNull() | F.col("subject_id").isNotNull()
-              | F.col("date_from").isNotNull())
-    tutor = _count_matches(tutor_req.where(scoped), _dims_summary(tutor_dims(tables)),
-                           F.col("subject_id"), "session_rows")
-    tutor = (tutor_req.select("message_id", "entity").join(tutor, "message_id", "left")
-             .select("message_id", "entity",
-                     F.coalesce("session_rows", F.lit(0)).cast("bigint").alias("session_rows"),
-                     F.lit(None).cast("bigint").alias("result_rows")))
-    sess = _count_matches(student_req, _dims_summary(student_session_dims(tables)),
-                          F.when(~F.col("subject_all"), F.col("subject_id")), "session_rows")
-    res = _count_matches(student_req, _dims_summary(result_dims(tables)),
-                         F.col("subject_id"), "result_rows")
-    student = (student_req.select("message_id", "entity").join(sess, "message_id")
-               .join(res, "message_id")
-               .select("message_id", "entity", "session_rows",
-                       F.when(F.col("session_rows") > 0, F.col("result_rows"))
-                        .otherwise(F.lit(0)).cast("bigint").alias("result_rows")))
-    return tutor.unionByName(student)
-
-
-def request_match_counts(tables: Tables) -> DataFrame:
-    """Per valid request: extract rows its filters select, for a whole batch of
-    requests in one pass over the facts."""
-    return match_counts(tables, routed_requests(tables.report_requests))

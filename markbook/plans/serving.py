@@ -5,21 +5,18 @@ the facts:
 
 1. decode the request table, judge each message by its earliest delivery,
    route it to a report and count the rows its filters select;
-2. pair the extract rows with the requests that select them, by an equi-join
-   on (day, the filters each request sets) -- every request's day window is
-   expanded into the days it covers, so no request is ever compared with
-   rows outside its window;
-3. build every requested report at once, keyed by message id (each request
-   has its own calendar), and count its rows;
-4. classify each message (WRITTEN, NO_FILE, NO_DATA, INVALID);
-5. write the report files -- for an output key named by several written
-   requests, only the latest request's report -- then the quarantine table
-   and, last, a new snapshot of the status ledger.
+2. find the sessions that each request selects, and count the rows of grouped
+   reports from the facts of these sessions; no report is built to count it;
+3. classify each message (WRITTEN, NO_FILE, NO_DATA, INVALID);
+4. build the reports whose file will stand -- for an output key named by several
+   written requests, only the latest request's -- all at once, keyed by message
+   id (each request has its own calendar);
+5. publish the files, then write the quarantine table and, last, a new snapshot
+   of the status ledger.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
@@ -27,25 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
-from markbook.operators.extracts import (FILTER_DIMS, student_assessments, student_sessions,
-                                         tutor_sessions)
+from markbook.operators.extracts import student_assessments, student_sessions, tutor_sessions
 from markbook.operators.grid import DayGrid
 from markbook.plans import reports as R
-from markbook.plans.requests import (ASSESSMENT_REPORTS, ID_FIELDS, decode_requests, deliveries,
-                                     first_deliveries, match_counts, route)
+from markbook.plans.matching import match_counts, selected_rows, selected_sessions
+from markbook.plans.requests import (ASSESSMENT_REPORTS, decode_requests, deliveries, first_deliveries,
+                                     route)
 from markbook.sources.csv_export import (header_line, part_files, quote_field, remove_own_folder,
                                          render_line, render_value, replace_file)
 from markbook.sources.ledger import update_report_status, write_ledger_snapshot
 from markbook.sources.tables import Tables
 
+GROUPED_REPORTS = ("tutor_attendance_summary", "student_attendance_summary")
 OUTCOME_COLUMNS = ["message_id", "s3_output_key", "report", "outcome", "report_rows"]
-# Stand-in day of rows without a session date; only requests without a day
-# window cover it.
-UNDATED = "0001-01-01"
-
-
-def _undated() -> Column:
-    return F.lit(UNDATED).cast("date")
 
 # Row order within each delivered file, per report.
 FILE_ORDER = {
@@ -58,70 +49,38 @@ FILE_ORDER = {
 }
 
 
-def _covered_days(lo: Column, hi: Column) -> Column:
-    """Days a request's window covers within [lo, hi] (the data's day span);
-    a request without a window also covers undated rows."""
-    start = F.greatest(F.col("date_from"), lo)
-    end = F.least(F.coalesce(F.col("date_to"), hi), hi)
-    dated = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
-    everything = F.array_union(F.when(lo.isNotNull(), F.sequence(lo, hi))
-                               .otherwise(F.array().cast("array<date>")),
-                               F.array(_undated()))
-    return F.when(F.col("date_from").isNull(), everything).otherwise(dated)
-
-
-def day_span(tables: Tables) -> tuple[_dt.date | None, _dt.date | None]:
-    """Earliest and latest session day (one small aggregation over sessions);
-    every extract row's day lies in this span."""
-    row = tables.sessions.select(F.to_date("session_date").alias("d")).agg(
-        F.min("d").alias("lo"), F.max("d").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
-def pair_with_requests(rows: DataFrame, requests: DataFrame, subject: Column,
-                       span: tuple[_dt.date | None, _dt.date | None]) -> DataFrame:
-    """The ``rows`` each request selects, tagged with its ``message_id``.
-
-    ``rows`` carries ``session_date`` and the filter columns ``_f_*``;
-    ``requests`` carries ``message_id``, the id filters and the day window;
-    ``subject`` is the request's subject filter for these rows; ``span`` the
-    earliest and latest day of any row.
-
-    Each request is expanded to the days its window covers; each row is tagged
-    once per pattern of set filters present among the requests (at most 16,
-    read with one small action), keeping only the filter columns that pattern
-    sets. One equi-join on (pattern, kept filters, day) then pairs them, so
-    the extract is computed once and no request meets rows outside its window.
-    """
-    lo, hi = F.lit(span[0]).cast("date"), F.lit(span[1]).cast("date")
-    req = requests.select("message_id", *[F.col(d).alias(f"_q{i}") for i, d in
-                                          enumerate(ID_FIELDS[:3])], subject.alias("_q3"),
-                          "date_from", "date_to")
-    mask = sum((F.when(F.col(f"_q{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
-                for i in range(4)), F.lit(0))
-    req = req.select("message_id", *[f"_q{i}" for i in range(4)], mask.alias("_mask"),
-                     F.explode(_covered_days(lo, hi)).alias("_day_key"))
-    masks = sorted(r["_mask"] for r in req.select("_mask").distinct().collect())
-    if not masks:
-        return rows.drop(*FILTER_DIMS).withColumn(
-            "message_id", F.lit(None).cast("bigint")).where(F.lit(False))
-    tags = F.explode(F.array(*[
-        F.struct(F.lit(m).alias("_mask"),
-                 *[(F.col(FILTER_DIMS[i]) if m & (1 << i) else F.lit(None).cast("bigint"))
-                   .alias(f"_k{i}") for i in range(4)])
-        for m in masks]))
-    keyed = rows.select("*", F.coalesce(F.to_date("session_date"), _undated()).alias("_day_key"),
-                        tags.alias("_tag"))
-    keyed = keyed.select("*", *[F.col(f"_tag.{c}").alias(c) for c in
-                                ["_mask", "_k0", "_k1", "_k2", "_k3"]]).drop("_tag")
-    side = req.select("message_id", "_mask", "_day_key",
-                      *[F.when(F.col("_mask").bitwiseAND(1 << i) != 0, F.col(f"_q{i}"))
-                        .alias(f"_r{i}") for i in range(4)])
-    cond = ((keyed["_mask"] == side["_mask"]) & (keyed["_day_key"] == side["_day_key"]))
-    for i in range(4):
-        cond = cond & keyed[f"_k{i}"].eqNullSafe(side[f"_r{i}"])
-    joined = keyed.join(side, cond, "inner")
-    return joined.select(*[c for c in rows.columns if c not in FILTER_DIMS], "message_id")
+def paired_rows(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
+    """The extract rows that ``requests`` (``message_id``, ``entity``, ``report``
+    and filters) select, tagged with ``message_id`` and ``report``: per extract,
+    ``tutor``, ``student`` and ``result`` rows."""
+    of_result = F.col("report").isin(*ASSESSMENT_REPORTS)
+    is_tutor = F.col("entity") == "tutor"
+    chosen = selected_sessions(tables.sessions, requests, F.when(is_tutor, F.col("subject_id")))
+    lifted = F.col("subject_all") & ~of_result
+    subjects = requests.select("message_id", F.when(~is_tutor & ~lifted, F.col("subject_id")).alias("asked_subject"))
+
+    def of(condition: Column, extract: DataFrame) -> DataFrame:
+        which = requests.where(condition).select("message_id", "report")
+        return selected_rows(extract, chosen.join(which.select("message_id"), "message_id", "left_semi"),
+                             subjects).join(which, "message_id")
+
+    return {"tutor": of(is_tutor, tutor_sessions(tables, with_dims=True)),
+            "student": of(~is_tutor & ~of_result, student_sessions(tables, with_dims=True)),
+            "result": of(of_result, student_assessments(tables, with_dims=True))}
+
+
+def grouped_report_rows(rows: dict[str, DataFrame]) -> DataFrame:
+    """Per message that asks for a grouped report: ``groups``, the rows that the
+    report has. A group without any dated session has no grid and so no row."""
+    dated = F.col("session_date").isNotNull()
+    tutors = R.drop_null_keys(rows["tutor"].where(F.col("report") == "tutor_attendance_summary"), R.TUTOR_GRID_KEYS)
+    programs = (tutors.groupBy("message_id", *R.TUTOR_GRID_KEYS, "program_name").agg(F.max(dated).alias("dated"))
+                      .groupBy("message_id", *R.TUTOR_GRID_KEYS)
+                      .agg(F.max("dated").alias("dated"), F.count("program_name").alias("programs")))
+    students = R.drop_null_keys(rows["student"].where((F.col("report") == "student_attendance_summary") & dated),
+                                R.STUDENT_KEYS).select("message_id", *R.STUDENT_KEYS).distinct()
+    return (programs.where("dated").groupBy("message_id").agg(F.sum("programs").alias("groups"))
+                    .unionByName(students.groupBy("message_id").agg(F.count(F.lit(1)).alias("groups"))))
 
 
 @dataclass
@@ -162,46 +121,25 @@ def grid_report(name: str, grid: DayGrid, display: dict[str, str] | None = None)
 
 
 def build_reports(tables: Tables, requests: DataFrame, materialize) -> list[BuiltReport]:
-    """Every report the candidate ``requests`` ask for, keyed by message id.
+    """Every report that ``requests`` ask for, keyed by message id.
 
     ``materialize(df, name)`` stores the paired rows (the expensive join) so
     they are computed once and the lineage is cut.
     """
     by = ["message_id"]
-    built = []
-    span = day_span(tables)
-    tutor_req = requests.where(F.col("entity") == "tutor")
-    student_req = requests.where(F.col("report").isin("student_session_log",
-                                                      "student_attendance_summary"))
-    result_req = requests.where(F.col("report").isin(*ASSESSMENT_REPORTS))
-
-    tutor_rows = materialize(pair_with_requests(tutor_sessions(tables, with_dims=True), tutor_req,
-                                                F.col("subject_id"), span), "tutor_rows")
-    which = requests.select("message_id", "report")
-    tutor_rows = tutor_rows.join(which, "message_id")
-    built.append(_log_report("tutor_session_log", R.tutor_session_log_from(
-        tutor_rows.where(F.col("report") == "tutor_session_log"), by)))
-    built.append(grid_report("tutor_attendance_summary", R.tutor_summary_grid_from(
-        tutor_rows.where(F.col("report") == "tutor_attendance_summary"), by),
-        dict(R.TUTOR_SUMMARY_HEADERS)))
-
-    student_rows = materialize(pair_with_requests(
-        student_sessions(tables, with_dims=True), student_req,
-        F.when(~F.col("subject_all"), F.col("subject_id")), span), "student_rows")
-    student_rows = student_rows.join(which, "message_id")
-    built.append(_log_report("student_session_log", R.student_session_log_from(
-        student_rows.where(F.col("report") == "student_session_log"), by)))
-    built.append(grid_report("student_attendance_summary", R.student_summary_grid_from(
-        student_rows.where(F.col("report") == "student_attendance_summary"), by)))
-
-    result_rows = materialize(pair_with_requests(
-        student_assessments(tables, with_dims=True), result_req, F.col("subject_id"), span),
-        "result_rows")
-    result_rows = result_rows.join(which, "message_id")
-    for name in ASSESSMENT_REPORTS:
-        built.append(_log_report(name, R.assessment_log_from(
-            result_rows.where(F.col("report") == name), by)))
-    return built
+    rows = {name: materialize(df, f"{name}_rows") for name, df in paired_rows(tables, requests).items()}
+
+    def of(extract: str, report: str) -> DataFrame:
+        return rows[extract].where(F.col("report") == report).drop("report")
+
+    return [
+        _log_report("tutor_session_log", R.tutor_session_log_from(of("tutor", "tutor_session_log"), by)),
+        grid_report("tutor_attendance_summary", R.tutor_summary_grid_from(
+            of("tutor", "tutor_attendance_summary"), by), dict(R.TUTOR_SUMMARY_HEADERS)),
+        _log_report("student_session_log", R.student_session_log_from(of("student", "student_session_log"), by)),
+        grid_report("student_attendance_summary", R.student_summary_grid_from(
+            of("student", "student_attendance_summary"), by)),
+        *[_log_report(name, R.assessment_log_from(of("result", name), by)) for name in ASSESSMENT_REPORTS]]
 
 
 def stored_in(root: str):
@@ -213,68 +151,50 @@ def stored_in(root: str):
     return materialize
 
 
-def stage_report_lines(built: list[BuiltReport], staging: str,
-                       key_col: str = "message_id") -> tuple[dict[str, str], DataFrame]:
-    """Compute every built report once: its CSV lines are stored as Parquet
-    (which also gives exact row counts -- a CSV line count would miscount
-    quoted line breaks) and written from there as text, one folder per key
-    value (one task writes each key's file, header first, rows in order).
-
-    Returns the text folder of each report type and the rows per key and type.
-    """
-    folders, counts = {}, None
+def stage_report_lines(built: list[BuiltReport], staging: str, key_col: str = "message_id") -> dict[str, str]:
+    """Write every built report's CSV lines as text, one folder per key value
+    (one task writes each key's file, header first, rows in order). Returns the
+    text folder of each report type."""
+    folders = {}
     for b in built:
-        spark = b.body.sparkSession
         order = [c for c in b.body.columns if c.startswith("_o")]
         head = b.headers.select(key_col, F.lit(0).alias("_part"),
                                 *[F.lit(None).alias(c) for c in order], "value")
-        body = b.body.select(key_col, F.lit(1).alias("_part"), *order, "value")
-        stored = f"{staging.rstrip('/')}/lines/{b.name}"
-        head.unionByName(body, allowMissingColumns=True).write.parquet(stored)
-        lines = spark.read.parquet(stored)
-        folder = f"{staging.rstrip('/')}/text/{b.name}"
+        lines = head.unionByName(b.body.select(key_col, F.lit(1).alias("_part"), *order, "value"))
+        folders[b.name] = f"{staging.rstrip('/')}/text/{b.name}"
         (lines.repartition(key_col)
               .sortWithinPartitions(key_col, "_part", *order)
               .select(key_col, "value")
-              .write.partitionBy(key_col).text(folder))
-        folders[b.name] = folder
-        c = lines.groupBy(key_col).agg(F.count_if(F.col("_part") == 1).alias("_n")).select(
-            F.col(key_col).cast("bigint").alias(key_col), F.lit(b.name).alias("_type"), "_n")
-        counts = c if counts is None else counts.unionByName(c)
-    return folders, counts
-
-
-def classify(tables: Tables, work_dir: str) -> tuple[DataFrame, dict[str, str]]:
-    """Outcome and report rows of every message, judged by its earliest delivery.
-
-    Returns the outcomes (``OUTCOME_COLUMNS`` plus ``received_at``) and the
-    staging folders holding every built report's CSV text. The request/row
-    pairs are stored under ``work_dir``, which cuts their lineage (a lost
-    executor does not re-run the pairing); each report is computed once, into
-    its staged file, and its rows are counted from there.
+              .write.partitionBy(key_col).text(folders[b.name]))
+    return folders
+
+
+def classify(tables: Tables, materialize) -> DataFrame:
+    """Outcome and report rows of every message, judged by its earliest delivery:
+    its decoded fields, ``OUTCOME_COLUMNS`` and ``received_at``.
+
+    Logs have a row for each extract row that a request selects, so their rows
+    are known from the counts; only grouped reports need their facts.
     """
-    materialize = stored_in(work_dir)
     first = first_deliveries(decode_requests(tables.report_requests))
     first = first.withColumn("report", F.when(F.col("valid"), route(
         F.col("entity"), F.col("data_type"), F.col("sort_key"))))
     first = materialize(first, "first_deliveries")
-    valid = first.where(F.col("valid"))
-    counts = match_counts(tables, valid)
-    judged = first.join(counts.drop("entity"), "message_id", "left")
-    candidate = (F.col("valid") & (F.col("session_rows") > 0) & F.col("report").isNotNull()
-                 & (~F.col("report").isin(*ASSESSMENT_REPORTS) | (F.col("result_rows") > 0)))
-    judged = materialize(judged, "judged")
-    built = build_reports(tables, judged.where(candidate), materialize)
-    folders, rows = stage_report_lines(built, f"{work_dir.rstrip('/')}/_work/staged")
-    judged = judged.join(rows.select("message_id", "_n"), "message_id", "left")
+    counts = match_counts(tables, first.where(F.col("valid")))
+    judged = materialize(first.join(counts.drop("entity"), "message_id", "left"), "judged")
+    grouped = judged.where(F.col("report").isin(*GROUPED_REPORTS) & (F.col("session_rows") > 0))
+    rows = (F.when(F.col("report").isin(*GROUPED_REPORTS), F.col("groups"))
+             .when(F.col("report").isin(*ASSESSMENT_REPORTS), F.col("result_rows"))
+             .when(F.col("report").isNotNull(), F.col("session_rows")))
+    counted = judged.join(grouped_report_rows(paired_rows(tables, grouped)), "message_id", "left")
+    counted = counted.withColumn("_n", F.coalesce(rows, F.lit(0)).cast("bigint"))
     outcome = (F.when(~F.col("valid"), F.lit("INVALID"))
                 .when(F.col("session_rows") == 0, F.lit("NO_DATA"))
-                .when(F.coalesce(F.col("_n"), F.lit(0)) > 0, F.lit("WRITTEN"))
+                .when(F.col("_n") > 0, F.lit("WRITTEN"))
                 .otherwise(F.lit("NO_FILE")))
-    out = judged.select("message_id", "s3_output_key", "report", outcome.alias("outcome"),
-                        F.when(outcome == "WRITTEN", F.col("_n")).otherwise(F.lit(0))
-                         .cast("bigint").alias("report_rows"), "received_at")
-    return out, folders
+    return counted.withColumn("outcome", outcome).withColumn(
+        "report_rows", F.when(F.col("outcome") == "WRITTEN", F.col("_n")).otherwise(F.lit(0)).cast("bigint")).drop(
+        "_n", "groups", "session_rows", "result_rows")
 
 
 def file_winners(outcomes: DataFrame) -> DataFrame:
@@ -316,7 +236,7 @@ def write_report_files(built: list[BuiltReport], winners: DataFrame, root: str,
     ``s3_output_key`` for the keys whose file should be written."""
     spark = winners.sparkSession
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    folders, _ = stage_report_lines(built, staging, key_col)
+    folders = stage_report_lines(built, staging, key_col)
     typed = None
     for b in built:
         t = b.headers.select(key_col).distinct().withColumn("report", F.lit(b.name))
@@ -357,9 +277,9 @@ def serve_batch(tables: Tables, root: str, reports_root: str | None = None) -> B
     root = root.rstrip("/")
     reports_root = (reports_root or root).rstrip("/")
     materialize = stored_in(root)
-    outcomes, folders = classify(tables, root)
-    outcomes = materialize(outcomes, "outcomes_with_arrival")
-    winners = file_winners(outcomes).join(outcomes.select("message_id", "report"), "message_id")
+    outcomes = materialize(classify(tables, materialize), "outcomes_with_arrival")
+    winners = outcomes.join(file_winners(outcomes).select("message_id"), "message_id", "left_semi")
+    folders = stage_report_lines(build_reports(tables, winners, materialize), f"{root}/_work/staged")
     files, failed = publish_files(folders, winners, reports_root)
     if failed:
         bad = spark.createDataFrame([(k,) for k in failed], "_failed_key string")

@@ -7,6 +7,7 @@ from markbook.operators.filters import Filters
 from markbook.plans import attendance as A
 from markbook.plans import quality as Q
 from markbook.plans import reports as R
+from markbook.plans import matching as MT
 from markbook.plans import requests as RQ
 from markbook.plans import scores as S
 from markbook.sources.tables import Tables
@@ -24,7 +25,7 @@ PLANS = {
     "latest_score": S.latest_score_per_student_subject,
     "results_without_attendance": S.results_without_attendance,
     "orphans": Q.orphan_attendance_rows,
-    "match_counts": RQ.request_match_counts,
+    "match_counts": MT.request_match_counts,
 }
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from markbook.plans import requests as Q
+from markbook.plans.matching import request_match_counts
 from markbook.sources.tables import Tables
 from tests.plain_json_requests import decode
 
@@ -75,7 +76,7 @@ def test_batch_counts_equal_requests_run_one_by_one(spark, sf_small):
     from markbook.operators.filters import Filters
     tables = Tables.load(spark, sf_small)
     routed = {r["message_id"]: r for r in Q.routed_requests(tables.report_requests).collect()}
-    counts = {r["message_id"]: r for r in Q.request_match_counts(tables).collect()}
+    counts = {r["message_id"]: r for r in request_match_counts(tables).collect()}
     assert set(counts) == set(routed)
     for mid in sorted(routed)[:12]:
         r = routed[mid]
