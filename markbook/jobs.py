@@ -9,6 +9,9 @@ fresh run folder of ``markbook.session.output_dir``.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +25,14 @@ from markbook.plans import scores as S
 from markbook.plans import reports as R
 from markbook.plans import requests as RQ
 from markbook.plans import serving as SV
+from markbook.plans import staffing as SF
+from markbook.plans import timelines as TL
 from markbook.streaming import requests as SR
 from markbook.streaming import totals as ST
 from markbook.session import new_run_dir
 from markbook.sources.snapshot import snapshot_tables
-from markbook.sources.ledger import open_entries
-from markbook.sources.csv_export import grid_records, write_grid_csv, write_report_csv
+from markbook.sources.ledger import delivery_audit, open_entries
+from markbook.sources.csv_export import grid_records, stored_reports, write_grid_csv, write_report_csv
 from markbook.sources.tables import Tables
 
 # Fixed parameters of the standing jobs below.
@@ -37,6 +42,7 @@ FALL_TERM_WINDOW = Filters.from_request(location_id=1, date="2024-10-01T00:00:00
 SPRING_FROM_MARCH = Filters.from_request(date="2025-03-01T00:00:00Z",
                                          date_end="0001-01-01T00:00:00Z")
 SUBJECT_SEVEN = Filters.from_request(subject_id=7)
+FORECAST_DAYS = (date(2025, 5, 1), date(2025, 6, 13))
 PROGRAM_TWO_FALL = Filters.from_request(program_id=2, semester_id=9, subject_id="all")
 
 
@@ -264,6 +270,34 @@ def co_attendance_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.co_attendance_groups(_tables(spark, tables_dir))
 
 
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mark and result of each student in one timeline, with minutes and absences to date."""
+    return TL.student_history(_tables(spark, tables_dir))
+
+
+def tutoring_between_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance between one test day of a student in a subject and the next, beside both scores."""
+    return TL.tutoring_between_tests(_tables(spark, tables_dir))
+
+
+# -- staffing --------------------------------------------------------------------------------
+
+def substitute_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session without a known tutor: the three most experienced tutors who are free."""
+    folder = new_run_dir(spark, "substitute_candidates")
+    return SF.substitute_candidates(_tables(spark, tables_dir), SV.stored_in(folder))
+
+
+def session_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected sessions per location and day from 2025-05-01 to 2025-06-13."""
+    return SF.session_demand_forecast(_tables(spark, tables_dir), *FORECAST_DAYS)
+
+
+def tutor_identity_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tutors entered under several ids as one person, with their sessions added up."""
+    return SF.tutor_identity_merge(_tables(spark, tables_dir))
+
+
 # -- score analytics -------------------------------------------------------------------------
 
 def normalized_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,6 +464,12 @@ def open_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_entries(result.ledger, valid)
 
 
+def report_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After serving the request table: each output key's ledger rows beside its file."""
+    folder = new_run_dir(spark, "report_delivery_audit")
+    served = SV.serve_batch(_tables(spark, tables_dir), folder)
+    return delivery_audit(served.ledger, stored_reports(spark, folder))
+
 
 # -- streams -----------------------------------------------------------------------------------
 
@@ -498,18 +538,12 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
             "assessments/group_students.csv",
             order_by=tuple(SV.FILE_ORDER["assessments_by_student"]))),
     ]
-    parts = []
-    for report, path in written:
-        text = spark.read.text(path)
-        parts.append(text.agg(F.count(F.lit(1)).alias("lines"),
-                              F.sum(F.octet_length("value") + 1).cast("bigint").alias("bytes"))
-                     .select(F.lit(report).alias("report"),
-                             F.lit(path.split("/reports/", 1)[1]).alias("s3_output_key"),
-                             "bytes", "lines"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = spark.createDataFrame([(report, path.split("/reports/", 1)[1], path) for report, path in written],
+                                  "report string, s3_output_key string, path string")
+    lines = [spark.read.option("lineSep", "\n").text(path).agg(F.count(F.lit(1)).alias("lines"))
+                  .select(F.lit(path).alias("path"), "lines") for _, path in written]
+    return (names.join(reduce(DataFrame.unionAll, lines), "path").join(stored_reports(spark, root), "s3_output_key")
+                 .select("report", "s3_output_key", "bytes", "lines"))
 
 
 # -- models --------------------------------------------------------------------------------------

@@ -64,27 +64,30 @@ def decode_requests(report_requests: DataFrame) -> DataFrame:
     The work is staged in projections (payload -> field variants -> JSON type
     and text of each field -> checks) so every field is extracted once.
     """
+    # of a key that occurs twice, the last value counts
+    report_requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = deliveries(report_requests)
     text = F.when(F.call_function("is_valid_utf8", F.col("body")), F.col("body").cast("string"))
     stage1 = d.select("message_id", "received_at", text.alias("_text"))
     trimmed = F.regexp_replace("_text", JSON_OUTER_SPACE, "")
-    # The parser ignores what follows the first value. Within an outer object
-    # whose last key no payload can know, anything after the payload is an error.
-    last = f"end_{uuid.uuid4().hex}"
-    whole = F.concat(F.lit('{"payload":'), F.col("_text"), F.lit(f',"{last}":0}}'))
+    # The parser ignores what follows the first value. In an array before a mark
+    # that no payload can know, the mark comes second only if the payload is one value.
+    mark = uuid.uuid4().hex
+    whole = F.concat(F.lit("["), F.col("_text"), F.lit(f',"{mark}"]'))
     stage2 = stage1.select("message_id", "received_at",
                            F.call_function("try_parse_json", whole).alias("_v"),
                            (trimmed.startswith("{") & trimmed.endswith("}")).alias("_braced"))
 
     def found(path: str) -> Column:
-        return F.call_function("variant_get", F.col("_v"), F.lit(f"$.{path}"))
+        return F.call_function("variant_get", F.col("_v"), F.lit(f"${path}"))
 
     stage3 = stage2.select(
         "message_id", "received_at",
-        F.coalesce(F.col("_braced") & found(last).isNotNull()
-                   & F.call_function("schema_of_variant", found("payload")).startswith("OBJECT"),
+        F.coalesce(F.col("_braced")
+                   & (F.call_function("try_variant_get", F.col("_v"), F.lit("$[1]"), F.lit("string")) == mark)
+                   & F.call_function("schema_of_variant", found("[0]")).startswith("OBJECT"),
                    F.lit(False)).alias("_object"),
-        *[found(f"payload.{f}").alias(f"_fv_{f}") for f in ALL_FIELDS])
+        *[found(f"[0].{f}").alias(f"_fv_{f}") for f in ALL_FIELDS])
 
     def kind(fv: Column) -> Column:
         schema = F.call_function("schema_of_variant", fv)

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NEEDS_QUOTES = r'[",\r\n]'
+# What a store says it can do if it joins files itself.
+CONCATENATES = "fs.capability.paths.concat"
+JOINED_AT_ONCE = 1000
 
 
 def quote_field(text: Column) -> Column:
@@ -78,23 +81,44 @@ def replace_file(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(fs_pkg.Path(src), dst_path, opts)
 
 
-def join_files(spark: SparkSession, first: str, parts: Sequence[str], dst: str) -> None:
+def join_files(spark: SparkSession, first: str, parts: Sequence[str], dst: str) -> bool:
     """Write the text ``first`` and then the bytes of ``parts``, in order, to the
-    new file ``dst``. The bytes go from stream to stream and are never held."""
+    new file ``dst``, and return whether the store joined them itself.
+
+    Stores that can concatenate files (HDFS and others) append the parts to the
+    first, in place, so no byte is read or sent; the parts are gone after that.
+    Elsewhere the bytes go from stream to stream and are never held."""
     jvm, conf = _hadoop(spark)
     path = jvm.org.apache.hadoop.fs.Path(dst)
-    out = path.getFileSystem(conf).create(path, False)
+    fs = path.getFileSystem(conf)
+    parts = [p for p in parts if fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(p)).getLen()]
+    joins = bool(parts) and fs.hasPathCapability(path, CONCATENATES)
+    out = fs.create(path, False)
     try:
         out.write(bytearray(first.encode()))
-        for part in parts:
-            source = jvm.org.apache.hadoop.fs.Path(part)
-            with_bytes = source.getFileSystem(conf).open(source)
+        for part in () if joins else parts:
+            with_bytes = fs.open(jvm.org.apache.hadoop.fs.Path(part))
             try:
                 jvm.org.apache.hadoop.io.IOUtils.copyBytes(with_bytes, out, 1 << 20, False)
             finally:
                 with_bytes.close()
     finally:
         out.close()
+    if joins:
+        concatenate(spark, fs, path, parts)
+    return joins
+
+
+def concatenate(spark: SparkSession, fs, path, parts: Sequence[str]) -> None:
+    """Let the store append ``parts`` to the file at ``path``, some thousand at a
+    time, which all stores take."""
+    jvm, _ = _hadoop(spark)
+    for start in range(0, len(parts), JOINED_AT_ONCE):
+        some = parts[start:start + JOINED_AT_ONCE]
+        array = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(some))
+        for i, part in enumerate(some):
+            array[i] = jvm.org.apache.hadoop.fs.Path(part)
+        fs.concat(path, array)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -112,6 +136,20 @@ def part_files(spark: SparkSession, folder: str) -> list[str]:
                   if s.getPath().getName().startswith("part-"))
 
 
+def stored_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The report files under ``<root>/reports``: ``s3_output_key`` and ``bytes``.
+    Spark lists large stores in tasks, and reads no file."""
+    folder = f"{root.rstrip('/')}/reports"
+    jvm, conf = _hadoop(spark)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(conf).exists(path):
+        return spark.createDataFrame([], "s3_output_key string, bytes bigint")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    within = f"/{'/'.join(folder.split('/')[-2:])}/"
+    key = F.substring("path", F.instr("path", within) + len(within), F.length("path"))
+    return files.select(key.alias("s3_output_key"), F.col("length").alias("bytes"))
+
+
 def valid_output_key(key: str | None) -> bool:
     """An output key must be relative and must not climb out of the reports folder."""
     return bool(key) and not key.startswith("/") and ".." not in key
@@ -141,8 +179,9 @@ def write_report_csv(df: DataFrame, root: str, key: str, *, order_by: Sequence[s
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     lines.select("value").write.text(f"{staging}/parts" if single_file else target)
     if single_file:
-        join_files(spark, first, part_files(spark, f"{staging}/parts"), f"{staging}/whole")
-        replace_file(spark, f"{staging}/whole", target)
+        # beside the parts, where stores that join files want it
+        join_files(spark, first, part_files(spark, f"{staging}/parts"), f"{staging}/parts/whole")
+        replace_file(spark, f"{staging}/parts/whole", target)
     else:
         join_files(spark, first, [], f"{target}/part-00000")
     remove_own_folder(spark, staging)

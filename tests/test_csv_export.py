@@ -10,7 +10,8 @@ from markbook import jobs
 from markbook.operators.extracts import tutor_sessions
 from markbook.operators.filters import Filters
 from markbook.plans import reports as R
-from markbook.sources.csv_export import grid_records, render_line, write_grid_csv, write_report_csv
+from markbook.sources.csv_export import (JOINED_AT_ONCE, concatenate, grid_records, render_line, stored_reports,
+                                         write_grid_csv, write_report_csv)
 from markbook.sources.tables import Tables
 
 
@@ -92,7 +93,7 @@ def test_export_holds_the_rows_of_all_locations(spark, sf_small):
     sessions = tutor_sessions(tables)
     # a field may hold line breaks, which the file keeps
     log = R.tutor_session_log_from(sessions)
-    log = log.select(F.explode(F.split(render_line(log), r"\r\n|\r|\n")))
+    log = log.select(F.explode(F.split(render_line(log), "\n")))
     assert lines == {name: 1 + rows.count() for name, rows in {
         "tutor_session_log": log,
         "tutor_attendance_summary": R.tutor_summary_grid_from(sessions).rows,
@@ -100,3 +101,27 @@ def test_export_holds_the_rows_of_all_locations(spark, sf_small):
         "student_attendance_summary": R.student_attendance_summary(tables).rows,
         "assessment_log": R.assessment_log(tables),
         "assessments_by_student": R.assessments_by_student(tables)}.items()}
+
+
+def test_stores_that_join_files_get_all_parts_in_order(spark):
+    class Store:
+        def __init__(self):
+            self.calls = []
+
+        def concat(self, target, parts):
+            self.calls.append((target, [p.getName() for p in parts]))
+
+    store, parts = Store(), [f"/staging/part-{i:05d}" for i in range(JOINED_AT_ONCE + 3)]
+    concatenate(spark, store, "whole", parts)
+    assert [target for target, _ in store.calls] == ["whole", "whole"]
+    assert [f"/staging/{p}" for _, some in store.calls for p in some] == parts
+
+
+def test_stored_reports_are_listed_with_their_sizes(spark, tmp_path):
+    assert stored_reports(spark, str(tmp_path)).count() == 0
+    df = spark.createDataFrame([("a\r\nb é",)], "n string")
+    for key in ("x.csv", "deep/er/two words+%20é.csv"):
+        write_report_csv(df, str(tmp_path), key)
+    size = len('n\n"a\r\nb é"\n'.encode())
+    assert {tuple(r) for r in stored_reports(spark, f"{tmp_path}/").collect()} == {
+        ("x.csv", size), ("deep/er/two words+%20é.csv", size)}

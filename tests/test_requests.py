@@ -92,9 +92,23 @@ def test_batch_counts_equal_requests_run_one_by_one(spark, sf_small):
             assert (counts[mid]["session_rows"], counts[mid]["result_rows"]) == (n, m), mid
 
 
-def test_text_after_the_object_is_malformed(spark):
-    good = '{"entity":"tutor","s3_output_key":"a.csv","date":"0001-01-01T00:00:00Z"}'
-    bodies = [good, f" {good}\n", good + ' {"x":1}', good + "{}", f"{good},{good}", f'{good},"end":0}}', f"[{good}]", good[:-1]]
+def _valid(spark, bodies: list[str]) -> list[int]:
     rows = [(i, dt.datetime(2025, 1, 1), b.encode()) for i, b in enumerate(bodies)]
     df = spark.createDataFrame(rows, "message_id long, received_at timestamp_ntz, body binary")
-    assert sorted(r["message_id"] for r in Q.decode_requests(df).where("valid").collect()) == [0, 1]
+    return sorted(r["message_id"] for r in Q.decode_requests(df).where("valid").collect())
+
+
+def test_text_after_the_object_is_malformed(spark):
+    good = '{"entity":"tutor","s3_output_key":"a.csv","date":"0001-01-01T00:00:00Z"}'
+    bodies = [good, f" {good}\n", good + ' {"x":1}', good + "{}", f"{good},{good}", f'{good},"end":0}}', f"[{good}]", good[:-1],
+              f'{good},"x":{{}}', f"{good}],[{good}", f'{good},"x"],{{}}', f'{good},"a"]}}']
+    assert _valid(spark, bodies) == [0, 1] == [i for i, b in enumerate(bodies) if decode(b.encode())]
+
+
+def test_the_last_of_equal_keys_counts(spark):
+    # made-up payloads that name a key twice
+    date = '"date":"0001-01-01T00:00:00Z"'
+    bodies = [f'{{"entity":"parent","entity":"tutor","s3_output_key":"a",{date}}}',
+              f'{{"entity":"tutor","entity":"parent","s3_output_key":"a",{date}}}',
+              f'{{"entity":"tutor","s3_output_key":"../a","s3_output_key":"a",{date}}}']
+    assert _valid(spark, bodies) == [0, 2] == [i for i, b in enumerate(bodies) if decode(b.encode())]
