@@ -6,9 +6,9 @@ parts: normaliser, the metaspace marker for spaces, a unigram model with its
 scores or a BPE model whose merges follow from them, and single bytes for
 characters that have no piece. Batches are encoded on several threads.
 
-Everything encoded is also encoded by the sentencepiece library and compared;
-where the two differ, sentencepiece's ids stand. Decoding is tried in the same
-place. With distinct words encoded once, both cost little.
+Everything encoded is also encoded by the sentencepiece library and compared, and
+decoding is tried in the same place. With distinct words encoded once, both cost
+little. Texts for which either fails are marked.
 """
 
 from __future__ import annotations
@@ -138,8 +138,8 @@ class PieceCodec:
         ids = [e.ids for e in self.tokenizer.encode_batch(batch, add_special_tokens=False)]
         expected = self.other.encode(batch, num_threads=self.threads)
         self.differing += sum(a != b for a, b in zip(ids, expected))
-        self.inexact += sum(a != b for a, b in zip(self.decode(expected), batch))
-        return expected
+        self.inexact += sum(a != b for a, b in zip(self.decode(ids), batch))
+        return ids
 
     def encoded(self, column: pa.LargeStringArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Row ranges (from, to), their ids in a row and where each text's begin."""
@@ -161,14 +161,15 @@ def _codec(data: bytes, threads: int) -> PieceCodec:
 
 
 def with_pieces(documents: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
-    """``documents`` with the columns ``piece_ids``, ``n_pieces`` and ``exact``
-    (whether decoding the ids gives the text back); columns that are called so
-    are replaced. Null and empty texts have no ids and are exact."""
+    """``documents`` with the columns ``piece_ids``, ``n_pieces``, ``exact``
+    (whether decoding the ids gives the text back) and ``agrees`` (whether the
+    sentencepiece library gives the same ids); columns that are called so are
+    replaced. Null and empty texts have no ids, are exact and agree."""
     with open(model_file, "rb") as file:
         data = file.read()
-    kept = documents.drop("piece_ids", "n_pieces", "exact")
+    kept = documents.drop("piece_ids", "n_pieces", "exact", "agrees")
     schema = kept.select("*", F.array(F.lit(0)).alias("piece_ids"), F.lit(0).cast("long").alias("n_pieces"),
-                         F.lit(True).alias("exact")).schema
+                         F.lit(True).alias("exact"), F.lit(True).alias("agrees")).schema
     at = kept.columns.index(text_column)
     threads = int(documents.sparkSession.sparkContext.getConf().get("spark.task.cpus", "1"))
 
@@ -177,14 +178,16 @@ def with_pieces(documents: DataFrame, model_file: str, text_column: str = "text"
         for batch in batches:
             column = texts(batch.column(at))
             for start, end, ids, begins in codec.encoded(column):
-                exact = [True] * (end - start)
-                if codec.inexact:  # some word was, here or before; now each text tells
-                    cuts = begins.tolist()
-                    decoded = codec.decode([ids[a:b].tolist() for a, b in zip(cuts, cuts[1:])])
-                    exact = [a == b for a, b in zip(decoded, column.slice(start, end - start).to_pylist())]
+                exact = agrees = [True] * (end - start)
+                if codec.inexact or codec.differing:  # some word was, here or before; now each text tells
+                    cuts, own = begins.tolist(), column.slice(start, end - start).to_pylist()
+                    found = [ids[a:b].tolist() for a, b in zip(cuts, cuts[1:])]
+                    exact = [a == b for a, b in zip(codec.decode(found), own)]
+                    agrees = [a == b for a, b in zip(codec.other.encode(own, num_threads=threads), found)]
                 lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(start, end - start).columns, lists, pa.array(np.diff(begins)), pa.array(exact)],
-                    names=[*batch.schema.names, "piece_ids", "n_pieces", "exact"])
+                    [*batch.slice(start, end - start).columns, lists, pa.array(np.diff(begins)), pa.array(exact),
+                     pa.array(agrees)],
+                    names=[*batch.schema.names, "piece_ids", "n_pieces", "exact", "agrees"])
 
     return kept.mapInArrow(encoded, schema)

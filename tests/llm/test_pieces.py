@@ -54,6 +54,18 @@ def test_table(corpus):
     other = SentencePieceProcessor(model_file=tokenizer_file(MODEL))
     assert all(got[i]["piece_ids"] == other.encode(t or "") and got[i]["n_pieces"] == len(got[i]["piece_ids"])
                for i, t in enumerate(texts))
+    assert all(r["agrees"] for r in got.values())
     # the marker itself stands for a space
     assert [i for i in got if not got[i]["exact"]] == [len(texts) - 1]
     assert with_pieces(docs.where("false"), tokenizer_file(MODEL)).count() == 0
+
+
+def test_differences_between_the_libraries_are_counted():
+    class Other:
+        def encode(self, batch, num_threads=1):
+            return [[7] if "odd" in text else ids for text, ids in zip(batch, real.encode(batch))]
+
+    with open(tokenizer_file(MODEL), "rb") as file:
+        codec = PieceCodec(file.read())
+    real, codec.other = codec.other, Other()
+    assert codec.encode(["an odd text", "another"]) == real.encode(["an odd text", "another"]) and codec.differing == 1
