@@ -47,8 +47,8 @@ class TokenFiles:
         """Encode every text whole, put the id ``end`` after each, and write
         the files. A null text counts as an empty one; a null document id is
         written as the smallest number and comes first; rows with equal ids
-        follow in the order of their texts. Strings of special tokens are
-        ordinary text."""
+        follow in the order of their texts. A special token's string in a text
+        becomes that token, as the library does it."""
         with open(tokenizer_file) as file:
             definition = file.read()
         folder = new_run_dir(documents.sparkSession, "token-files")
@@ -78,7 +78,6 @@ class TokenFiles:
 def _encoder(definition: str) -> WordEncoder:
     """Kept by a worker from task to task, with the words that it knows."""
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     # byte-level vocabularies write a space as this letter
     opens = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(tokenizer.get_vocab_size())])
     return WordEncoder(lambda xs: [e.ids for e in tokenizer.encode_batch(xs, add_special_tokens=False)], opens)

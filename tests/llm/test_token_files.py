@@ -37,9 +37,8 @@ def test_files_hold_what_the_tokenizer_gives(corpus):
     words = ["Über", "it's", "5,000", "x.", "<|endoftext|>", "a\tb", "日本", "\n", "😀"]
     rows = [(i * 3, " ".join(rng.choice(words) for _ in range(rng.randrange(60)))) for i in range(150)]
     rows += [(1, None), (2, ""), (4, "  two  spaces \n\n here "), (5, "a  b"), (7, "very long " * 40_000),
-             (None, "no id"), (8, "same id"), (8, "same id, later")]
+             (None, "no id"), (10, "a <|endoftext|> b"), (11, "x<|endoftext|>y <|endoftext|>"), (8, "same id"), (8, "same id, later")]
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want, start = [], 0
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0], r[1])):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
