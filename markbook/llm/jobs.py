@@ -78,7 +78,7 @@ def piece_ids(spark: SparkSession, tables_dir: str, model_file: str | None = Non
     """Encode every document with a SentencePiece model and decode it again."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     model_file = model_file or tokenizer_file("piece_bpe_32k.model")
-    return with_pieces(documents, model_file).select("doc_id", "n_pieces", "exact", "piece_ids")
+    return with_pieces(documents, model_file).select("doc_id", "n_pieces", "exact", "agrees", "piece_ids")
 
 
 def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -91,9 +91,9 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = No
 def mixing_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight documents so that sources, languages and topics all meet their
     flattened shares of the tokens, and draw a sample by these weights."""
-    documents = with_topics(table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text"))
-    labelled = stored(documents.withColumn("tokens", word_count("text")).drop("text"), "mixing-labels")
-    return with_mix(labelled, ["source", "lang", "topic"], F.col("tokens"))
+    documents = table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text",
+                                                             word_count("text").alias("tokens"))
+    return with_mix(with_topics(documents, keep_text=False), ["source", "lang", "topic"], F.col("tokens"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

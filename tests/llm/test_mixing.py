@@ -25,7 +25,7 @@ def shares(df, label: str, weight) -> dict:
 
 def test_weights_meet_flattened_targets(labelled):
     mixed = with_mix(labelled.withColumn("selected", F.lit("mine")), ["source", "lang"], F.col("tokens"), power=0.5, keep=0.5)
-    assert mixed.count() == 3000 and mixed.columns[-2:] == ["probability", "selected"]
+    assert mixed.count() == 3000 and mixed.columns[-3:] == ["gap", "probability", "selected"]
     for label in ("source", "lang"):
         was = {k: v**0.5 for k, v in shares(labelled, label, F.col("tokens")).items()}
         want = {k: v / sum(was.values()) for k, v in was.items()}
@@ -36,6 +36,33 @@ def test_weights_meet_flattened_targets(labelled):
     assert kept[0] == pytest.approx(0.5, abs=1e-3) and kept[1] <= 1
 
 
+def by_hand(cells: dict, targets: list[dict], keep: float, rounds: int) -> dict:
+    """Probability of each cell (a tuple of values) after many rounds of raking."""
+    total, p = keep * sum(cells.values()), dict.fromkeys(cells, keep)
+    for _ in range(rounds):
+        for i, target in enumerate(targets):
+            now = {v: sum(n * p[c] for c, n in cells.items() if c[i] == v) for v in target}
+            p = {c: min(1.0, p[c] * target[c[i]] * total / now[c[i]]) for c in cells}
+    return p
+
+
+def test_matches_a_plain_loop(spark, labelled):
+    docs = labelled.withColumn("_counts", F.lit("mine")).withColumn("_words", F.lit("mine"))
+    goals = [{"web": 0.2, "books": 0.3, None: 0.5}, {"en": 0.4, "de": 0.6}]  # more nulls than there are
+    tables = {name: spark.createDataFrame(list(goal.items()), "value string, share double")
+              for name, goal in zip(("source", "lang"), goals)}
+    rows = with_mix(docs, ["source", "lang"], F.col("tokens"), keep=0.6, targets=tables).collect()
+    cells: dict = {}
+    for r in rows:
+        cells[r["source"], r["lang"]] = cells.get((r["source"], r["lang"]), 0) + r["tokens"]
+    want = by_hand(cells, goals, 0.6, 300)
+    assert all(r["probability"] == pytest.approx(want[r["source"], r["lang"]], abs=5e-3) for r in rows)
+    total = 0.6 * sum(cells.values())
+    reached = sum(n * want[c] for c, n in cells.items() if c[0] is None) / total
+    assert all(r["gap"] == pytest.approx(0.5 - reached, abs=5e-3) for r in rows if r["source"] is None)
+    assert {(r["_counts"], r["_words"]) for r in rows} == {("mine", "mine")}
+
+
 def test_rare_values_are_taken_whole(spark, labelled):
     target = spark.createDataFrame([("en", 0.1), ("de", 0.9)], "value string, share double")
     mixed = with_mix(labelled, ["lang"], F.col("tokens"), keep=0.8, targets={"lang": target})
@@ -54,7 +81,7 @@ def test_given_targets(spark, labelled):
 
 def test_topics_and_odd_rows(corpus):
     docs = corpus(["river boat water"] * 30 + ["stock price market"] * 30 + [None, "", "word " * 200_000])
-    got = with_topics(docs.withColumn("topic", F.lit("mine")), topics=3).toPandas().set_index("doc_id")["topic"].sort_index()
+    got = with_topics(docs.withColumn("topic", F.lit("mine")).withColumn("words", F.lit(1)), topics=3).toPandas().set_index("doc_id")["topic"].sort_index()
     assert len(got) == 63 and got[:30].nunique() == 1 and got[30:60].nunique() == 1 and got[0] != got[30]
     assert with_topics(docs.where("false")).count() == 0
     mixed = with_mix(docs, ["source", "lang"], word_count("text"))
