@@ -9,8 +9,9 @@ Stages run in order, each on all that the one before it kept:
    their target shares of the tokens.
 5. pieces: what is left is encoded with a SentencePiece model.
 
-All but the last return the columns of ``documents``. Rows with null texts or
-labels pass through all stages as the stages' operators define.
+All but the last return the columns of ``documents``, whatever they are called.
+Rows with null texts or labels pass through all stages as the stages' operators
+define.
 """
 
 from __future__ import annotations
@@ -28,35 +29,51 @@ from markbook.llm.stages import stored
 from markbook.llm.topics import with_topics
 
 
+def apart(docs: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns and ``text``, and all but the text in ``document``,
+    where no operator's own columns can take their place."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
+    return docs.select(others, *needed, "text")
+
+
+def together(parts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, from what ``apart`` made of them."""
+    return parts.select(*[F.col("text") if c == "text" else F.col(f"document.`{c}`").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the threshold, by a model of the labelled ones."""
     model = toxicity_model(docs, table(spark, sf_dir, "labels"))
-    scored = toxicity.with_toxicity(docs, model, score="_toxicity")
-    return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    return together(toxicity.with_toxicity(apart(docs), model).where(F.col("score") < toxicity.THRESHOLD), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that at least five of them share, and with
     ``n_chars`` of what is left."""
-    cleaned = without_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return cleaned.select(docs.columns)
+    cleaned = together(without_shared_lines(apart(docs, "doc_id")), docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles,
     the one with the smallest id. Repeated rows stay once; rows without an id
     stay if one of them would."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-                .dropDuplicates(["doc_id", "text"]))
+    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    # by id, so that what the join has dealt out needn't be dealt again
+    known = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    unknown = (docs.where(F.col("doc_id").isNull())
+                   .join(kept.where(F.col("doc_id").isNull()), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi"))
+    return known.select(docs.columns).unionByName(unknown.dropDuplicates(["text"]))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics meet their
     flattened shares of the words."""
-    labelled = stored(with_topics(docs), "mixing-topics")
-    drawn = with_mix(labelled, ["source", "lang", "topic"], word_count("text"))
-    return drawn.where("selected").select(docs.columns)
+    labelled = with_topics(apart(docs, "doc_id", "source", "lang").withColumn("tokens", word_count("text")))
+    drawn = with_mix(labelled, ["source", "lang", "topic"], F.col("tokens"))
+    return together(drawn.where("selected"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
