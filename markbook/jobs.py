@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from markbook.operators.extracts import student_assessments, student_sessions, tutor_sessions
 from markbook.operators.filters import Filters
 from markbook.plans import attendance as A
+from markbook.plans import comparison as C
 from markbook.plans import matching as MT
 from markbook.plans import models as M
+from markbook.plans import occupancy as O
 from markbook.plans import quality as Q
+from markbook.plans import release as RL
 from markbook.plans import scores as S
 from markbook.plans import reports as R
 from markbook.plans import requests as RQ
@@ -32,7 +35,8 @@ from markbook.streaming import totals as ST
 from markbook.session import new_run_dir
 from markbook.sources.snapshot import snapshot_tables
 from markbook.sources.ledger import delivery_audit, open_entries
-from markbook.sources.csv_export import grid_records, stored_reports, write_grid_csv, write_report_csv
+from markbook.sources.csv_export import (grid_records, remove_own_folder, stored_reports, write_grid_csv,
+                                         write_report_csv)
 from markbook.sources.tables import Tables
 
 # Fixed parameters of the standing jobs below.
@@ -398,6 +402,33 @@ def tutor_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+# -- students and places compared -------------------------------------------------------------
+
+def location_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and day: the most sessions and students there at one moment."""
+    return O.location_peak_load(_tables(spark, tables_dir))
+
+
+def student_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students by the month they started in, and how many still attend in each later one."""
+    return A.student_retention_cohorts(_tables(spark, tables_dir))
+
+
+def comparable_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's mean score freed from how hard their tests were; writes each test's ease."""
+    tables = _tables(spark, tables_dir)
+    return C.comparable_scores(tables, _materialize(spark, C.ease_of_tests(tables), "ease_of_tests"))
+
+
+def research_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance and results per student, written without ids and with rare students' places withheld."""
+    folder = new_run_dir(spark, "research_release")
+    figures = SV.stored_in(folder)(RL.student_figures(_tables(spark, tables_dir)), "figures")
+    RL.withheld(figures).write.parquet(f"{folder}/release")
+    remove_own_folder(spark, f"{folder}/_work")
+    return spark.read.parquet(f"{folder}/release")
+
+
 # -- report requests ---------------------------------------------------------------------------
 
 def request_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,6 +502,12 @@ def report_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_audit(served.ledger, stored_reports(spark, folder))
 
 
+def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered reports that later sessions have made out of date, with the rows each lacks."""
+    folder = new_run_dir(spark, "stale_reports")
+    return SV.stale_reports(_tables(spark, tables_dir), SV.stored_in(folder))
+
+
 # -- streams -----------------------------------------------------------------------------------
 
 def report_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -228,3 +228,19 @@ def co_attendance_groups(tables: Tables) -> DataFrame:
     comps = connected_components(tables.session_students, "student_id", "session_id")
     return comps.select("student_id", F.col("component").alias("group_id"),
                         F.col("size").alias("group_size"))
+
+
+def student_retention_cohorts(tables: Tables) -> DataFrame:
+    """Per cohort (the students first present in a month) and month in which any of
+    them is present: the cohort's size, how many are present, and their share.
+
+    A student's months are few, as the calendar bounds them, so one aggregation
+    finds both the first and all others."""
+    present = student_sessions(tables).where(_not_absent() & F.col("session_date").isNotNull())
+    months = present.groupBy("id").agg(F.collect_set(month_start("session_date")).alias("months"))
+    active = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+                    .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_students")))
+    # all of a cohort are present in its own month
+    size = F.max("active_students").over(Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "month", size.alias("cohort_size"), "active_students",
+                         (F.col("active_students") / size).alias("retention"))

@@ -27,7 +27,8 @@ from py4j.protocol import Py4JJavaError
 from markbook.operators.extracts import student_assessments, student_sessions, tutor_sessions
 from markbook.operators.grid import DayGrid
 from markbook.plans import reports as R
-from markbook.plans.matching import match_counts, selected_rows, selected_sessions
+from markbook.plans.matching import (match_counts, newer_matches, result_dims, selected_rows, selected_sessions,
+                                     student_session_dims, tutor_dims)
 from markbook.plans.requests import (ASSESSMENT_REPORTS, decode_requests, deliveries, first_deliveries,
                                      route)
 from markbook.sources.csv_export import (header_line, part_files, quote_field, remove_own_folder,
@@ -206,6 +207,22 @@ def file_winners(outcomes: DataFrame) -> DataFrame:
     return best.select("s3_output_key", F.col("_w.message_id").alias("message_id"))
 
 
+def stale_reports(tables: Tables, materialize) -> DataFrame:
+    """Files that stand after serving all requests and lack rows by now: those of
+    session days after the day on which the request came."""
+    outcomes = materialize(classify(tables, materialize), "outcomes_with_arrival")
+    standing = (outcomes.join(file_winners(outcomes).select("message_id"), "message_id", "left_semi")
+                        .withColumn("built_on", F.to_date("received_at")))
+    is_tutor, of_result = F.col("entity") == "tutor", F.col("report").isin(*ASSESSMENT_REPORTS)
+    subject = F.col("subject_id")
+    newer = (newer_matches(standing.where(is_tutor), tutor_dims(tables), subject)
+             .unionByName(newer_matches(standing.where(~is_tutor & ~of_result), student_session_dims(tables),
+                                        F.when(~F.col("subject_all"), subject)))
+             .unionByName(newer_matches(standing.where(of_result), result_dims(tables), subject)))
+    return standing.join(newer, "message_id").select(
+        "s3_output_key", "message_id", "report", "received_at", "newer_rows", "newest_day")
+
+
 def publish_files(folders: dict[str, str], winners: DataFrame, root: str, *,
                   key_col: str = "message_id") -> tuple[int, list[str]]:
     """Move each winner's staged file to ``<root>/reports/<s3_output_key>``.
