@@ -8,7 +8,10 @@ extension of two places is found by binary search.
 A fingerprint holds the length and hash of the whole text, and a sample of the
 hashes of its spans of ``SPAN`` code points: the lowest ones, so that
 equal spans are sampled alike wherever they stand. How alike two fingerprints
-are estimates the part of the texts' spans that both have.
+are estimates the part of the texts' spans that both have. An edit of a short text
+leaves few long spans as they were, so texts of less than ``SHORT_TEXT`` code
+points have a sample of spans of ``SHORT_SPAN`` too, by which they are compared
+with each other.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from markbook.llm.columns import texts
 from markbook.llm.order import in_blocks
 
 SPAN, SAMPLE = 24, 64
+SHORT_SPAN, SHORT_TEXT = 4, 400
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 715_827_883)
 
@@ -98,27 +102,35 @@ class PrefixHashes:
                 high = middle - 1
         return low
 
-    def fingerprint(self) -> str:
-        """Length, hash and sample in hexadecimal digits."""
-        order = self.spans(SPAN) if self.length > SPAN else np.array(
+    def sample(self, length: int) -> str:
+        """The lowest hashes of the spans of ``length`` code points, or that of a
+        shorter text, in hexadecimal digits."""
+        order = self.spans(length) if self.length > length else np.array(
             [self.span(0, self.length)[0]] if self.length else [], np.uint64)
         order = order.astype(np.uint32) * np.uint32(0x9E3779B1)  # one to one, and spread evenly
         few = np.unique(np.partition(order, 4 * SAMPLE)[:4 * SAMPLE] if len(order) > 4 * SAMPLE else order)
         if len(few) < SAMPLE:  # many repeated spans
             few = np.unique(order)
+        return few[:SAMPLE].astype(">u4").tobytes().hex()
+
+    def fingerprint(self) -> str:
+        """Length, hash and samples in hexadecimal digits."""
         one, two = self.span(0, self.length)
-        return f"{self.length:x}.{one:08x}{two:08x}.{few[:SAMPLE].astype('>u4').tobytes().hex()}"
+        samples = [self.sample(n) for n in ((SPAN, SHORT_SPAN) if self.length < SHORT_TEXT else (SPAN,))]
+        return ".".join([f"{self.length:x}", f"{one:08x}{two:08x}", *samples])
 
 
 def likeness(left: str, right: str) -> float:
     """About the part of the spans of two texts that both have, from their
-    fingerprints: 1 for equal texts, about a half when half of each is new."""
+    fingerprints: 1 for equal texts, about a half when half of each is new.
+    Different texts that share no span of ``SHORT_SPAN`` code points have 0."""
     if left == right:
         return 1.0
-    a, b = (np.frombuffer(bytes.fromhex(x.rpartition(".")[2]), ">u4") for x in (left, right))
-    lowest = np.unique(np.concatenate([a, b]))[:SAMPLE]
+    samples = list(zip(left.split(".")[2:], right.split(".")[2:]))
+    a, b = (np.frombuffer(bytes.fromhex(x), ">u4") for x in samples[-1])  # the shortest spans that both have
     if not len(a) or not len(b):
         return 0.0
+    lowest = np.unique(np.concatenate([a, b]))[:SAMPLE]
     shared = np.isin(lowest, a).astype(int) @ np.isin(lowest, b) / len(lowest)
     return float(2 * shared / (1 + shared))
 

@@ -48,3 +48,25 @@ def test_likeness(corpus):
     assert all(1500 <= rows[i]["unchanged"] < 1510 for i in range(29))
     assert rows[30]["fingerprint"] == rows[31]["fingerprint"] and rows[30]["near_next"] == 1
     assert likeness(PrefixHashes("").fingerprint(), PrefixHashes("x").fingerprint()) == 0
+
+
+def part_shared(a: str, b: str, length: int) -> float:
+    """What likeness estimates, from all spans of both texts."""
+    x, y = ({t[i:i + length] for i in range(max(1, len(t) - length + 1))} for t in (a, b))
+    return 2 * len(x & y) / (len(x | y) + len(x & y))
+
+
+def test_likeness_of_short_texts():
+    rng = random.Random(9)
+    words = ["".join(rng.choice("aeioubcdlmnrst") for _ in range(rng.randrange(2, 9))) for _ in range(3000)]
+    for size in (12, 20, 30, 46, 60, 100, 200, 399, 400, 500):
+        scores = []
+        for _ in range(30):
+            text, other = (" ".join(rng.choices(words, k=size))[:size] for _ in range(2))
+            edited = text[:size - size // 2] + other[:size // 2]
+            prints = [PrefixHashes(t).fingerprint() for t in (text, edited, other)]
+            scores.append((likeness(*prints[:2]), likeness(prints[0], prints[2])))
+            if size <= 30:  # all spans are in the sample
+                assert abs(scores[-1][0] - part_shared(text, edited, 4)) < 1e-9
+        near, far = zip(*scores)
+        assert min(near) > 0.15 and sum(near) / 30 > 0.25 and sum(far) / 30 < 0.1, size
