@@ -3,7 +3,8 @@
 A word is the bag of its character n-grams, each with a small embedding. The
 embeddings of a passage are averaged and feed a linear softmax; embeddings and
 softmax are trained jointly. Misspelled or inflected insults that no training
-text holds still share most n-grams with those that were seen.
+text holds still share most n-grams with those that were seen. The longest n-grams
+are nearly whole words, which matters where few labelled texts are toxic.
 
 A few insults in a long text would vanish in the average over all its words,
 so a text is cut into passages of a few words and scored by its worst one.
@@ -116,7 +117,7 @@ def _subwords(words: list[str], grams: tuple[int, ...], buckets: int) -> tuple[n
 
 
 def fit(column: pa.Array, toxic: np.ndarray, *, buckets: int = 1 << 17, dimensions: int = 8,
-        grams: tuple[int, ...] = (3, 4, 5), passage: int = 3, rounds: int = 40,
+        grams: tuple[int, ...] = tuple(range(3, 11)), passage: int = 3, rounds: int = 40,
         rate: float = 1.0, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax jointly on whole texts labelled 0 or 1.
 

@@ -52,8 +52,8 @@ def test_held_out_labels(spark):
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     rows = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
     toxic = rows["toxic"] == 1
-    # from some 300 toxic texts in four languages; ten times as many give 0.99 and 0.005
-    assert (rows["predicted"][toxic] == 1).mean() > 0.78
+    # from some 300 toxic texts in four languages
+    assert (rows["predicted"][toxic] == 1).mean() > 0.9
     assert (rows["predicted"][~toxic] == 1).mean() < 0.03
     ranks = rows["score"].rank()
     area = (ranks[toxic].mean() - (toxic.sum() + 1) / 2) / (~toxic).sum()
