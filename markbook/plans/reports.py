@@ -19,9 +19,8 @@ forms build one report for one request.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from markbook.operators.extracts import (NO_FILTERS, student_assessments, studen
                                          tutor_sessions)
 from markbook.operators.filters import Filters, drop_null_keys
 from markbook.operators.grid import DayGrid, calendar_bounds, cells_map, joined_marks, repeated_mark
+from markbook.session import new_run_dir
 from markbook.sources.tables import Tables
 
 # Display headers of the tutor session log, in report order (extract column -> header).
@@ -79,14 +79,12 @@ def display_headers(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFr
     return df.withColumnsRenamed(dict(mapping))
 
 
-def _share_for_calendar(per_day: DataFrame, by: Sequence[str]) -> list[DataFrame]:
-    """A single report probes its calendar bounds with one small action before
-    widening; caching the per-(group, day) aggregate lets that probe and the
-    report share one pass over the extract. Reports split by request join
-    their calendars lazily and need no cache."""
-    if by:
-        return []
-    return [per_day.persist(StorageLevel.MEMORY_AND_DISK)]
+def stored_days(per_day: DataFrame) -> DataFrame:
+    """The totals per group and day of a grouped report, kept in a run folder: its
+    calendar, its rows and its file then share one pass over the extract."""
+    folder = new_run_dir(per_day.sparkSession, "day-totals")
+    per_day.write.parquet(folder)
+    return per_day.sparkSession.read.parquet(folder)
 
 
 # -- tutor reports ---------------------------------------------------------------------------
@@ -98,8 +96,9 @@ def tutor_session_log_from(extract: DataFrame, by: Sequence[str] = ()) -> DataFr
     return display_headers(conform_columns(extract, [*by, *cols], TUTOR_LOG_TYPES), TUTOR_LOG_HEADERS)
 
 
-def tutor_summary_grid_from(extract: DataFrame, by: Sequence[str] = ()) -> DayGrid:
-    """Grouped tutor report.
+def tutor_summary_grid_from(extract: DataFrame, by: Sequence[str] = (), *,
+                            store: Callable[[DataFrame], DataFrame] = stored_days) -> DayGrid:
+    """Grouped tutor report; ``store`` keeps its totals per day.
 
     Totals per (first name, last name, tutor id, program name), rows with a null
     key left out: students reported (sum, nulls as 0), the substitute flag and
@@ -114,13 +113,12 @@ def tutor_summary_grid_from(extract: DataFrame, by: Sequence[str] = ()) -> DayGr
                    .agg(F.sum("student_count").alias("_students"),
                         F.count("session_id").alias("_sessions"),
                         F.bool_or("substitute").alias("_substitute")))
-    cached = _share_for_calendar(per_day, by)
-    per_day = cached[0] if cached else per_day
+    per_day = store(per_day)
     bounds = calendar_bounds(per_day, "day", by)
     joined = join_tutor_grid(tutor_totals(per_day, by), tutor_day_grid(per_day, by), by)
     columns = TUTOR_TOTAL_KEYS + TUTOR_TOTALS
     return DayGrid(joined.select(*by, *columns, "cells"), bounds, by, columns,
-                   TUTOR_TOTAL_KEYS, TUTOR_FILL, cached)
+                   TUTOR_TOTAL_KEYS, TUTOR_FILL)
 
 
 def tutor_totals(per_day: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -158,12 +156,6 @@ def tutor_attendance_summary(tables: Tables, filters: Filters) -> DayGrid:
     return tutor_summary_grid_from(tutor_sessions(tables, filters, require_filter=True))
 
 
-def tutor_attendance_summary_long(tables: Tables, filters: Filters) -> DataFrame:
-    """The grouped tutor report in long form, ordered as delivered."""
-    grid = tutor_attendance_summary(tables, filters)
-    return grid.long().orderBy(*TUTOR_TOTAL_KEYS, "day")
-
-
 def tutor_program_totals(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
     """Per tutor and program over the selected sessions: students reported, the
     substitute flag and sessions taught (the grouped tutor report's totals)."""
@@ -188,8 +180,9 @@ def student_session_log_from(extract: DataFrame, by: Sequence[str] = ()) -> Data
 
 
 def student_summary_grid_from(extract: DataFrame, by: Sequence[str] = (), *,
-                              cross_program: bool = False) -> DayGrid:
-    """Grouped student attendance report.
+                              cross_program: bool = False,
+                              store: Callable[[DataFrame], DataFrame] = stored_days) -> DayGrid:
+    """Grouped student attendance report; ``store`` keeps its totals per day.
 
     Groups are (id, first name, last name, subject, program name), rows with a
     null key left out. Totals: minutes (nulls as 0), absences, and
@@ -209,13 +202,12 @@ def student_summary_grid_from(extract: DataFrame, by: Sequence[str] = (), *,
                      F.count_if(F.coalesce("absent", F.lit(False))).alias("_absent"),
                      F.count(F.lit(1)).alias("_rows"),
                      joined_marks("session_date", "session_id", "_mark").alias("_cell")))
-    cached = _share_for_calendar(all_days, by)
-    all_days = cached[0] if cached else all_days
+    all_days = store(all_days)
     bounds = calendar_bounds(all_days, "day", by)
     per_day = drop_null_keys(all_days, STUDENT_KEYS)
     groups = student_totals_and_grid(per_day, by)
     rows_out, columns, order = join_student_grid(groups, by, cross_program=cross_program)
-    return DayGrid(rows_out, bounds, by, columns, order, STUDENT_FILL, cached)
+    return DayGrid(rows_out, bounds, by, columns, order, STUDENT_FILL)
 
 
 def student_totals_and_grid(per_day: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -18,9 +18,10 @@ the facts:
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
@@ -31,7 +32,7 @@ from markbook.plans.matching import (match_counts, newer_matches, result_dims, s
                                      student_session_dims, tutor_dims)
 from markbook.plans.requests import (ASSESSMENT_REPORTS, decode_requests, deliveries, first_deliveries,
                                      route)
-from markbook.sources.csv_export import (header_line, part_files, quote_field, remove_own_folder,
+from markbook.sources.csv_export import (as_one_file, header_line, part_files, quote_field, remove_own_folder,
                                          render_line, render_value, replace_file)
 from markbook.sources.ledger import update_report_status, write_ledger_snapshot
 from markbook.sources.tables import Tables
@@ -39,6 +40,9 @@ from markbook.sources.tables import Tables
 GROUPED_REPORTS = ("tutor_attendance_summary", "student_attendance_summary")
 OUTCOME_COLUMNS = ["message_id", "s3_output_key", "report", "outcome", "report_rows"]
 
+# Files moved to their output keys at the same time.
+PUBLISHED_AT_ONCE = 16
+
 # Row order within each delivered file, per report.
 FILE_ORDER = {
     "tutor_session_log": [],
@@ -136,10 +140,11 @@ def build_reports(tables: Tables, requests: DataFrame, materialize) -> list[Buil
     return [
         _log_report("tutor_session_log", R.tutor_session_log_from(of("tutor", "tutor_session_log"), by)),
         grid_report("tutor_attendance_summary", R.tutor_summary_grid_from(
-            of("tutor", "tutor_attendance_summary"), by), dict(R.TUTOR_SUMMARY_HEADERS)),
+            of("tutor", "tutor_attendance_summary"), by, store=lambda days: materialize(days, "tutor_days")),
+            dict(R.TUTOR_SUMMARY_HEADERS)),
         _log_report("student_session_log", R.student_session_log_from(of("student", "student_session_log"), by)),
         grid_report("student_attendance_summary", R.student_summary_grid_from(
-            of("student", "student_attendance_summary"), by)),
+            of("student", "student_attendance_summary"), by, store=lambda days: materialize(days, "student_days"))),
         *[_log_report(name, R.assessment_log_from(of("result", name), by)) for name in ASSESSMENT_REPORTS]]
 
 
@@ -153,9 +158,10 @@ def stored_in(root: str):
 
 
 def stage_report_lines(built: list[BuiltReport], staging: str, key_col: str = "message_id") -> dict[str, str]:
-    """Write every built report's CSV lines as text, one folder per key value
-    (one task writes each key's file, header first, rows in order). Returns the
-    text folder of each report type."""
+    """Write every built report's CSV lines as text, one folder per key value:
+    header first, rows in order, in parts that follow each other. Tasks take
+    ranges of lines, so a large report spans many, also where its rows have no
+    order. Returns the text folder of each report type."""
     folders = {}
     for b in built:
         order = [c for c in b.body.columns if c.startswith("_o")]
@@ -163,8 +169,9 @@ def stage_report_lines(built: list[BuiltReport], staging: str, key_col: str = "m
                                 *[F.lit(None).alias(c) for c in order], "value")
         lines = head.unionByName(b.body.select(key_col, F.lit(1).alias("_part"), *order, "value"))
         folders[b.name] = f"{staging.rstrip('/')}/text/{b.name}"
-        (lines.repartition(key_col)
-              .sortWithinPartitions(key_col, "_part", *order)
+        place = [key_col, "_part", *order, F.xxhash64("value")]
+        (lines.repartitionByRange(*place)
+              .sortWithinPartitions(*place)
               .select(key_col, "value")
               .write.partitionBy(key_col).text(folders[b.name]))
     return folders
@@ -233,18 +240,19 @@ def publish_files(folders: dict[str, str], winners: DataFrame, root: str, *,
     allows), which settle as FAILED.
     """
     spark = winners.sparkSession
-    moved, failed = 0, []
-    for row in winners.select(key_col, "s3_output_key", "report").collect():
-        folder = folders.get(row["report"])
-        if folder is None:
-            continue
-        parts = part_files(spark, f"{folder}/{key_col}={row[key_col]}")
+
+    def moved(row: Row) -> bool:
+        whole = as_one_file(spark, part_files(spark, f"{folders[row['report']]}/{key_col}={row[key_col]}"))
         try:
-            replace_file(spark, parts[0], f"{root.rstrip('/')}/reports/{row['s3_output_key']}")
-            moved += 1
+            replace_file(spark, whole, f"{root.rstrip('/')}/reports/{row['s3_output_key']}")
         except Py4JJavaError:
-            failed.append(row["s3_output_key"])
-    return moved, failed
+            return False
+        return True
+
+    rows = winners.where(F.col("report").isin(*folders)).select(key_col, "s3_output_key", "report").collect()
+    with ThreadPoolExecutor(PUBLISHED_AT_ONCE) as pool:
+        done = list(pool.map(moved, rows))
+    return sum(done), [row["s3_output_key"] for row, ok in zip(rows, done) if not ok]
 
 
 def write_report_files(built: list[BuiltReport], winners: DataFrame, root: str, *,

@@ -121,6 +121,20 @@ def concatenate(spark: SparkSession, fs, path, parts: Sequence[str]) -> None:
         fs.concat(path, array)
 
 
+def as_one_file(spark: SparkSession, parts: Sequence[str]) -> str:
+    """The path of a file with the bytes of ``parts``, in order: the first of them,
+    to which the store appends the others, or else a new file beside them."""
+    if len(parts) > 1:
+        jvm, conf = _hadoop(spark)
+        first = jvm.org.apache.hadoop.fs.Path(parts[0])
+        fs = first.getFileSystem(conf)
+        if not fs.hasPathCapability(first, CONCATENATES):
+            join_files(spark, "", parts, f"{parts[0]}-whole")
+            return f"{parts[0]}-whole"
+        concatenate(spark, fs, first, parts[1:])
+    return parts[0]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     jvm, conf = _hadoop(spark)

@@ -3,8 +3,12 @@
 import datetime as dt
 import random
 
+import pytest
+
 from markbook.operators.filters import Filters
 from markbook.plans import reports as R
+from markbook.plans import serving as SV
+from markbook.sources.csv_export import part_files
 from markbook.sources.schemas import TABLE_SCHEMAS
 from markbook.sources.tables import Tables
 
@@ -87,3 +91,24 @@ def test_hot_student_grid_is_exact_with_skew_splitting(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert got == _expected(*raw)
+
+
+@pytest.mark.parametrize("ordered", [True, False])
+def test_a_large_served_report_is_written_by_several_tasks(spark, tmp_path, ordered):
+    sizes = {1: 5000, 2: 1, 3: 300, 4: 0}  # message -> rows of its report
+    rows = [(key, (i * 7919) % n, f"row {(i * 7919) % n:05}") for key, n in sizes.items() for i in range(n)]
+    body = spark.createDataFrame(rows, "message_id long, _o0 long, value string")
+    built = SV.BuiltReport("log", body if ordered else body.drop("_o0"), spark.createDataFrame(
+        [(key, f"header {key}") for key in sizes], "message_id long, value string"))
+    winners = spark.createDataFrame([(key, f"of/{key}.csv") for key in sizes], "message_id long, s3_output_key string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these few rows would fit one task
+    try:
+        staged = SV.stage_report_lines([built], str(tmp_path / "staged"))["log"]
+        assert len(part_files(spark, f"{staged}/message_id=1")) > 1
+        assert SV.write_report_files([built], winners, str(tmp_path)) == (4, [])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for key, n in sizes.items():
+        header, *lines = (tmp_path / f"reports/of/{key}.csv").read_text().splitlines()
+        assert header == f"header {key}"
+        assert (lines if ordered else sorted(lines)) == [f"row {i:05}" for i in range(n)]
