@@ -35,6 +35,8 @@ CASES = {
     15: (SESSIONS | {"sort_key": "group_students", "location_id": 2}, "student_attendance_summary", "NO_FILE", 0),  # undated
     16: (TUTOR | ALL | {"subject_id": 7}, "tutor_session_log", "WRITTEN", 1),
     17: (SESSIONS | ALL | {"subject_id": 8}, "student_session_log", "WRITTEN", 1),  # the mark's subject, not the session's
+    18: (TUTOR | {"location_id": 3, "sort_key": "group_tutors"}, "tutor_attendance_summary", "WRITTEN", 1),  # see sessions 4 and 5
+    19: (TUTOR | {"location_id": 4, "sort_key": "group_tutors"}, "tutor_attendance_summary", "NO_FILE", 0),  # of two tutors
 }
 
 
@@ -55,12 +57,16 @@ def tables(spark):
         spark, programs=_frame(spark, "programs", {"id": 1, "program_name": "Evening"}),
         subjects=_frame(spark, "subjects", {"id": 7, "title": "Reading"}, {"id": 8, "title": "Maths"}),
         assessments=_frame(spark, "assessments", {"id": 1, "title": "Entry", "max_score": 50.0}),
-        tutors=_frame(spark, "tutors", {"id": 1, "first_name": "Ada", "last_name": "Bell"}),
+        tutors=_frame(spark, "tutors", {"id": 1, "first_name": "Ada", "last_name": "Bell"},
+                      {"id": 2, "first_name": "Eve", "last_name": "Fox"}),
         students=_frame(spark, "students", {"id": 5, "first_name": "Cy", "last_name": "Dee"}),
         sessions=_frame(
             spark, "sessions", {"id": 1, "tutor_id": 1, "location_id": 1, "program_id": 1, "subject_id": 7, "session_date": day[0]},
             {"id": 2, "tutor_id": 1, "location_id": 1, "program_id": 1, "subject_id": 8, "session_date": day[1]},
-            {"id": 3, "location_id": 2, "program_id": 1}),
+            {"id": 3, "location_id": 2, "program_id": 1},
+            # the day is known of one session, and the program of the other
+            {"id": 4, "tutor_id": 1, "location_id": 3, "session_date": day[0]}, {"id": 5, "tutor_id": 1, "location_id": 3, "program_id": 1},
+            {"id": 6, "tutor_id": 1, "location_id": 4, "session_date": day[0]}, {"id": 7, "tutor_id": 2, "location_id": 4, "program_id": 1}),
         session_students=_frame(
             spark, "session_students", {"id": 1, "student_id": 5, "session_id": 1, "subject_id": 7},
             {"id": 1, "student_id": 5, "session_id": 1, "subject_id": 7}, {"id": 2, "student_id": 5, "session_id": 2, "subject_id": 7},
@@ -94,3 +100,9 @@ def test_outcomes_files_and_ledger(spark, tables, tmp_path):
     assert audit == {"r/1.csv": (2, True, True, "ok"), "r/3.csv": (1, True, False, "missing_file"),
                      "r/7.csv": (1, False, False, "open"), "r/8.csv": (1, True, False, "missing_file")} | {
         f"r/{i}.csv": (0, False, True, "not_in_ledger") for i in written - {1, 3, 16}}
+
+
+def test_outcomes_need_no_pairs_of_requests_and_rows(tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(SV, "paired_rows", None)
+    got = SV.classify(tables, SV.stored_in(str(tmp_path))).collect()
+    assert {r["message_id"]: r["outcome"] for r in got} == {i: case[2] for i, case in CASES.items()}
