@@ -10,7 +10,7 @@ from markbook import jobs
 from markbook.operators.extracts import tutor_sessions
 from markbook.operators.filters import Filters
 from markbook.plans import reports as R
-from markbook.sources.csv_export import (JOINED_AT_ONCE, concatenate, grid_records, render_line, stored_reports,
+from markbook.sources.csv_export import (JOINED_AT_ONCE, concatenate, grid_records, join_files, render_line, stored_reports,
                                          write_grid_csv, write_report_csv)
 from markbook.sources.tables import Tables
 
@@ -125,3 +125,23 @@ def test_stored_reports_are_listed_with_their_sizes(spark, tmp_path):
     size = len('n\n"a\r\nb é"\n'.encode())
     assert {tuple(r) for r in stored_reports(spark, f"{tmp_path}/").collect()} == {
         ("x.csv", size), ("deep/er/two words+%20é.csv", size)}
+
+
+def test_joined_parts_are_not_kept_beside_the_whole(spark, tmp_path):
+    parts = []
+    for name in ("part-0", "part-1"):
+        (tmp_path / name).write_text(f"{name}\n")
+        parts.append(str(tmp_path / name))
+    join_files(spark, "head\n", parts, str(tmp_path / "whole"))
+    assert (tmp_path / "whole").read_text() == "head\npart-0\npart-1\n"
+    assert [f for f in os.listdir(tmp_path) if not f.startswith(".")] == ["whole"]
+
+
+def test_long_form_is_sorted_before_it_is_laid_out(spark, sf_small):
+    grid = R.student_attendance_summary(Tables.load(spark, sf_small), Filters(location_id=1))
+    long = grid.long(in_order=True)
+    plan = long._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Sort")  # the plan is printed from its last step on
+    rows = [tuple(r) for r in long.collect()]
+    key = [long.columns.index(c) for c in [*grid.order, "day"]]
+    assert rows == sorted(rows, key=lambda r: [r[i] for i in key]) and len(rows) == grid.rows.count() * len(grid.days())
