@@ -1,6 +1,7 @@
 """Toxicity scores, on made-up texts and on held-out labels."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,18 @@ def test_one_insult_in_a_very_long_text_counts():
     assert scores[0] < 0.5 and scores[1] > 0.7
 
 
+def test_working_memory_does_not_grow_with_the_texts():
+    # made-up words, all different, so that each has n-grams of its own
+    texts = pa.array([" ".join(f"w{i * 7919:x}q{j * 104729:x}" for j in range(1000)) for i in range(300)])
+    scorer = model()
+    tracemalloc.start()
+    try:
+        assert len(scorer.scores(texts)) == 300
+        assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_without_both_classes_nothing_is_toxic():
     assert fit(pa.array(MILD), np.zeros(len(MILD))).scores(pa.array(RUDE)).max() < 0.5
     assert fit(pa.array([], pa.string()), np.array([])).scores(pa.array(["x"])).max() < 0.5
