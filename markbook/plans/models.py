@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from markbook.functions.columns import session_day
 from markbook.operators.extracts import attendance_rows
 from markbook.plans.scores import normalized_scores
+from markbook.sources.csv_export import remove_own_folder
 from markbook.sources.tables import Tables
 
 # Attendance before this day trains the absence model; later rows are scored.
@@ -47,8 +48,7 @@ def _attendance_features_base(tables: Tables) -> DataFrame:
                .join(st, att.student_id == st._stid, "left"))
     return rows.select("id", "student_id", "location_id", "grade_level", "absent",
                        session_day("session_date").alias("day"),
-                       F.dayofweek("session_date").alias("weekday"),
-                       F.hour("session_date").alias("hour"))
+                       F.dayofweek("session_date").alias("weekday"))
 
 
 def _logit(p):
@@ -85,11 +85,11 @@ def _with_rates(rows: DataFrame, stats: dict[str, DataFrame], prior: float,
 FEATURES = [f"f_{n}" for n in ABSENCE_GROUPS] + [f"f_log_n_{n}" for n in ABSENCE_GROUPS]
 
 
-def train_absence_model(tables: Tables, model_dir: str, cutoff: _dt.date = ABSENCE_CUTOFF) -> None:
+def train_absence_model(base: DataFrame, model_dir: str, cutoff: _dt.date = ABSENCE_CUTOFF) -> None:
     """Train on labelled attendance before ``cutoff`` and save the model (the
-    fitted pipeline, the per-group statistics and the prior) under ``model_dir``."""
-    spark = tables.spark
-    base = _attendance_features_base(tables)
+    fitted pipeline, the per-group statistics and the prior) under ``model_dir``.
+    ``base``, the attendance with its sessions and grades, is read several times."""
+    spark = base.sparkSession
     train = (base.where((F.col("day") < F.lit(cutoff)) & F.col("absent").isNotNull())
                  .withColumn("label", F.col("absent").cast("double")))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
@@ -109,13 +109,14 @@ def train_absence_model(tables: Tables, model_dir: str, cutoff: _dt.date = ABSEN
     pipeline.fit(features).save(f"{model_dir}/pipeline")
 
 
-def score_absence_risk(tables: Tables, model_dir: str) -> DataFrame:
+def score_absence_risk(tables: Tables, model_dir: str, base: DataFrame | None = None) -> DataFrame:
     """Absence probability of every attendance row on or after the model's cutoff
-    day, labelled or not, with the saved model."""
+    day, labelled or not, with the saved model. ``base`` is the attendance with its
+    sessions and grades, if at hand."""
     spark = tables.spark
     meta = spark.read.parquet(f"{model_dir}/prior").first()
     stats = {n: spark.read.parquet(f"{model_dir}/stats/{n}") for n in ABSENCE_GROUPS}
-    rows = _attendance_features_base(tables).where(F.col("day") >= F.lit(meta["cutoff"]))
+    rows = (_attendance_features_base(tables) if base is None else base).where(F.col("day") >= F.lit(meta["cutoff"]))
     features = _with_rates(rows, stats, meta["prior"], leave_one_out=False)
     scored = PipelineModel.load(f"{model_dir}/pipeline").transform(features)
     return scored.select("id", "absent",
@@ -136,11 +137,16 @@ def absence_quality(scored: DataFrame) -> DataFrame:
 
 
 def absence_risk_model(tables: Tables, model_dir: str) -> DataFrame:
-    """Train, save, score every later attendance row and save the quality figures."""
-    train_absence_model(tables, model_dir)
-    scored = score_absence_risk(tables, model_dir)
-    path = f"{model_dir}/scores"
-    scored.write.parquet(path)
+    """Train, save, score every later attendance row and save the quality figures.
+
+    The attendance is joined with its sessions and grades once, and kept while the
+    model's statistics, training and scores read it."""
+    work, path = f"{model_dir}/_work", f"{model_dir}/scores"
+    _attendance_features_base(tables).write.parquet(work)
+    base = tables.spark.read.parquet(work)
+    train_absence_model(base, model_dir)
+    score_absence_risk(tables, model_dir, base).write.parquet(path)
+    remove_own_folder(tables.spark, work)
     stored = tables.spark.read.parquet(path)
     absence_quality(stored).write.parquet(f"{model_dir}/quality")
     return stored.select("id", "absence_probability")

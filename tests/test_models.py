@@ -53,6 +53,19 @@ def test_saved_model_rescores_without_training(absence, spark):
     assert joined.where(F.abs(F.col("absence_probability") - F.col("p2")) > 1e-9).count() == 0
 
 
+def test_absence_model_reads_the_attendance_once(spark, sf_small, tmp_path):
+    tables, read = Tables.load(spark, sf_small), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    marks = tables.session_students
+    M.absence_risk_model(tables.with_table("session_students", marks.mapInArrow(counted, marks.schema)), str(tmp_path))
+    assert read.value == marks.count()
+
+
 def test_forecast_beats_last_score_on_held_out_pairs(spark, sf_odd, tmp_path):
     tables = Tables.load(spark, sf_odd)
     out = M.score_forecast_model(tables, str(tmp_path))
