@@ -76,12 +76,12 @@ def program_subject_enrollment(tables: Tables) -> DataFrame:
 def top_absent_students(tables: Tables, limit: int = TOP_ABSENT_LIMIT) -> DataFrame:
     """The known students with the most absences (ties to the smaller id),
     numbered from 1. Spark plans the ordered limit as a per-partition top-k
-    merged once, so only ``limit`` rows per partition move."""
+    merged once, so only ``limit`` rows per partition move. Only absences are
+    compared to leave out copies, which are alike in all columns."""
     st = tables.students.select(F.col("id").alias("student_id"), "first_name", "last_name")
-    att = attendance_rows(tables.session_students)
-    counts = (att.join(st.select("student_id"), "student_id", "left_semi")
-                 .groupBy("student_id").agg(count_true("absent").alias("absences"))
-                 .where(F.col("absences") > 0))
+    absent = attendance_rows(tables.session_students.where("absent"))
+    counts = (absent.join(st.select("student_id"), "student_id", "left_semi")
+                    .groupBy("student_id").agg(F.count(F.lit(1)).alias("absences")))
     top = counts.orderBy(F.desc("absences"), F.asc("student_id")).limit(limit)
     ranked = top.withColumn("position", F.row_number().over(
         Window.orderBy(F.desc("absences"), F.asc("student_id"))).cast("int"))
