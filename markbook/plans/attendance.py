@@ -161,14 +161,17 @@ def student_activity_span(tables: Tables) -> DataFrame:
 
 def tutor_student_pairs(tables: Tables) -> DataFrame:
     """Per tutor and student: distinct sessions together, sessions attended and
-    the first and last session day."""
-    rows = (_attendance_with_sessions(tables, "tutor_id", "session_date")
-            .where(F.col("tutor_id").isNotNull())
-            .withColumn("day", session_day("session_date")))
-    return rows.groupBy("tutor_id", "student_id").agg(
-        F.countDistinct("session_id").alias("sessions"),
-        F.countDistinct(F.when(_not_absent(), F.col("session_id"))).alias("attended"),
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    the first and last session day.
+
+    A student's marks in a session become one row first, whether they are copies
+    or not, so that sessions are counted without telling them apart again."""
+    day = session_day("session_date")
+    taught = (tables.sessions.where(F.col("tutor_id").isNotNull()).groupBy(F.col("id").alias("session_id"), "tutor_id")
+              .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day")))
+    together = tables.session_students.groupBy("session_id", "student_id").agg(F.bool_or(_not_absent()).alias("attended"))
+    return together.join(taught, "session_id").groupBy("tutor_id", "student_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("attended").alias("attended"),
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
 
 
 def session_calendar_by_location(tables: Tables) -> DataFrame:

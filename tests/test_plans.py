@@ -50,6 +50,10 @@ def test_only_absences_are_compared_for_the_most_absent(spark, sf_small):
     assert "EqualTo(absent,true)" in _plan(A.top_absent_students(Tables.load(spark, sf_small)))
 
 
+def test_pairs_count_sessions_without_copying_rows(spark, sf_small):
+    assert "Expand" not in _plan(A.tutor_student_pairs(Tables.load(spark, sf_small)))
+
+
 def test_absence_runs_range_partition_the_rows(spark, sf_small):
     plan = _plan(A.absence_streaks(Tables.load(spark, sf_small)))
     assert "rangepartitioning" in plan and "MapInPandas" in plan
