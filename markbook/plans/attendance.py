@@ -138,13 +138,17 @@ def daily_location_attendance(tables: Tables) -> DataFrame:
 
 def grade_level_attendance(tables: Tables) -> DataFrame:
     """Per grade level of known students (null and out-of-range values kept):
-    students, marks, absences and the absence share of recorded marks."""
-    st = tables.students.select(F.col("id").alias("_stid"), "grade_level")
-    att = attendance_rows(tables.session_students)
-    rows = att.join(st, att.student_id == st._stid, "inner")
+    students, marks, absences and the absence share of recorded marks. Marks are
+    added up per student first, so few rows meet the grades."""
+    # the same student in a grade counts once, marks for each row that names them
+    st = tables.students.groupBy(F.col("id").alias("_stid"), "grade_level").agg(F.count(F.lit(1)).alias("_named"))
+    # copies are alike in all columns; as keys alone, rows take less memory
+    per_student = tables.session_students.select("id", "student_id", "absent").distinct().groupBy("student_id").agg(
+        F.count(F.lit(1)).alias("marks"), count_true("absent").alias("absences"), F.count("absent").alias("_recorded"))
+    rows = per_student.join(st, per_student.student_id == st._stid, "inner")
     agg = rows.groupBy("grade_level").agg(
-        F.countDistinct("student_id").alias("students"), F.count(F.lit(1)).alias("marks"),
-        count_true("absent").alias("absences"), F.count("absent").alias("_recorded"))
+        F.count(F.lit(1)).alias("students"),
+        *[F.sum(F.col(c) * F.col("_named")).alias(c) for c in ("marks", "absences", "_recorded")])
     return agg.select("grade_level", "students", "marks", "absences",
                       _rate("absences", F.col("_recorded")).alias("absence_rate"))
 
