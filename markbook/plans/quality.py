@@ -56,7 +56,8 @@ def sessions_without_known_tutor(tables: Tables) -> DataFrame:
 def student_count_reconciliation(tables: Tables) -> DataFrame:
     """Sessions whose reported student count is missing or differs from the
     number of attendance ids recorded for them."""
-    att = attendance_rows(tables.session_students)
+    # copies are alike in all columns; as keys alone, rows take less memory
+    att = tables.session_students.select("session_id", "student_id", "id").distinct()
     per_session = att.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("_marked"), F.countDistinct("student_id").alias("_students"))
     s = tables.sessions

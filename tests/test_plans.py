@@ -54,7 +54,7 @@ def test_pairs_count_sessions_without_copying_rows(spark, sf_small):
     assert "Expand" not in _plan(A.tutor_student_pairs(Tables.load(spark, sf_small)))
 
 
-@pytest.mark.parametrize("query", [A.grade_level_attendance])
+@pytest.mark.parametrize("query", [A.grade_level_attendance, Q.student_count_reconciliation])
 def test_copies_are_told_by_keys_alone(spark, sf_small, query):
     assert "first(" not in _plan(query(Tables.load(spark, sf_small)))
 
