@@ -1,6 +1,8 @@
 """Token ids in wavelet matrix files: exact round trips."""
 
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -48,3 +50,18 @@ def test_files_hold_what_the_tokenizer_gives(corpus):
     got = TokenFiles.write(docs, tokenizer_file("byte_bpe_50k.json")).documents()
     assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == want
     assert TokenFiles.write(docs.where("false"), tokenizer_file("byte_bpe_50k.json")).documents().count() == 0
+
+
+def test_encoding_starts_no_threads():
+    script = """if True:
+        import os, sys
+        import pyarrow as pa
+        from markbook.llm.columns import texts
+        from markbook.llm.token_files import _encoder
+        encoder = _encoder(open(sys.argv[1]).read())
+        before = len(os.listdir("/proc/self/task"))
+        list(encoder.batches(texts(pa.array(["some words", "and more"] * 500))))
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    done = subprocess.run([sys.executable, "-c", script, tokenizer_file("byte_bpe_50k.json")],
+                          capture_output=True, text=True, check=True)
+    assert done.stdout.split()[-1] == "0"
