@@ -1,9 +1,11 @@
 """Shared lines go from all documents but the last that holds them."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from markbook.llm.lines import without_shared_lines
+from markbook.llm.columns import SLICE_BYTES
+from markbook.llm.lines import _small, without_shared_lines
 from markbook.llm.perfect_hash import PerfectHash
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -62,3 +64,10 @@ def test_perfect_hash_numbers_every_key_once():
     index = PerfectHash.build(high, low)
     assert sorted(index.numbers(high, low)) == list(range(20_000))
     assert PerfectHash.build(high[:0], low[:0]).numbers(high[:3], low[:3]).tolist() == [-1] * 3
+
+
+def test_lines_are_worked_on_in_small_batches():
+    batch = pa.record_batch({"doc_id": range(600), "text": [f"{i:09d}\n" * 1000 for i in range(600)]})
+    parts = list(_small([batch], 1))
+    assert max(part.column(1).nbytes for part in parts) <= SLICE_BYTES + 10_000
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))

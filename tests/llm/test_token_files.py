@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from markbook.llm import wavelet
+from markbook.llm.columns import texts
 from markbook.llm.jobs import tokenizer_file
 from markbook.llm.token_files import TokenFiles
+from markbook.llm.word_encoding import AT_ONCE, WordEncoder
 
 
 @pytest.mark.parametrize("n, digits", [(0, 3), (1, 1), (700_000, 16), (1000, 20)])
@@ -65,3 +67,16 @@ def test_encoding_starts_no_threads():
     done = subprocess.run([sys.executable, "-c", script, tokenizer_file("byte_bpe_50k.json")],
                           capture_output=True, text=True, check=True)
     assert done.stdout.split()[-1] == "0"
+
+
+def test_few_texts_are_encoded_at_once():
+    sizes = []
+
+    def encode(batch: list[str]) -> list[list[int]]:
+        sizes.append(len(batch))
+        return [[0] * len(text.split()) for text in batch]
+
+    column = texts(pa.array([f"first word{i}" for i in range(1000)]))
+    (_, end, ids, begins), = WordEncoder(encode, np.array([True])).batches(column)
+    assert end == 1000 and len(ids) == 2000 and begins.tolist() == list(range(0, 2001, 2))
+    assert max(sizes) <= AT_ONCE
